@@ -10,9 +10,12 @@ back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellscope.functions import rules
 from cellscope.operators import cells as cells_ops
-from cellscope.operators import profile
+from cellscope.operators import classifier, evaluate, fuzzy, profile, semantic, service
+from cellscope.sources import labelling
 from cellscope.sources.lake import Lake
 
 
@@ -128,3 +131,290 @@ def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Storage type a schema-inferring reader would give each column."""
     lake = Lake(spark, root)
     return profile.infer_column_types(_freq(lake), lake.dataset_columns())
+
+
+# ------------------------------------------------------------ labelling inputs
+
+def _value_freq(lake: Lake) -> DataFrame:
+    return labelling.load_value_counts(lake.value_counts())
+
+
+def _readable_value_freq(lake: Lake) -> DataFrame:
+    return labelling.split_readable_counts(_value_freq(lake))[0]
+
+
+def _dictionary(lake: Lake) -> DataFrame:
+    return labelling.load_dictionary(lake.dictionary_lines())
+
+
+def _ground_truth(lake: Lake) -> DataFrame:
+    return labelling.load_ground_truth(lake.table("gold_types"))
+
+
+def _model(lake: Lake) -> classifier.NaiveBayesModel:
+    return classifier.train_value_classifier(lake.training_examples())
+
+
+def load_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Value/count lines keyed by dataset and column from the file name."""
+    return _value_freq(Lake(spark, root))
+
+
+def load_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled vocabulary, one term per dictionary line."""
+    return _dictionary(Lake(spark, root))
+
+
+def load_ground_truth(spark: SparkSession, root: str) -> DataFrame:
+    """Hand labels with label codes and file order."""
+    return _ground_truth(Lake(spark, root))
+
+
+def keyword_shadowed_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary terms a pattern or keyword rule labels first."""
+    terms = _dictionary(Lake(spark, root)).distinct()
+    return (terms.select("label", "term", rules.label_by_rules(F.col("term")).alias("rule_label"))
+            .where(F.col("rule_label").isNotNull()))
+
+
+def dictionary_term_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Terms listed under two or more labels."""
+    d = _dictionary(Lake(spark, root))
+    return (d.groupBy("term")
+            .agg(F.sort_array(F.collect_set("label")).alias("labels"), F.count(F.lit(1)).alias("n_lines"))
+            .where(F.size("labels") >= 2))
+
+
+# ------------------------------------------------------------------ cascade
+
+def pattern_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Phone, ZIP, coordinate and website labels of value-count values."""
+    f = _value_freq(Lake(spark, root))
+    return f.select("dataset_id", "column_name", "value", "n",
+                    rules.label_by_pattern(F.col("value")).alias("label"))
+
+
+def keyword_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword-rule labels of value-count values."""
+    f = _value_freq(Lake(spark, root))
+    return f.select("dataset_id", "column_name", "value", "n",
+                    rules.label_by_keyword(F.col("value")).alias("label"))
+
+
+def phonetic_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Same-Soundex vocabulary terms of each distinct value, with distances."""
+    lake = Lake(spark, root)
+    return fuzzy.phonetic_candidates(_value_freq(lake), _dictionary(lake))
+
+
+def nearest_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Closest same-sounding term within edit distance 3 per value."""
+    lake = Lake(spark, root)
+    return fuzzy.nearest_terms(_value_freq(lake), _dictionary(lake))
+
+
+def dictionary_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Pattern, keyword, then dictionary label of every value-count row."""
+    lake = Lake(spark, root)
+    f = _value_freq(lake)
+    labelled = semantic.label_values(f, _dictionary(lake), None)
+    return labelled.select("dataset_id", "column_name", "value", "n", F.col("semantic_type").alias("label")).withColumn(
+        "label", F.when(F.col("value").isNotNull(), F.col("label")))
+
+
+def label_values(spark: SparkSession, root: str) -> DataFrame:
+    """Four-stage label and deciding stage of every value-count row."""
+    lake = Lake(spark, root)
+    labelled = semantic.label_values(_value_freq(lake), _dictionary(lake), _model(lake))
+    return labelled.select("dataset_id", "column_name", "value", "n", "semantic_type", "stage")
+
+
+def _hist(lake: Lake) -> DataFrame:
+    labelled = semantic.label_values(_readable_value_freq(lake), _dictionary(lake), _model(lake))
+    return semantic.semantic_type_counts(labelled, ["dataset_id", "column_name"])
+
+
+def label_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Cells per labelled column and semantic type."""
+    return _hist(Lake(spark, root))
+
+
+def label_corpus_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The labelling cascade applied to the corpus columns' own values."""
+    lake = Lake(spark, root)
+    labelled = semantic.label_values(_freq(lake), _dictionary(lake), _model(lake))
+    return semantic.semantic_type_counts(labelled, profile.KEY)
+
+
+# --------------------------------------------------------------- classifier
+
+def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Character 3- to 7-gram counts of each training example."""
+    return classifier.example_ngrams(Lake(spark, root).training_examples())
+
+
+def encode_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Training labels and 'other' numbered in sorted order."""
+    return classifier.encode_labels(Lake(spark, root).training_examples())
+
+
+def train_value_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted naive Bayes model as a table."""
+    return _model(Lake(spark, root)).table()
+
+
+def predict_value_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Model label of each distinct value of the value-count files."""
+    lake = Lake(spark, root)
+    return classifier.predict_value_labels(_value_freq(lake), _model(lake))
+
+
+def classifier_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per label on a held-out fifth of the examples."""
+    return classifier.holdout_accuracy(Lake(spark, root).training_examples())
+
+
+# --------------------------------------------------------------- evaluation
+
+def _predicted_sets(lake: Lake) -> DataFrame:
+    return semantic.dominant_labels(_hist(lake), ["dataset_id", "column_name"])
+
+
+def _truth_sets(lake: Lake) -> DataFrame:
+    return evaluate.truth_label_sets(_ground_truth(lake))
+
+
+def dominant_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One to three labels per column by the gap rule."""
+    return _predicted_sets(Lake(spark, root))
+
+
+def truth_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-label list per column, the last row winning."""
+    return _truth_sets(Lake(spark, root))
+
+
+def label_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Labels shared by prediction and truth per hand-labelled column."""
+    lake = Lake(spark, root)
+    return evaluate.label_overlap(_predicted_sets(lake), _truth_sets(lake))
+
+
+def any_hit_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of hand-labelled columns with a correct predicted label."""
+    lake = Lake(spark, root)
+    return evaluate.any_hit_accuracy(evaluate.label_overlap(_predicted_sets(lake), _truth_sets(lake)))
+
+
+def label_precision_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall per semantic label."""
+    lake = Lake(spark, root)
+    return evaluate.label_precision_recall(_predicted_sets(lake), _truth_sets(lake))
+
+
+def label_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Columns with one, two or three labels, truth and predicted."""
+    lake = Lake(spark, root)
+    return evaluate.label_cardinality(_predicted_sets(lake), _truth_sets(lake))
+
+
+def label_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of first truth and first predicted labels."""
+    lake = Lake(spark, root)
+    return evaluate.label_confusion(_predicted_sets(lake), _truth_sets(lake))
+
+
+def export_truth_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Hand labels per column as exported: full column name and labels."""
+    t = _truth_sets(Lake(spark, root))
+    return t.select(F.concat_ws(".", "dataset_id", "column_name").alias("column_name"),
+                    F.col("labels").alias("manual_labels"))
+
+
+def merge_semantic_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per-column semantic reports combined into one catalog."""
+    h = _hist(Lake(spark, root))
+    return (h.groupBy("dataset_id", "column_name")
+            .agg(F.sort_array(F.collect_list(F.struct("semantic_type", "count"))).alias("semantic_types"))
+            .select(F.concat_ws(".", "dataset_id", "column_name").alias("column_name"), "semantic_types"))
+
+
+# ---------------------------------------------------------- service requests
+
+def _requests(lake: Lake) -> DataFrame:
+    return lake.service_requests()
+
+
+def _current(lake: Lake) -> DataFrame:
+    return service.latest_versions(_requests(lake))
+
+
+def response_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from opening to closing of every export row."""
+    r = service.response_hours(Lake(spark, root).table("service_requests", "request_id", "created_date",
+                                                       "closed_date", "loaded_at"))
+    return r.select("request_id", "loaded_at", "hours")
+
+
+def service_response_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Mean response hours per incident ZIP over all export rows."""
+    r = service.response_hours(Lake(spark, root).table("service_requests", "created_date", "closed_date",
+                                                       "incident_zip"))
+    return service.mean_response_by_group(r, "incident_zip")
+
+
+COMPLAINT = "NOISE - HOUSEHOLD"
+
+
+def count_borough_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of one complaint type in one borough (the first upper-case
+    borough name in byte order)."""
+    r = Lake(spark, root).table("service_requests", "borough", "complaint_type")
+    chosen = (r.where(F.col("borough").rlike(r"^[A-Z ]+$"))
+              .agg(F.min("borough").alias("chosen_borough")))
+    counted = (r.where(F.col("complaint_type") == F.lit(COMPLAINT))
+               .groupBy("borough").agg(F.count(F.lit(1)).alias("n")))
+    return (chosen.join(counted, chosen["chosen_borough"] == counted["borough"], "left")
+            .select(F.col("chosen_borough").alias("borough"), F.lit(COMPLAINT).alias("complaint_type"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def count_requests_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of one complaint type per borough as written."""
+    r = Lake(spark, root).table("service_requests", "borough", "complaint_type")
+    return service.count_requests(r, F.col("complaint_type") == F.lit(COMPLAINT), ("borough",))
+
+
+def latest_request_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per request, the latest load winning."""
+    return _current(Lake(spark, root))
+
+
+def mean_response_by_type_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Response-time summary per cleaned complaint type and borough."""
+    return service.mean_response_by_type_borough(_current(Lake(spark, root)))
+
+
+def negative_response_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency: negative, unreadable and open requests."""
+    return service.negative_response_counts(_current(Lake(spark, root)))
+
+
+def invalid_zip_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per borough: requests with a missing or malformed ZIP."""
+    return service.invalid_zip_requests(_current(Lake(spark, root)))
+
+
+def monthly_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests opened per month and cleaned complaint type."""
+    return service.monthly_request_counts(_current(Lake(spark, root)))
+
+
+def open_requests_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Current open requests per borough."""
+    return service.open_requests_by_borough(_current(Lake(spark, root)))
+
+
+def approx_response_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours per complaint type."""
+    return service.approx_response_quantiles(_current(Lake(spark, root)))
