@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from cellscope.functions import rules
 from cellscope.operators import cells as cells_ops
-from cellscope.operators import classifier, evaluate, fuzzy, profile, semantic, service
+from cellscope.operators import (
+    classifier, corpus, evaluate, fuzzy, profile, semantic, service, similarity, sketches,
+)
+from cellscope.plans import graph, jobs
+from cellscope.session import new_work_path
 from cellscope.sources import labelling
 from cellscope.sources.lake import Lake
 
@@ -418,3 +422,87 @@ def open_requests_by_borough(spark: SparkSession, root: str) -> DataFrame:
 def approx_response_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of hours per complaint type."""
     return service.approx_response_quantiles(_current(Lake(spark, root)))
+
+
+# ------------------------------------------------------------------ corpus
+
+def quarantine_ragged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a wrong field count or no header, written to their own table."""
+    lake = Lake(spark, root)
+    bad = cells_ops.ragged_rows(lake.dataset_rows(), lake.dataset_columns())
+    path = new_work_path(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed dataset: file present, rows, width, ragged rows, blank share."""
+    lake = Lake(spark, root)
+    return corpus.dataset_summary(lake.dataset_list(), lake.dataset_rows(), lake.dataset_columns())
+
+
+def pending_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Listed datasets that still have no report."""
+    lake = Lake(spark, root)
+    return corpus.pending_datasets(lake.dataset_list(), lake.report_log())
+
+
+def stage_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Cells written once as a table partitioned by dataset, read back."""
+    return corpus.stage_cells(_cells(Lake(spark, root)), new_work_path(spark, "staged-cells"))
+
+
+def duplicate_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets published more than once (same header, same rows)."""
+    lake = Lake(spark, root)
+    return corpus.duplicate_datasets(lake.dataset_rows(), lake.dataset_columns())
+
+
+# ------------------------------------------------- sketches and similarity
+
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values per column."""
+    lake = Lake(spark, root)
+    return sketches.approx_distinct_counts(_cells(lake), lake.dataset_columns())
+
+
+def approx_frequent_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values holding at least one percent of their column, from a sketch."""
+    return sketches.approx_frequent_values(_cells(Lake(spark, root)))
+
+
+def joinable_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column pairs across datasets with value-set Jaccard >= 0.5."""
+    return similarity.joinable_columns(similarity.column_value_sets(_cells(Lake(spark, root))))
+
+
+def approx_joinable_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column pairs whose MinHash-estimated Jaccard is >= 0.5."""
+    return similarity.approx_joinable_columns(similarity.column_value_sets(_cells(Lake(spark, root))))
+
+
+def joinable_column_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of joinable columns."""
+    pairs = joinable_columns(spark, root)
+    ids = lambda ds, ci: F.concat_ws("/", F.col(ds), F.col(ci).cast("string"))
+    edges = pairs.select(ids("left_dataset_id", "left_column_index").alias("src"),
+                         ids("right_dataset_id", "right_column_index").alias("dst"))
+    comps = graph.connected_components(edges)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (comps.join(sizes, "component")
+            .select(F.regexp_extract("vertex", r"^(.*)/[0-9]+$", 1).alias("dataset_id"),
+                    F.regexp_extract("vertex", r"/([0-9]+)$", 1).cast("int").alias("column_index"),
+                    F.col("component").alias("group_id"), "group_size"))
+
+
+def fuzzy_value_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Spelling-variant clusters within each labelled column."""
+    return fuzzy.fuzzy_value_clusters(_readable_value_freq(Lake(spark, root)))
+
+
+# ------------------------------------------------------------------- jobs
+
+def score_column_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluation job: scored label sets, with metrics written out."""
+    lake = Lake(spark, root)
+    return jobs.score_job(_predicted_sets(lake), _truth_sets(lake), new_work_path(spark, "scores"))

@@ -47,3 +47,77 @@ def nearest_terms(values: DataFrame, dictionary: DataFrame, max_distance: int =
     best = close.groupBy("value").agg(F.min(F.struct("distance", "label", "term")).alias("b"))
     return best.select("value", F.col("b.term").alias("term"), F.col("b.label").alias("label"),
                        F.col("b.distance").cast("int").alias("distance"))
+
+
+def _deletion_keys(value, lo_hash_tag: str):
+    """Per position i of ``value``: a 128-bit key of the value without its
+    i-th character (two independent 64-bit hashes)."""
+    def key(i):
+        rest = F.concat(F.substring(value, 1, i - 1), F.substring(value, i + 1, F.length(value)))
+        return F.struct(i.alias("pos"), F.xxhash64(rest).alias("k1"),
+                        F.xxhash64(F.lit(lo_hash_tag), rest).alias("k2"))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), key)
+
+
+def spelling_variant_edges(freq: DataFrame) -> DataFrame:
+    """Edges between distinct values of one column that have the same Soundex
+    code and are one edit apart: ``(dataset_id, column_name, a, b)``.
+
+    Substitutions: values equal except at position i share the key of the
+    value with position i removed; such a group has at most one member per
+    distinct character, so it is bounded, and it is linked as a star.
+    Insertions and deletions: a value with one character removed equals
+    another value, found by an equi-join on the removed-character key and
+    verified with the edit distance.  No step pairs all values of a column
+    or of a Soundex code.
+    """
+    col_key = ["dataset_id", "column_name"]
+    vals = (freq.where(F.col("value").isNotNull()).select(*col_key, "value").distinct()
+            .withColumn("code", F.soundex("value")).withColumn("len", F.length("value")))
+    keyed = vals.where(F.col("len") > 0).select(
+        *col_key, "value", "code", "len", F.explode(_deletion_keys(F.col("value"), "deletion")).alias("d"))
+
+    groups = (keyed.groupBy(*col_key, "code", "len", "d")
+              .agg(F.sort_array(F.collect_set("value")).alias("members"))
+              .where(F.size("members") >= 2))
+    substitution = groups.select(*col_key, F.col("members")[0].alias("a"),
+                                 F.explode(F.slice("members", 2, 1 << 30)).alias("b"))
+
+    whole = vals.select(*col_key, "code", F.col("len").alias("short_len"),
+                        F.struct(F.xxhash64("value").alias("k1"),
+                                 F.xxhash64(F.lit("deletion"), "value").alias("k2")).alias("h"),
+                        F.col("value").alias("b"))
+    removed = keyed.select(*col_key, "code", (F.col("len") - 1).alias("short_len"),
+                           F.struct(F.col("d.k1").alias("k1"), F.col("d.k2").alias("k2")).alias("h"),
+                           F.col("value").alias("a"))
+    indel = (removed.join(whole, [*col_key, "code", "short_len", "h"])
+             .where(F.levenshtein("a", "b", 1) == 1)
+             .select(*col_key, "a", "b").distinct())
+    return substitution.unionByName(indel)
+
+
+def fuzzy_value_clusters(freq: DataFrame) -> DataFrame:
+    """Clusters of spelling variants per column with their canonical value.
+
+    ``canonical`` is the member with the largest summed count (ties to the
+    smallest value); only clusters of two or more values are returned.
+    """
+    from cellscope.plans.graph import connected_components
+
+    col_key = ["dataset_id", "column_name"]
+    edges = spelling_variant_edges(freq).select(
+        F.struct(*col_key, F.col("a").alias("value")).alias("src"),
+        F.struct(*col_key, F.col("b").alias("value")).alias("dst"))
+    comps = connected_components(edges)
+    totals = (freq.where(F.col("value").isNotNull()).groupBy(*col_key, "value")
+              .agg(F.sum("n").alias("n")))
+    members = (comps.select(F.col("vertex.dataset_id").alias("dataset_id"),
+                            F.col("vertex.column_name").alias("column_name"),
+                            F.col("vertex.value").alias("value"), "component")
+               .join(totals, [*col_key, "value"], "left"))
+    summary = members.groupBy("component").agg(
+        F.min(F.struct((-F.coalesce("n", F.lit(0))).alias("neg"), "value")).alias("best"),
+        F.count(F.lit(1)).alias("cluster_size"), F.sum("n").cast("bigint").alias("cluster_n"))
+    return (members.join(summary, "component")
+            .where(F.col("cluster_size") >= 2)
+            .select(*col_key, "value", F.col("best.value").alias("canonical"), "cluster_size", "cluster_n"))
