@@ -3,7 +3,7 @@
 Times are parsed from trimmed text with a fixed pattern as wall-clock values;
 text that does not wholly fit gives NULL rather than an error.  The current
 state of each request is the export row with the latest load time, found
-with one grouped ``max_by`` (partially aggregated) rather than a window that
+with one grouped ``max`` of a struct (partially aggregated) rather than a window that
 would gather all versions of a hot request in one task.
 """
 
@@ -51,11 +51,15 @@ def count_requests(requests: DataFrame, condition: Column, by: tuple = ()) -> Da
 
 
 def latest_versions(requests: DataFrame, key: str = "request_id", order: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the largest ``order`` (upsert result)."""
-    cols = [c for c in requests.columns if c != key]
-    latest = (requests.groupBy(key)
-              .agg(F.max_by(F.struct(*cols), F.col(order)).alias("r")))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+    """One row per ``key``: the row with the largest ``order`` (upsert result).
+
+    Rows tied on ``order`` are normally identical repeats; if they differ, the
+    greatest row in column order wins, so the result never depends on the
+    order in which rows arrive.
+    """
+    cols = [order] + [c for c in requests.columns if c not in (key, order)]
+    latest = requests.groupBy(key).agg(F.max(F.struct(*cols)).alias("r"))
+    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in requests.columns if c != key])
 
 
 def merge_versions(current: DataFrame, incoming: DataFrame, key: str = "request_id",
