@@ -24,9 +24,10 @@ def _norm(v, digits: int):
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else round(float(v), digits)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        if math.isnan(v) or math.isinf(v):
+            return str(v)
+        # significant digits: sums in another order differ in the last bits
+        return float(f"{v:.{digits + 3}g}")
     if isinstance(v, int):
         return v
     if isinstance(v, datetime.datetime):
