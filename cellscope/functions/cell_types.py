@@ -1,15 +1,17 @@
 """Cell typing: every cell of a column is empty, an integer, a real number,
 a date/time or text, decided by the first test that passes.
 
-All tests are regular expressions and ``try_*`` constructors, so typing runs
-inside whole-stage code generation and never raises in ANSI mode.  Operators
+All tests are regular expressions, splits and ``try_*`` constructors, so
+typing stays in generated code and never raises in ANSI mode.  Operators
 apply it to distinct values (the frequency relation), so each value is parsed
-once however often it occurs.
+once however often it occurs.  The work is staged as columns — trimmed text,
+its double value, its date layout, its timestamp — so no step is repeated
+inside the type decision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.text import trim_ws
@@ -33,90 +35,90 @@ MONTHS = [
     ("december", 12),
 ]
 
-# Accepted date/time layouts.  Each is a whole-value pattern whose groups give
-# year, month, day and optionally hour, minute, second and an AM/PM marker.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_DATETIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2}):([0-9]{2})( ([AaPp][Mm]))?)?$"
-_SLASH_YMD = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-_DAY_MON_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
-_MON_DAY_YEAR = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+# Accepted date/time layouts, tested on the trimmed value in this order:
+# 1 yyyy-MM-dd
+# 2 yyyy-MM-dd, space or T, HH:mm:ss, optional fraction and zone offset
+# 3 M/d/yyyy with optional H:mm:ss, or h:mm:ss followed by AM or PM
+# 4 yyyy/M/d
+# 5 d-MMM-yyyy
+# 6 MMM d, yyyy or MMMM d, yyyy
+LAYOUTS = [
+    (1, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    (2, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"),
+    (3, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}:[0-9]{2}( [AaPp][Mm])?)?$"),
+    (4, r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
+    (5, r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
+    (6, r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+]
 
 
-def _int(col: Column) -> Column:
-    return col.try_cast("int")
+def _month_numbers() -> Column:
+    return F.create_map(*[F.lit(x) for name, number in MONTHS for x in (name, number)])
 
 
-def _group(value: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(value, pattern, idx)
+def _month_abbreviations() -> Column:
+    return F.create_map(*[F.lit(x) for name, number in MONTHS for x in (name[:3], number)])
 
 
-def _month_abbrev(name: Column) -> Column:
-    lowered = F.lower(name)
+def date_layout(trimmed: Column) -> Column:
+    """Number of the first layout whose shape the value has, else NULL."""
     expr = F.lit(None).cast("int")
-    for month, number in reversed(MONTHS):
-        expr = F.when(lowered == F.lit(month[:3]), F.lit(number)).otherwise(expr)
+    for number, pattern in reversed(LAYOUTS):
+        expr = F.when(trimmed.rlike(pattern), F.lit(number)).otherwise(expr)
     return expr
 
 
-def _month_full_or_abbrev(name: Column) -> Column:
-    lowered = F.lower(name)
-    expr = F.lit(None).cast("int")
-    for month, number in reversed(MONTHS):
-        expr = (F.when((lowered == F.lit(month)) | (lowered == F.lit(month[:3])), F.lit(number))
-                .otherwise(expr))
-    return expr
+def _int(col: Column) -> Column:
+    return col.try_cast("int")
 
 
-def _ts(y: Column, m: Column, d: Column, hh: Column | None = None,
-        mi: Column | None = None, ss: Column | None = None) -> Column:
+def _stamp(y, m, d, hh=None, mi=None, ss=None) -> Column:
     zero = F.lit(0)
-    minute = zero if mi is None else _int(mi)
-    second = zero if ss is None else _int(ss)
+    hh = zero if hh is None else hh
+    mi = zero if mi is None else mi
+    ss = zero if ss is None else ss
     # make_timestamp rolls second 60 into the next minute; a valid time has 0..59
-    return F.when((minute <= 59) & (second <= 59), F.try_make_timestamp_ntz(
-        _int(y), _int(m), _int(d), zero if hh is None else hh, minute, second))
+    return F.when((mi <= 59) & (ss <= 59), F.try_make_timestamp_ntz(y, m, d, hh, mi, ss))
 
 
-def parse_datetime(trimmed: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` of a trimmed value, NULL if it is not a
+def parse_datetime(trimmed: Column, layout: Column | None = None) -> Column:
+    """Wall-clock ``timestamp_ntz`` of a trimmed value, NULL unless it is a
     valid calendar date in one of the accepted layouts.
 
     Fractions of a second and zone offsets are dropped without shifting the
-    clock; a date alone is midnight; 12 AM is hour 0.
+    clock; a date alone is midnight; 12 AM is hour 0.  Only the layout whose
+    shape matched is evaluated, with one split at its separators.
     """
-    v = trimmed
-    g = _group
-
-    iso_date = _ts(g(v, _ISO_DATE, 1), g(v, _ISO_DATE, 2), g(v, _ISO_DATE, 3))
-    iso_dt = _ts(g(v, _ISO_DATETIME, 1), g(v, _ISO_DATETIME, 2), g(v, _ISO_DATETIME, 3),
-                 _int(g(v, _ISO_DATETIME, 4)), g(v, _ISO_DATETIME, 5), g(v, _ISO_DATETIME, 6))
-
-    us_hour = _int(g(v, _US_DATE, 5))
-    marker = F.upper(g(v, _US_DATE, 9))
-    hour24 = (F.when(g(v, _US_DATE, 4) == "", F.lit(0))
-              .when(marker == "", F.when(us_hour <= 23, us_hour))
-              .when((us_hour >= 1) & (us_hour <= 12),
-                    F.when(marker == "AM", us_hour % 12).otherwise(us_hour % 12 + 12)))
-    us = F.when(
-        (g(v, _US_DATE, 4) == "") | hour24.isNotNull(),
-        _ts(g(v, _US_DATE, 3), g(v, _US_DATE, 1), g(v, _US_DATE, 2), hour24,
-            F.when(g(v, _US_DATE, 4) == "", F.lit("0")).otherwise(g(v, _US_DATE, 6)),
-            F.when(g(v, _US_DATE, 4) == "", F.lit("0")).otherwise(g(v, _US_DATE, 7))))
-
-    slash_ymd = _ts(g(v, _SLASH_YMD, 1), g(v, _SLASH_YMD, 2), g(v, _SLASH_YMD, 3))
-    dmy = _ts(g(v, _DAY_MON_YEAR, 3), _month_abbrev(g(v, _DAY_MON_YEAR, 2)), g(v, _DAY_MON_YEAR, 1))
-    mdy = _ts(g(v, _MON_DAY_YEAR, 3), _month_full_or_abbrev(g(v, _MON_DAY_YEAR, 1)),
-              g(v, _MON_DAY_YEAR, 2))
-
-    # Shape tests are cheap; only the layout whose shape matches is built.
-    return (F.when(v.rlike(_ISO_DATE), iso_date)
-            .when(v.rlike(_ISO_DATETIME), iso_dt)
-            .when(v.rlike(_US_DATE), us)
-            .when(v.rlike(_SLASH_YMD), slash_ymd)
-            .when(v.rlike(_DAY_MON_YEAR), dmy)
-            .when(v.rlike(_MON_DAY_YEAR), mdy))
+    layout = date_layout(trimmed) if layout is None else layout
+
+    def fields(pattern: str):
+        parts = F.split(trimmed, pattern)
+        return [F.get(parts, i) for i in range(7)]
+
+    iso = [_int(x) for x in fields(r"[-: T.+Z]+")]
+    us = fields(r"[/: ]+")
+    us_n = [_int(x) for x in us]
+    ymd = [_int(x) for x in fields("/")]
+    dmy = fields("-")
+    mdy = fields("[ ,]+")
+
+    marker = F.upper(us[6])
+    hour = (F.when(us[3].isNull(), F.lit(0))
+            .when(marker.isNull(), F.when(us_n[3] <= 23, us_n[3]))
+            .when((us_n[3] >= 1) & (us_n[3] <= 12),
+                  F.when(marker == "AM", us_n[3] % 12).otherwise(us_n[3] % 12 + 12)))
+    month_name = F.lower(mdy[0])
+    return (F.when(layout == 1, _stamp(iso[0], iso[1], iso[2]))
+            .when(layout == 2, _stamp(iso[0], iso[1], iso[2], iso[3], iso[4], iso[5]))
+            .when(layout == 3, _stamp(us_n[2], us_n[0], us_n[1], hour,
+                                      F.coalesce(us_n[4], F.lit(0)), F.coalesce(us_n[5], F.lit(0))))
+            .when(layout == 4, _stamp(ymd[0], ymd[1], ymd[2]))
+            .when(layout == 5, _stamp(_int(dmy[2]), F.try_element_at(_month_abbreviations(), F.lower(dmy[1])),
+                                      _int(dmy[0])))
+            .when(layout == 6, _stamp(_int(mdy[2]),
+                                      F.coalesce(F.try_element_at(_month_numbers(), month_name),
+                                                 F.try_element_at(_month_abbreviations(), month_name)),
+                                      _int(mdy[1]))))
 
 
 def format_datetime(ts: Column) -> Column:
@@ -135,17 +137,30 @@ def _finite(d: Column) -> Column:
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
 
 
-def cell_type(value: Column) -> Column:
-    """Type tag of one cell: empty, INTEGER (LONG), REAL, DATE/TIME or TEXT."""
-    t = trim_ws(value)
-    as_double = t.try_cast("double")
+def _decide(value: Column, t: Column, d: Column, ts: Column) -> Column:
     return (F.when(value.isNull() | (t == ""), F.lit(EMPTY))
-            .when(t.rlike(INTEGER_RE) & _finite(as_double), F.lit(INTEGER))
-            .when(t.rlike(REAL_RE) & _finite(as_double), F.lit(REAL))
-            .when(parse_datetime(t).isNotNull(), F.lit(DATETIME))
+            .when(t.rlike(INTEGER_RE) & _finite(d), F.lit(INTEGER))
+            .when(t.rlike(REAL_RE) & _finite(d), F.lit(REAL))
+            .when(ts.isNotNull(), F.lit(DATETIME))
             .otherwise(F.lit(TEXT)))
 
 
+def cell_type(value: Column) -> Column:
+    """Type tag of one cell as a single expression (for small inputs and
+    tests; ``with_cell_types`` stages the work for large ones)."""
+    t = trim_ws(value)
+    return _decide(value, t, t.try_cast("double"), parse_datetime(t))
+
+
+def with_cell_types(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``t`` (trimmed), ``x`` (double), ``ts`` (wall-clock time) and
+    ``cell_type`` to a relation with a string column ``value``."""
+    staged = df.withColumn("t", trim_ws(F.col(value)))
+    staged = staged.withColumn("x", F.col("t").try_cast("double"))
+    staged = staged.withColumn("ts", parse_datetime(F.col("t")))
+    return staged.withColumn("cell_type", _decide(F.col(value), F.col("t"), F.col("x"), F.col("ts")))
+
+
 def type_rank(cell_type_col: Column) -> Column:
     """Position of a non-empty type in the tie-breaking order."""
     expr = F.lit(None).cast("int")

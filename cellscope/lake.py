@@ -72,7 +72,7 @@ def profile_basic(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_types(spark: SparkSession, root: str) -> DataFrame:
     """Cell type of every distinct value of every column."""
-    return _typed(Lake(spark, root))
+    return _typed(Lake(spark, root)).select(*profile.KEY, "value", "n", "cell_type")
 
 
 def type_counts(spark: SparkSession, root: str) -> DataFrame:

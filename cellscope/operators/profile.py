@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.cell_types import (
-    DATETIME, EMPTY, INTEGER, REAL, TEXT, cell_type, epoch_seconds, format_datetime,
-    parse_datetime, type_rank,
+    DATETIME, EMPTY, INTEGER, REAL, TEXT, epoch_seconds, format_datetime, type_rank,
+    with_cell_types,
 )
-from cellscope.functions.text import is_blank, trim_ws
+from cellscope.functions.text import is_blank
 
 KEY = ["dataset_id", "column_index", "column_name"]
 
@@ -87,8 +87,9 @@ def profile_basic(cells: DataFrame, columns: DataFrame, k: int = 5) -> DataFrame
 
 
 def classify_cells(freq: DataFrame) -> DataFrame:
-    """Add ``cell_type`` to every distinct value of ``freq``."""
-    return freq.withColumn("cell_type", cell_type(F.col("value")))
+    """Add ``cell_type`` to every distinct value of ``freq``, with the staged
+    ``t`` (trimmed), ``x`` (double) and ``ts`` (timestamp) it was decided from."""
+    return with_cell_types(freq)
 
 
 def filter_by_cell_type(typed: DataFrame, *types: str) -> DataFrame:
@@ -125,7 +126,6 @@ def _moment_stats(values: DataFrame, x: str, min_max: str) -> DataFrame:
 def integer_stats(typed: DataFrame) -> DataFrame:
     """Statistics of integer cells; min and max as decimal(38,0)."""
     ints = (filter_by_cell_type(typed, INTEGER)
-            .select(*KEY, "n", trim_ws(F.col("value")).alias("t"))
             .select(*KEY, "n", F.regexp_replace("t", r"^\+", "").try_cast("decimal(38,0)").alias("d"))
             .withColumn("x", F.col("d").cast("double")))
     return _moment_stats(ints, "x", "d")
@@ -133,15 +133,13 @@ def integer_stats(typed: DataFrame) -> DataFrame:
 
 def real_stats(typed: DataFrame) -> DataFrame:
     """Statistics of real-number cells, as doubles."""
-    reals = (filter_by_cell_type(typed, REAL)
-             .select(*KEY, "n", trim_ws(F.col("value")).try_cast("double").alias("x")))
+    reals = filter_by_cell_type(typed, REAL).select(*KEY, "n", "x")
     return _moment_stats(reals, "x", "x")
 
 
 def numeric_stats(typed: DataFrame) -> DataFrame:
     """Statistics of integer and real cells pooled, as doubles."""
-    nums = (filter_by_cell_type(typed, INTEGER, REAL)
-            .select(*KEY, "n", trim_ws(F.col("value")).try_cast("double").alias("x")))
+    nums = filter_by_cell_type(typed, INTEGER, REAL).select(*KEY, "n", "x")
     return _moment_stats(nums, "x", "x")
 
 
@@ -150,9 +148,7 @@ def datetime_ranges(typed: DataFrame) -> DataFrame:
 
     Among cells sharing the extreme time, the smallest raw value is reported.
     """
-    dates = (filter_by_cell_type(typed, DATETIME)
-             .withColumn("ts", parse_datetime(trim_ws(F.col("value"))))
-             .withColumn("secs", epoch_seconds(F.col("ts"))))
+    dates = filter_by_cell_type(typed, DATETIME).withColumn("secs", epoch_seconds(F.col("ts")))
     agg = (dates.groupBy(*KEY)
            .agg(F.sum("n").cast("bigint").alias("count"),
                 F.min(F.struct("secs", "ts", "value")).alias("lo"),
@@ -166,8 +162,8 @@ def datetime_ranges(typed: DataFrame) -> DataFrame:
 def normalize_dates(typed: DataFrame) -> DataFrame:
     """Each distinct trimmed date/time value with its normalized rendering."""
     return (filter_by_cell_type(typed, DATETIME)
-            .select(trim_ws(F.col("value")).alias("raw_value")).distinct()
-            .select("raw_value", format_datetime(parse_datetime(F.col("raw_value"))).alias("normalized")))
+            .select(F.col("t").alias("raw_value"), format_datetime(F.col("ts")).alias("normalized"))
+            .distinct())
 
 
 def text_length_stats(typed: DataFrame) -> DataFrame:
