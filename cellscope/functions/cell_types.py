@@ -1,12 +1,13 @@
 """Cell typing: every cell of a column is empty, an integer, a real number,
 a date/time or text, decided by the first test that passes.
 
-All tests are regular expressions, splits and ``try_*`` constructors, so
-typing stays in generated code and never raises in ANSI mode.  Operators
-apply it to distinct values (the frequency relation), so each value is parsed
-once however often it occurs.  The work is staged as columns — trimmed text,
-its double value, its date layout, its timestamp — so no step is repeated
-inside the type decision.
+The tests are written as Spark SQL expressions: regular expressions for
+shapes, ``try_cast`` for values.  Dates are rewritten into ISO text and cast
+to ``timestamp_ntz``, which validates the calendar and never depends on the
+session time zone.  Operators apply typing to distinct values (the frequency
+relation), so each value is parsed once however often it occurs, and the
+work is staged as columns (trimmed text, its double value, its timestamp) so
+no step is repeated inside the type decision.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.text import trim_ws
-
 EMPTY = "empty"
 INTEGER = "INTEGER (LONG)"
 REAL = "REAL"
@@ -28,97 +27,95 @@ TYPE_ORDER = [INTEGER, REAL, DATETIME, TEXT]
 INTEGER_RE = r"^[+-]?[0-9]+$"
 REAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# English month names and their numbers; matched in any case.
+# English month names with their numbers; matched in any case, in full or by
+# their first three letters.
 MONTHS = [
     ("january", 1), ("february", 2), ("march", 3), ("april", 4), ("may", 5), ("june", 6),
     ("july", 7), ("august", 8), ("september", 9), ("october", 10), ("november", 11),
     ("december", 12),
 ]
 
-# Accepted date/time layouts, tested on the trimmed value in this order:
-# 1 yyyy-MM-dd
-# 2 yyyy-MM-dd, space or T, HH:mm:ss, optional fraction and zone offset
-# 3 M/d/yyyy with optional H:mm:ss, or h:mm:ss followed by AM or PM
-# 4 yyyy/M/d
-# 5 d-MMM-yyyy
-# 6 MMM d, yyyy or MMMM d, yyyy
-LAYOUTS = [
-    (1, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    (2, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"),
-    (3, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}:[0-9]{2}( [AaPp][Mm])?)?$"),
-    (4, r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
-    (5, r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
-    (6, r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
-]
-
-
-def _month_numbers() -> Column:
-    return F.create_map(*[F.lit(x) for name, number in MONTHS for x in (name, number)])
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` unchanged."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_MONTH_MAP = "map(" + ", ".join(
+    f"'{key}', '{number}'" for name, number in MONTHS for key in dict.fromkeys((name, name[:3]))) + ")"
+
+_DAY = "[0-9]{1,2}"
+_HOUR_12 = "try_cast(regexp_extract({t}, ' ([0-9]+):', 1) AS int)"
+
+# Accepted date/time layouts of a trimmed value ``{t}``: the whole-value
+# shape and the rewrite of the value into ISO text.
+DATE_LAYOUTS = [
+    # yyyy-MM-dd
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "{t}"),
+    # yyyy-MM-dd, space or T, HH:mm:ss, optional fraction and zone offset (dropped)
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$",
+     "concat(substr({t}, 1, 10), ' ', substr({t}, 12, 8))"),
+    # M/d/yyyy
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}}$",
+     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+)$") + ", '$3-$1-$2')"),
+    # M/d/yyyy H:mm:ss, 24-hour clock
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}}$",
+     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) (.*)$") + ", '$3-$1-$2 $4')"),
+    # M/d/yyyy h:mm:ss AM or PM; 12 AM is hour 0
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]$",
+     "CASE WHEN " + _HOUR_12 + " BETWEEN 1 AND 12 THEN replace(regexp_replace({t}, "
+     + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) [0-9]+:([0-9]+):([0-9]+) .*$")
+     + ", '$3-$1-$2 HH:$4:$5'), 'HH', cast(" + _HOUR_12
+     + " % 12 + CASE WHEN upper(substr({t}, -2)) = 'PM' THEN 12 ELSE 0 END AS string)) END"),
+    # yyyy/M/d
+    (rf"^[0-9]{{4}}/{_DAY}/{_DAY}$", "replace({t}, '/', '-')"),
+    # d-MMM-yyyy
+    (rf"^{_DAY}-[A-Za-z]{{3}}-[0-9]{{4}}$",
+     "concat(substr({t}, -4), '-', try_element_at(" + _MONTH_MAP
+     + ", lower(regexp_extract({t}, '-([A-Za-z]+)-', 1))), '-', regexp_extract({t}, '^([0-9]+)', 1))"),
+    # MMM d, yyyy or MMMM d, yyyy
+    (rf"^[A-Za-z]+ {_DAY}, [0-9]{{4}}$",
+     "concat(substr({t}, -4), '-', try_element_at(" + _MONTH_MAP
+     + ", lower(regexp_extract({t}, '^([A-Za-z]+)', 1))), '-', regexp_extract({t}, ' ([0-9]+),', 1))"),
+]
 
-def _month_abbreviations() -> Column:
-    return F.create_map(*[F.lit(x) for name, number in MONTHS for x in (name[:3], number)])
 
+def trim_sql(v: str) -> str:
+    """SQL that strips spaces, tabs, CR and LF at both ends of ``v``."""
+    return f"regexp_replace({v}, " + sql_string(r"^[ \t\r\n]+|[ \t\r\n]+$") + ", '')"
 
-def date_layout(trimmed: Column) -> Column:
-    """Number of the first layout whose shape the value has, else NULL."""
-    expr = F.lit(None).cast("int")
-    for number, pattern in reversed(LAYOUTS):
-        expr = F.when(trimmed.rlike(pattern), F.lit(number)).otherwise(expr)
-    return expr
 
+def datetime_sql(t: str) -> str:
+    """SQL for the wall-clock ``timestamp_ntz`` of trimmed text ``t``: NULL
+    unless it is a valid calendar date in one of the accepted layouts.
+    Fractions of a second and zone offsets are dropped without shifting the
+    clock; a date alone is midnight."""
+    branches = " ".join(
+        f"WHEN {t} RLIKE {sql_string(shape)} THEN try_cast({rewrite.format(t=t)} AS timestamp_ntz)"
+        for shape, rewrite in DATE_LAYOUTS)
+    return f"CASE {branches} END"
 
-def _int(col: Column) -> Column:
-    return col.try_cast("int")
 
+def _finite_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) < double('inf'))"
 
-def _stamp(y, m, d, hh=None, mi=None, ss=None) -> Column:
-    zero = F.lit(0)
-    hh = zero if hh is None else hh
-    mi = zero if mi is None else mi
-    ss = zero if ss is None else ss
-    # make_timestamp rolls second 60 into the next minute; a valid time has 0..59
-    return F.when((mi <= 59) & (ss <= 59), F.try_make_timestamp_ntz(y, m, d, hh, mi, ss))
 
+def type_sql(value: str, t: str, x: str, ts: str) -> str:
+    """SQL for the cell type from the value, its trimmed text, double and time."""
+    return (f"CASE WHEN {value} IS NULL OR {t} = '' THEN '{EMPTY}' "
+            f"WHEN {t} RLIKE {sql_string(INTEGER_RE)} AND {_finite_sql(x)} THEN '{INTEGER}' "
+            f"WHEN {t} RLIKE {sql_string(REAL_RE)} AND {_finite_sql(x)} THEN '{REAL}' "
+            f"WHEN {ts} IS NOT NULL THEN '{DATETIME}' ELSE '{TEXT}' END")
 
-def parse_datetime(trimmed: Column, layout: Column | None = None) -> Column:
-    """Wall-clock ``timestamp_ntz`` of a trimmed value, NULL unless it is a
-    valid calendar date in one of the accepted layouts.
 
-    Fractions of a second and zone offsets are dropped without shifting the
-    clock; a date alone is midnight; 12 AM is hour 0.  Only the layout whose
-    shape matched is evaluated, with one split at its separators.
-    """
-    layout = date_layout(trimmed) if layout is None else layout
-
-    def fields(pattern: str):
-        parts = F.split(trimmed, pattern)
-        return [F.get(parts, i) for i in range(7)]
-
-    iso = [_int(x) for x in fields(r"[-: T.+Z]+")]
-    us = fields(r"[/: ]+")
-    us_n = [_int(x) for x in us]
-    ymd = [_int(x) for x in fields("/")]
-    dmy = fields("-")
-    mdy = fields("[ ,]+")
-
-    marker = F.upper(us[6])
-    hour = (F.when(us[3].isNull(), F.lit(0))
-            .when(marker.isNull(), F.when(us_n[3] <= 23, us_n[3]))
-            .when((us_n[3] >= 1) & (us_n[3] <= 12),
-                  F.when(marker == "AM", us_n[3] % 12).otherwise(us_n[3] % 12 + 12)))
-    month_name = F.lower(mdy[0])
-    return (F.when(layout == 1, _stamp(iso[0], iso[1], iso[2]))
-            .when(layout == 2, _stamp(iso[0], iso[1], iso[2], iso[3], iso[4], iso[5]))
-            .when(layout == 3, _stamp(us_n[2], us_n[0], us_n[1], hour,
-                                      F.coalesce(us_n[4], F.lit(0)), F.coalesce(us_n[5], F.lit(0))))
-            .when(layout == 4, _stamp(ymd[0], ymd[1], ymd[2]))
-            .when(layout == 5, _stamp(_int(dmy[2]), F.try_element_at(_month_abbreviations(), F.lower(dmy[1])),
-                                      _int(dmy[0])))
-            .when(layout == 6, _stamp(_int(mdy[2]),
-                                      F.coalesce(F.try_element_at(_month_numbers(), month_name),
-                                                 F.try_element_at(_month_abbreviations(), month_name)),
-                                      _int(mdy[1]))))
+def with_cell_types(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``t`` (trimmed), ``x`` (double), ``ts`` (wall-clock time) and
+    ``cell_type`` to a relation with a string column ``value``."""
+    v = f"`{value}`"
+    staged = df.withColumn("t", F.expr(trim_sql(v)))
+    staged = staged.withColumn("x", F.expr("try_cast(t AS double)"))
+    staged = staged.withColumn("ts", F.expr(datetime_sql("t")))
+    return staged.withColumn("cell_type", F.expr(type_sql(v, "t", "x", "ts")))
 
 
 def format_datetime(ts: Column) -> Column:
@@ -133,34 +130,6 @@ def epoch_seconds(ts: Column) -> Column:
             + F.minute(ts).cast("bigint") * 60 + F.second(ts).cast("bigint"))
 
 
-def _finite(d: Column) -> Column:
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-
-
-def _decide(value: Column, t: Column, d: Column, ts: Column) -> Column:
-    return (F.when(value.isNull() | (t == ""), F.lit(EMPTY))
-            .when(t.rlike(INTEGER_RE) & _finite(d), F.lit(INTEGER))
-            .when(t.rlike(REAL_RE) & _finite(d), F.lit(REAL))
-            .when(ts.isNotNull(), F.lit(DATETIME))
-            .otherwise(F.lit(TEXT)))
-
-
-def cell_type(value: Column) -> Column:
-    """Type tag of one cell as a single expression (for small inputs and
-    tests; ``with_cell_types`` stages the work for large ones)."""
-    t = trim_ws(value)
-    return _decide(value, t, t.try_cast("double"), parse_datetime(t))
-
-
-def with_cell_types(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``t`` (trimmed), ``x`` (double), ``ts`` (wall-clock time) and
-    ``cell_type`` to a relation with a string column ``value``."""
-    staged = df.withColumn("t", trim_ws(F.col(value)))
-    staged = staged.withColumn("x", F.col("t").try_cast("double"))
-    staged = staged.withColumn("ts", parse_datetime(F.col("t")))
-    return staged.withColumn("cell_type", _decide(F.col(value), F.col("t"), F.col("x"), F.col("ts")))
-
-
 def type_rank(cell_type_col: Column) -> Column:
     """Position of a non-empty type in the tie-breaking order."""
     expr = F.lit(None).cast("int")

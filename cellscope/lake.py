@@ -18,7 +18,7 @@ from cellscope.operators import (
     classifier, corpus, evaluate, fuzzy, profile, semantic, service, similarity, sketches,
 )
 from cellscope.plans import graph, jobs
-from cellscope.session import new_work_path
+from cellscope.session import new_work_path, shared_dir
 from cellscope.sources import labelling
 from cellscope.sources.lake import Lake
 
@@ -35,6 +35,14 @@ def _typed(lake: Lake) -> DataFrame:
     return profile.classify_cells(_freq(lake))
 
 
+def _typed_shared(lake: Lake) -> DataFrame:
+    """Typed frequencies written once to the shared checkpoint folder, for
+    queries that read them more than once (the write also cuts lineage, so a
+    lost executor never recomputes the cell explode)."""
+    shared_dir(lake.spark)
+    return _typed(lake).checkpoint()
+
+
 # ---------------------------------------------------------------- profiling
 
 def read_dataset_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -82,17 +90,17 @@ def type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def integer_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the integer cells of each column."""
-    return profile.integer_stats(_typed(Lake(spark, root)))
+    return profile.integer_stats(_typed_shared(Lake(spark, root)))
 
 
 def real_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the real-number cells of each column."""
-    return profile.real_stats(_typed(Lake(spark, root)))
+    return profile.real_stats(_typed_shared(Lake(spark, root)))
 
 
 def numeric_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of integer and real cells pooled."""
-    return profile.numeric_stats(_typed(Lake(spark, root)))
+    return profile.numeric_stats(_typed_shared(Lake(spark, root)))
 
 
 def datetime_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -107,12 +115,12 @@ def text_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def shortest_longest_text(spark: SparkSession, root: str) -> DataFrame:
     """Five shortest and five longest text cells per column."""
-    return profile.shortest_longest_text(_typed(Lake(spark, root)))
+    return profile.shortest_longest_text(_typed_shared(Lake(spark, root)))
 
 
 def alphabetical_text_extremes(spark: SparkSession, root: str) -> DataFrame:
     """First and last five text cells per column in code-point order."""
-    return profile.alphabetical_text_extremes(_typed(Lake(spark, root)))
+    return profile.alphabetical_text_extremes(_typed_shared(Lake(spark, root)))
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +130,7 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def nonconforming_values(spark: SparkSession, root: str) -> DataFrame:
     """Values whose type differs from their column's dominant type."""
-    return profile.nonconforming_values(_typed(Lake(spark, root)))
+    return profile.nonconforming_values(_typed_shared(Lake(spark, root)))
 
 
 def column_type_summary(spark: SparkSession, root: str) -> DataFrame:

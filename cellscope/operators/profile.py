@@ -93,13 +93,18 @@ def classify_cells(freq: DataFrame) -> DataFrame:
 
 
 def filter_by_cell_type(typed: DataFrame, *types: str) -> DataFrame:
-    """Keep values of the given cell types."""
-    return typed.where(F.col("cell_type").isin(*types))
+    """Keep values of the given cell types.
+
+    The test also reads the count ``n``, so the optimizer keeps it above the
+    frequency aggregate: values are typed once per distinct value rather than
+    once per cell.
+    """
+    return typed.where(F.when(F.col("n") > 0, F.col("cell_type")).isin(*types))
 
 
 def type_counts(typed: DataFrame) -> DataFrame:
     """Non-empty cells per column and cell type."""
-    return (typed.where(F.col("cell_type") != EMPTY)
+    return (typed.where(F.when(F.col("n") > 0, F.col("cell_type")) != EMPTY)
             .groupBy(*KEY, "cell_type").agg(F.sum("n").cast("bigint").alias("count")))
 
 
@@ -109,7 +114,8 @@ def _moment_stats(values: DataFrame, x: str, min_max: str) -> DataFrame:
     Two passes: the mean is computed first and joined back, because the
     one-pass sum of squares loses precision on large, close values such as
     identifiers.  The per-column side is small; adaptive execution broadcasts
-    it once its measured size is known.
+    it once its measured size is known.  ``values`` is read twice, so callers
+    pass a materialized relation when it is expensive to recompute.
     """
     first = (values.groupBy(*KEY)
              .agg(F.sum("n").cast("bigint").alias("count"),
@@ -237,7 +243,7 @@ def column_type_summary(typed: DataFrame, columns: DataFrame) -> DataFrame:
 def nonconforming_values(typed: DataFrame) -> DataFrame:
     """Values whose type is neither empty nor their column's dominant type."""
     dom = dominant_types(typed).select(*KEY, "dominant_type")
-    return (typed.where(F.col("cell_type") != EMPTY).join(dom, KEY)
+    return (typed.where(F.when(F.col("n") > 0, F.col("cell_type")) != EMPTY).join(dom, KEY)
             .where(F.col("cell_type") != F.col("dominant_type"))
             .select(*KEY, "value", "n", "cell_type", "dominant_type"))
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.functions.cell_types import cell_type, format_datetime, parse_datetime
-from cellscope.functions.text import trim_ws
+from cellscope.functions.cell_types import format_datetime, with_cell_types
 
 CASES = [
     (None, "empty"), ("", "empty"), (" ", "empty"), ("\t", "empty"), ("\r\n", "empty"),
@@ -25,7 +24,7 @@ CASES = [
 
 def test_cell_types(spark):
     df = spark.createDataFrame([(v,) for v, _ in CASES], "value string")
-    got = dict(df.select("value", cell_type(F.col("value")).alias("t")).collect())
+    got = dict(with_cell_types(df).select("value", "cell_type").collect())
     for value, expected in CASES:
         assert got[value] == expected, value
 
@@ -40,5 +39,5 @@ def test_cell_types(spark):
 ])
 def test_normalized_rendering(spark, raw, normalized):
     df = spark.createDataFrame([(raw,)], "value string")
-    got = df.select(format_datetime(parse_datetime(trim_ws(F.col("value"))))).first()[0]
+    got = with_cell_types(df).select(format_datetime(F.col("ts"))).first()[0]
     assert got == normalized
