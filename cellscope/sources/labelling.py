@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.sources.order import with_table_order
+
 # Descriptive label names used in hand-labelling spreadsheets and their codes.
 LABEL_NAMES = {
     "Person name (first, last or full)": "person_name",
@@ -83,31 +85,9 @@ def label_code(name: Column, names: dict = LABEL_NAMES) -> Column:
         F.coalesce(code, F.raise_error(F.concat(F.lit("unknown label name: "), name)).cast("string")))
 
 
-def file_order(df: DataFrame) -> DataFrame:
-    """Add ``row_order``: 1-based position of each row in file order.
-
-    Uses the scan's file path and row index; per-file row counts (one row per
-    file) give each file's offset, so no step gathers the table in one task.
-    """
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.row_index").alias("_row"))
-    per_file = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = per_file.select(
-        "_file",
-        (F.sum("_rows").over(_file_window()) - F.col("_rows")).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_file")
-            .withColumn("row_order", F.col("_offset") + F.col("_row") + 1)
-            .drop("_file", "_row", "_offset"))
-
-
-def _file_window():
-    from pyspark.sql import Window
-    return Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def load_ground_truth(gold: DataFrame) -> DataFrame:
     """Hand labels with codes: ``(dataset_id, column_name, label1..3, row_order)``."""
-    ordered = file_order(gold)
+    ordered = with_table_order(gold)
     dataset_id, column_name = split_column_key(F.col("column_key"))
     return ordered.select(
         dataset_id.alias("dataset_id"), column_name.alias("column_name"),
