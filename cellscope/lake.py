@@ -139,6 +139,20 @@ def column_type_summary(spark: SparkSession, root: str) -> DataFrame:
     return profile.column_type_summary(_typed(lake), lake.dataset_columns())
 
 
+def dataset_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The nested profile document of every dataset with a header."""
+    lake = Lake(spark, root)
+    return profile.dataset_profiles(profile.column_profiles(_typed_shared(lake), lake.dataset_columns()))
+
+
+def profile_pending_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Resumed profiling run: nested profiles of listed datasets without a
+    report, written as one JSON document per dataset."""
+    lake = Lake(spark, root)
+    return jobs.profile_pending_job(lake.dataset_rows(), lake.dataset_columns(), lake.dataset_list(),
+                                    lake.report_log(), new_work_path(spark, "profiles"))
+
+
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Storage type a schema-inferring reader would give each column."""
     lake = Lake(spark, root)

@@ -284,3 +284,82 @@ def infer_column_types(freq: DataFrame, columns: DataFrame) -> DataFrame:
                 .otherwise("string"))
     return (header_columns(columns).join(agg, ["dataset_id", "column_index"], "left")
             .select(*KEY, inferred.alias("inferred_type")))
+
+
+DATA_TYPE_STRUCT = ("struct<type:string,count:bigint,min_value:string,max_value:string,mean:double,"
+                    "stddev:double,shortest_values:array<string>,longest_values:array<string>,"
+                    "average_length:double>")
+
+
+def _type_entry(df: DataFrame, type_name: str, **cols) -> DataFrame:
+    fields = {"min_value": F.lit(None).cast("string"), "max_value": F.lit(None).cast("string"),
+              "mean": F.lit(None).cast("double"), "stddev": F.lit(None).cast("double"),
+              "shortest_values": F.lit(None).cast("array<string>"),
+              "longest_values": F.lit(None).cast("array<string>"),
+              "average_length": F.lit(None).cast("double")}
+    fields.update(cols)
+    entry = F.struct(F.lit(type_name).alias("type"), F.col("count").cast("bigint").alias("count"),
+                     *[c.alias(name) for name, c in fields.items()])
+    return df.select(*KEY, type_rank(F.lit(type_name)).alias("rank"), entry.alias("entry"))
+
+
+def column_profiles(typed: DataFrame, columns: DataFrame, k: int = 5) -> DataFrame:
+    """The full profile of every header column: completeness, distinct
+    count, top values and one statistics entry per cell type present.
+
+    ``typed`` is read by several aggregates; pass a materialized relation.
+    """
+    basic = (typed.groupBy("dataset_id", "column_index")
+             .agg(F.sum("n").alias("n_rows"),
+                  F.sum(F.when(F.col("cell_type") == EMPTY, F.col("n")).otherwise(0)).alias("n_empty"),
+                  F.count(F.lit(1)).alias("n_distinct")))
+    top = (frequent_values(typed.select(*KEY, "value", "n"), k)
+           .groupBy("dataset_id", "column_index")
+           .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("top")))
+    ints = integer_stats(typed)
+    reals = real_stats(typed)
+    dates = datetime_ranges(typed)
+    texts = text_length_stats(typed)
+    extremes = (shortest_longest_text(typed)
+                .groupBy(*KEY)
+                .agg(F.sort_array(F.collect_list(F.struct("side", "rank", "value"))).alias("x")))
+    text_entries = texts.join(extremes, KEY, "left")
+    side = lambda name: F.transform(F.filter("x", lambda e: e["side"] == name), lambda e: e["value"])
+    entries = (_type_entry(ints, INTEGER, min_value=F.col("min_value").cast("string"),
+                           max_value=F.col("max_value").cast("string"), mean=F.col("mean"),
+                           stddev=F.col("stddev"))
+               .unionByName(_type_entry(reals, REAL, min_value=F.col("min_value").cast("string"),
+                                        max_value=F.col("max_value").cast("string"),
+                                        mean=F.col("mean"), stddev=F.col("stddev")))
+               .unionByName(_type_entry(dates, DATETIME, min_value=F.col("min_value"),
+                                        max_value=F.col("max_value")))
+               .unionByName(_type_entry(text_entries, TEXT, shortest_values=side("shortest"),
+                                        longest_values=side("longest"),
+                                        average_length=F.col("average_length"))))
+    per_type = (entries.groupBy("dataset_id", "column_index")
+                .agg(F.sort_array(F.collect_list(F.struct("rank", "entry"))).alias("types")))
+    out = (columns.select(*KEY)
+           .join(basic, ["dataset_id", "column_index"], "left")
+           .join(top, ["dataset_id", "column_index"], "left")
+           .join(per_type, ["dataset_id", "column_index"], "left"))
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
+    n_empty = F.coalesce("n_empty", F.lit(0)).cast("bigint")
+    return out.select(
+        *KEY,
+        (n_rows - n_empty).alias("number_non_empty_cells"), n_empty.alias("number_empty_cells"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("number_distinct_values"),
+        F.coalesce(F.transform("top", lambda t: t["value"]), F.array().cast("array<string>"))
+        .alias("frequent_values"),
+        F.coalesce(F.transform("types", lambda t: t["entry"]), F.array().cast(f"array<{DATA_TYPE_STRUCT}>"))
+        .alias("data_types"))
+
+
+def dataset_profiles(profiles: DataFrame) -> DataFrame:
+    """One nested document per dataset: its column profiles in header order.
+    A dataset's list is bounded by its header width."""
+    col = F.struct("column_index", "column_name", "number_non_empty_cells", "number_empty_cells",
+                   "number_distinct_values", "frequent_values", "data_types")
+    return (profiles.groupBy("dataset_id")
+            .agg(F.sort_array(F.collect_list(col)).alias("c"))
+            .select(F.col("dataset_id").alias("dataset_name"),
+                    F.transform("c", lambda x: x.dropFields("column_index")).alias("columns")))

@@ -106,3 +106,29 @@ def score_job(predicted: DataFrame, truth_sets: DataFrame, out: str) -> DataFram
     evaluate.label_precision_recall(stored, truth_sets).write.mode("errorifexists").json(f"{out}/precision_recall")
     evaluate.label_cardinality(stored, truth_sets).write.mode("errorifexists").json(f"{out}/label_counts")
     return scored
+
+
+def profile_pending_job(rows: DataFrame, columns: DataFrame, manifest: DataFrame, reports: DataFrame,
+                        out: str) -> DataFrame:
+    """Profile every listed dataset that has no report yet and write one
+    nested JSON profile per dataset (a folder per dataset).
+
+    The typed frequencies of the pending datasets are checkpointed once in
+    the shared folder and feed every statistic.  Returns the written
+    profiles, read back.
+    """
+    from cellscope.operators import profile as profile_ops
+    from cellscope.operators.cells import read_dataset_cells
+    from cellscope.operators.corpus import pending_datasets
+    from cellscope.plans.joins import broadcast_if_small
+
+    pending = broadcast_if_small(pending_datasets(manifest, reports))
+    todo_rows = rows.join(pending, "dataset_id", "left_semi")
+    todo_columns = columns.join(pending, "dataset_id", "left_semi")
+    typed = profile_ops.classify_cells(
+        profile_ops.value_frequencies(read_dataset_cells(todo_rows, todo_columns))).checkpoint()
+    docs = profile_ops.dataset_profiles(profile_ops.column_profiles(typed, todo_columns))
+    (docs.withColumn("dataset", F.col("dataset_name"))
+     .write.mode("errorifexists").partitionBy("dataset").json(out))
+    schema = docs.schema
+    return rows.sparkSession.read.schema(schema).json(out).select(*schema.names)
