@@ -55,3 +55,19 @@ def char_ngrams(col: Column, lo: int = 3, hi: int = 7) -> Column:
         return F.when(length >= lo, F.flatten(per_size)).otherwise(F.array().cast("array<string>"))
 
     return F.flatten(F.transform(padded, grams_of))
+
+
+def ngram_rows(df, text: str, keep: list[str], lo: int = 3, hi: int = 7):
+    """One row per character n-gram occurrence of ``text`` (same rules as
+    ``char_ngrams``), carrying the ``keep`` columns.
+
+    Built from three explodes — words, gram lengths, start positions — so
+    the work stays in generated code rather than interpreted lambdas.
+    """
+    words = (df.select(*keep, F.explode(F.split(F.lower(F.col(text)), r"\s+")).alias("w"))
+             .where(F.length("w") > 0)
+             .select(*keep, F.concat(F.lit(" "), F.col("w"), F.lit(" ")).alias("p"))
+             .where(F.length("p") >= lo))
+    sized = words.select(*keep, "p", F.explode(F.sequence(F.lit(lo), F.least(F.lit(hi), F.length("p")))).alias("k"))
+    starts = sized.select(*keep, "p", "k", F.explode(F.sequence(F.lit(1), F.length("p") - F.col("k") + 1)).alias("s"))
+    return starts.select(*keep, F.expr("substring(p, s, k)").alias("gram"))

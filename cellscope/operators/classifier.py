@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.text import char_ngrams
+from cellscope.functions.text import ngram_rows
 from cellscope.plans.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 MAX_LABELS = 10_000
@@ -27,7 +27,7 @@ MAX_LABELS = 10_000
 
 def example_ngrams(examples: DataFrame, lo: int = 3, hi: int = 7) -> DataFrame:
     """``(example_id, gram, tf)`` for every example (empty ones give none)."""
-    return (examples.select("example_id", F.explode(char_ngrams(F.col("example"), lo, hi)).alias("gram"))
+    return (ngram_rows(examples, "example", ["example_id"], lo, hi)
             .groupBy("example_id", "gram").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -61,7 +61,7 @@ def train_value_classifier(examples: DataFrame, alpha: float = 1.0,
     Duplicated examples count each time; empty examples count in the priors
     only.  Priors are not smoothed.
     """
-    grams = examples.select("label", F.explode(char_ngrams(F.col("example"), lo, hi)).alias("gram"))
+    grams = ngram_rows(examples, "example", ["label"], lo, hi)
     counts = grams.groupBy("label", "gram").agg(F.count(F.lit(1)).alias("c"))
     vocab_size = counts.select("gram").distinct().count()
     totals = counts.groupBy("label").agg(F.sum("c").alias("t"))
@@ -100,11 +100,15 @@ def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
     dense = broadcast_if_small(dense, limit=max(1, BROADCAST_ROW_LIMIT // max(n, 1)))
 
     distinct_values = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    occurrences = distinct_values.select("value", F.explode_outer(char_ngrams(F.col("value"), lo, hi)).alias("gram"))
-    joined = occurrences.join(dense, "gram", "left")
-    sums = joined.groupBy("value").agg(
-        F.sum(F.when(F.col("w").isNotNull(), 1).otherwise(0)).alias("s"),
-        *[F.sum(F.coalesce(F.col("w")[i], F.lit(0.0))).alias(f"w{i}") for i in range(n)])
+    occurrences = ngram_rows(distinct_values, "value", ["value"], lo, hi)
+    # grams outside the vocabulary add nothing, so an inner join suffices
+    joined = occurrences.join(dense, "gram")
+    known = joined.groupBy("value").agg(
+        F.count(F.lit(1)).alias("s"), *[F.sum(F.col("w")[i]).alias(f"w{i}") for i in range(n)])
+    # values with no known gram score by their priors alone
+    sums = distinct_values.join(known, "value", "left").select(
+        "value", F.coalesce("s", F.lit(0)).alias("s"),
+        *[F.coalesce(f"w{i}", F.lit(0.0)).alias(f"w{i}") for i in range(n)])
 
     scored = F.array(*[
         F.struct(F.round(-(F.lit(classes[i]["log_prior"]) + F.col(f"w{i}")

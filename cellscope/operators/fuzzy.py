@@ -49,14 +49,13 @@ def nearest_terms(values: DataFrame, dictionary: DataFrame, max_distance: int =
                        F.col("b.distance").cast("int").alias("distance"))
 
 
-def _deletion_keys(value, lo_hash_tag: str):
-    """Per position i of ``value``: a 128-bit key of the value without its
-    i-th character (two independent 64-bit hashes)."""
-    def key(i):
-        rest = F.concat(F.substring(value, 1, i - 1), F.substring(value, i + 1, F.length(value)))
-        return F.struct(i.alias("pos"), F.xxhash64(rest).alias("k1"),
-                        F.xxhash64(F.lit(lo_hash_tag), rest).alias("k2"))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), key)
+def _deletion_rows(vals: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per value and position i: a 128-bit key (two independent
+    64-bit hashes) of the value without its i-th character."""
+    pos = vals.select(*keep, F.explode(F.sequence(F.lit(1), F.col("len"))).alias("pos"))
+    rest = F.expr("concat(substring(value, 1, pos - 1), substring(value, pos + 1))")
+    return pos.select(*keep, F.struct("pos", F.xxhash64(rest).alias("k1"),
+                                      F.xxhash64(F.lit("deletion"), rest).alias("k2")).alias("d"))
 
 
 def spelling_variant_edges(freq: DataFrame) -> DataFrame:
@@ -74,8 +73,7 @@ def spelling_variant_edges(freq: DataFrame) -> DataFrame:
     col_key = ["dataset_id", "column_name"]
     vals = (freq.where(F.col("value").isNotNull()).select(*col_key, "value").distinct()
             .withColumn("code", F.soundex("value")).withColumn("len", F.length("value")))
-    keyed = vals.where(F.col("len") > 0).select(
-        *col_key, "value", "code", "len", F.explode(_deletion_keys(F.col("value"), "deletion")).alias("d"))
+    keyed = _deletion_rows(vals.where(F.col("len") > 0), [*col_key, "value", "code", "len"])
 
     groups = (keyed.groupBy(*col_key, "code", "len", "d")
               .agg(F.sort_array(F.collect_set("value")).alias("members"))

@@ -267,9 +267,9 @@ def infer_column_types(freq: DataFrame, columns: DataFrame) -> DataFrame:
     as_double = v.try_cast("double")
     fits_double = v.rlike(_DOUBLE_RE) & (
         v.rlike(r"^[+-]?(NaN|Infinity)$") | (as_double.isNotNull() & (F.abs(as_double) < float("inf"))))
-    stamp = F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
-    stamp = F.when(v.rlike(_TS_RE), F.coalesce(
-        stamp, F.try_to_timestamp(F.regexp_replace(v, r"\.[0-9]+$", ""), F.lit("yyyy-MM-dd HH:mm:ss"))))
+    # the cast accepts exactly these shapes once the regex has checked them,
+    # and validates the calendar and clock
+    stamp = F.when(v.rlike(_TS_RE), v.try_cast("timestamp_ntz"))
     fits_ts = stamp.isNotNull()
 
     def all_fit(cond):
