@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 KEY = ["dataset_id", "column_index", "column_name"]
 
 
-def approx_distinct_counts(cells: DataFrame, columns: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct non-NULL values per header column (HyperLogLog).
+def approx_distinct_counts(cells: DataFrame, columns: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+    """Estimated distinct non-NULL values per header column (theta sketch).
 
-    With ``lg_k=14`` the relative standard error is about 0.8%; small
-    cardinalities are kept exactly by the sketch's list mode.
+    A theta sketch keeps every 64-bit value hash until it holds
+    ``2**lg_nom_entries`` of them, so counts below that are exact; above, the
+    relative standard error is about ``1 / sqrt(2**lg_nom_entries)`` (1.6% for
+    12).  Partial sketches merge, so no column is gathered in one task.
     """
+    # the sketch skips empty strings, which are values here: a fixed prefix
+    # keeps every value distinct and non-empty (NULL stays NULL and is skipped)
+    tagged = F.concat(F.lit("v"), F.col("value"))
     est = (cells.groupBy("dataset_id", "column_index")
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("value"), lg_k)).alias("approx_distinct")))
+           .agg(F.theta_sketch_estimate(F.theta_sketch_agg(tagged, lg_nom_entries)).alias("approx_distinct")))
     return (columns.select(*KEY).join(est, ["dataset_id", "column_index"], "left")
             .select(*KEY, F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")))
 
