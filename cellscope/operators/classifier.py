@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.text import ngram_rows
-from cellscope.plans.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from cellscope.plans.joins import broadcast_if_small
+from cellscope.session import shared_dir
 
 MAX_LABELS = 10_000
 
@@ -61,8 +62,11 @@ def train_value_classifier(examples: DataFrame, alpha: float = 1.0,
     Duplicated examples count each time; empty examples count in the priors
     only.  Priors are not smoothed.
     """
+    shared_dir(examples.sparkSession)
     grams = ngram_rows(examples, "example", ["label"], lo, hi)
-    counts = grams.groupBy("label", "gram").agg(F.count(F.lit(1)).alias("c"))
+    # the fitted counts feed the vocabulary size, the class table and the
+    # weights; they are written once to the shared checkpoint folder
+    counts = grams.groupBy("label", "gram").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     vocab_size = counts.select("gram").distinct().count()
     totals = counts.groupBy("label").agg(F.sum("c").alias("t"))
     per_label = examples.groupBy("label").agg(F.count(F.lit(1)).alias("n_examples"))
@@ -73,7 +77,7 @@ def train_value_classifier(examples: DataFrame, alpha: float = 1.0,
                        F.log((F.coalesce("t", F.lit(0)) + alpha * vocab_size) / alpha).alias("log_norm")))
     weights = counts.select("label", "gram", "c",
                             F.log((F.col("c") + alpha) / alpha).alias("weight"))
-    return NaiveBayesModel(weights=weights, classes=classes, alpha=alpha)
+    return NaiveBayesModel(weights=weights, classes=classes.checkpoint(), alpha=alpha)
 
 
 def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
@@ -97,7 +101,8 @@ def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
              .groupBy("gram").agg(F.map_from_entries(F.collect_list("e")).alias("m"))
              .select("gram", F.array(*[F.coalesce(F.try_element_at("m", F.lit(i)), F.lit(0.0))
                                        for i in range(n)]).alias("w")))
-    dense = broadcast_if_small(dense, limit=max(1, BROADCAST_ROW_LIMIT // max(n, 1)))
+    # a gram of at most seven characters and one double per label
+    dense = broadcast_if_small(dense, row_bytes=8 * n + 64)
 
     distinct_values = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
     occurrences = ngram_rows(distinct_values, "value", ["value"], lo, hi)

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 # Rows a broadcast side may hold.  Broadcast tables here are narrow (a key and
 # a few short columns), so this keeps them to tens of megabytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes a broadcast side may hold when its row width is known.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                       bound: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
+                       bound: int | None = None, row_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``limit`` rows, or —
+    when the width of a row is known (``row_bytes``) — at most
+    ``BROADCAST_BYTE_LIMIT`` bytes.
 
     ``bound`` is a known upper bound of the row count (for example the size of
     the table ``df`` was aggregated from); when given, no counting job runs.
     """
     rows = bound if bound is not None else df.count()
+    if row_bytes:
+        limit = BROADCAST_BYTE_LIMIT // row_bytes
     return F.broadcast(df) if rows <= limit else df
 
 
