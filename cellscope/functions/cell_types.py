@@ -113,7 +113,8 @@ def with_cell_types(df: DataFrame, value: str = "value") -> DataFrame:
     ``cell_type`` to a relation with a string column ``value``."""
     v = f"`{value}`"
     staged = df.withColumn("t", F.expr(trim_sql(v)))
-    staged = staged.withColumn("x", F.expr("try_cast(t AS double)"))
+    # parse only number-shaped text: a failed cast costs an exception per value
+    staged = staged.withColumn("x", F.expr(f"CASE WHEN t RLIKE {sql_string(REAL_RE)} THEN try_cast(t AS double) END"))
     staged = staged.withColumn("ts", F.expr(datetime_sql("t")))
     return staged.withColumn("cell_type", F.expr(type_sql(v, "t", "x", "ts")))
 

@@ -261,10 +261,11 @@ def infer_column_types(freq: DataFrame, columns: DataFrame) -> DataFrame:
     not trimmed.  Works on distinct values, one aggregate per column.
     """
     v = F.col("value")
-    as_long = v.try_cast("bigint")
+    as_long = F.when(v.rlike(_INT_RE), v.try_cast("bigint"))
     fits_int = v.rlike(_INT_RE) & as_long.isNotNull() & as_long.between(-2147483648, 2147483647)
     fits_bigint = v.rlike(_INT_RE) & as_long.isNotNull()
-    as_double = v.try_cast("double")
+    # parse only number-shaped text: a failed cast costs an exception per value
+    as_double = F.when(v.rlike(_DOUBLE_RE), v.try_cast("double"))
     fits_double = v.rlike(_DOUBLE_RE) & (
         v.rlike(r"^[+-]?(NaN|Infinity)$") | (as_double.isNotNull() & (F.abs(as_double) < float("inf"))))
     # the cast accepts exactly these shapes once the regex has checked them,
