@@ -119,6 +119,13 @@ def with_cell_types(df: DataFrame, value: str = "value") -> DataFrame:
     return staged.withColumn("cell_type", F.expr(type_sql(v, "t", "x", "ts")))
 
 
+def normalize_datetime(df: DataFrame, column: str, out: str = "normalized") -> DataFrame:
+    """Add ``out``: the value of ``column`` (trimmed) rendered as
+    ``yyyy-MM-dd HH:mm:ss`` when it is a date in an accepted layout, else NULL."""
+    trimmed = trim_sql(f"`{column}`")
+    return df.withColumn(out, F.date_format(F.expr(datetime_sql(f"({trimmed})")), "yyyy-MM-dd HH:mm:ss"))
+
+
 def format_datetime(ts: Column) -> Column:
     """Render a wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")

@@ -61,3 +61,27 @@ def label_by_keyword(value: Column, rules=KEYWORD_RULES) -> Column:
 def label_by_rules(value: Column) -> Column:
     """Pattern label, else keyword label, else NULL."""
     return F.coalesce(label_by_pattern(value), label_by_keyword(value))
+
+
+def _pattern(label: str) -> str:
+    return dict(PATTERN_RULES)[label]
+
+
+def detect_phone(value: Column) -> Column:
+    """The value starts with a 3-3-4 digit telephone number."""
+    return value.rlike(_pattern("phone_number"))
+
+
+def detect_zip(value: Column) -> Column:
+    """The whole value is a five-digit ZIP code, optionally ZIP+4."""
+    return value.rlike(_pattern("zip_code"))
+
+
+def detect_lat_lon(value: Column) -> Column:
+    """The value starts with an in-range ``(latitude, longitude)`` pair."""
+    return value.rlike(_pattern("lat_lon_cord"))
+
+
+def detect_website(value: Column) -> Column:
+    """The whole value is a dotted host name, or it contains an http(s) URL."""
+    return value.rlike(_pattern("website"))

@@ -261,8 +261,13 @@ def _hist(lake: Lake) -> DataFrame:
 
 
 def label_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Cells per labelled column and semantic type."""
-    return _hist(Lake(spark, root))
+    """Semantic typing job: cells per labelled column and semantic type.
+
+    Vocabulary and model are built once; unreadable counts are quarantined;
+    one JSON report per column is written."""
+    lake = Lake(spark, root)
+    return jobs.label_columns_job(_value_freq(lake), _dictionary(lake), _model(lake),
+                                  new_work_path(spark, "labels"))
 
 
 def label_corpus_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -351,18 +356,21 @@ def label_confusion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_truth_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Hand labels per column as exported: full column name and labels."""
+    """Hand labels per column, written as one document under actual_types."""
     t = _truth_sets(Lake(spark, root))
-    return t.select(F.concat_ws(".", "dataset_id", "column_name").alias("column_name"),
+    rows = t.select(F.concat_ws(".", "dataset_id", "column_name").alias("column_name"),
                     F.col("labels").alias("manual_labels"))
+    jobs.write_json_document(rows, new_work_path(spark, "truth-labels"), "actual_types", "column_name")
+    return rows
 
 
 def merge_semantic_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Per-column semantic reports combined into one catalog."""
-    h = _hist(Lake(spark, root))
-    return (h.groupBy("dataset_id", "column_name")
-            .agg(F.sort_array(F.collect_list(F.struct("semantic_type", "count"))).alias("semantic_types"))
-            .select(F.concat_ws(".", "dataset_id", "column_name").alias("column_name"), "semantic_types"))
+    """Per-column semantic reports, read back with an explicit schema and
+    combined into one catalog document under predicted_types."""
+    lake = Lake(spark, root)
+    out = new_work_path(spark, "labels")
+    jobs.label_columns_job(_value_freq(lake), _dictionary(lake), _model(lake), out)
+    return jobs.merge_reports_job(spark, f"{out}/reports", f"{out}/catalog")
 
 
 # ---------------------------------------------------------- service requests

@@ -19,6 +19,12 @@ from cellscope.operators.fuzzy import nearest_terms
 MISSING_LABEL = "other"
 
 
+def fill_missing_values(freq: DataFrame, token: str = "null") -> DataFrame:
+    """Replace NULL values by a token, so that missing cells are labelled and
+    counted as if they were that word."""
+    return freq.withColumn("value", F.coalesce(F.col("value"), F.lit(token)))
+
+
 def label_distinct_values(values: DataFrame, dictionary: DataFrame,
                           model: NaiveBayesModel | None) -> DataFrame:
     """``(value, semantic_type, stage)`` for each distinct non-NULL value."""

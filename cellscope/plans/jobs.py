@@ -46,8 +46,9 @@ def write_json_document(entries: DataFrame, path: str, field: str, order_by: str
 def read_json_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a document written by ``write_json_document``, with their
     position, for checking or streaming it back in order."""
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"),
+    from cellscope.sources.order import with_file_positions
+    return (with_file_positions(spark.read.text(path))
+            .select(F.col("file_path").alias("file"), F.col("file_pos").alias("row"),
                     F.col("value").alias("line")))
 
 

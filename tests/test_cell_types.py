@@ -41,3 +41,10 @@ def test_normalized_rendering(spark, raw, normalized):
     df = spark.createDataFrame([(raw,)], "value string")
     got = with_cell_types(df).select(format_datetime(F.col("ts"))).first()[0]
     assert got == normalized
+
+
+def test_normalize_datetime_column(spark):
+    from cellscope.functions.cell_types import normalize_datetime
+    df = spark.createDataFrame([(" 7/4/2021 ",), ("JULY 4, 2021",), ("nope",)], "raw string")
+    got = [r.normalized for r in normalize_datetime(df, "raw").collect()]
+    assert got == ["2021-07-04 00:00:00", "2021-07-04 00:00:00", None]

@@ -80,3 +80,26 @@ def test_stage_corpus_rewrites_partitions(spark, lake_tiny, tmp_path):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, cells.collect()), key=str)
     staged = lake_queries.stage_corpus(spark, lake_tiny)
     assert staged.count() == cells.count()
+
+
+def test_json_document_round_trip(spark, tmp_path):
+    from cellscope.plans.jobs import read_json_document_lines, write_json_document
+    rows = spark.createDataFrame([(f"d.c{i:03d}", [f"l{i % 3}"]) for i in range(40)],
+                                 "column_name string, manual_labels array<string>")
+    path = str(tmp_path / "doc")
+    write_json_document(rows, path, "actual_types", "column_name", partitions=4)
+    lines = read_json_document_lines(spark, path).orderBy("file", "row").collect()
+    doc = json.loads("".join(r.line for r in lines))
+    assert list(doc) == ["actual_types"]
+    assert [e["column_name"] for e in doc["actual_types"]] == [f"d.c{i:03d}" for i in range(40)]
+
+
+def test_label_job_writes_reports_and_catalog(spark, lake_tiny):
+    from cellscope import lake as q
+    hist = q.label_columns(spark, lake_tiny)
+    catalog = q.merge_semantic_reports(spark, lake_tiny)
+    expected = {f"{r.dataset_id}.{r.column_name}" for r in hist.select("dataset_id", "column_name").distinct().collect()}
+    got = {r.column_name: r.semantic_types for r in catalog.collect()}
+    assert set(got) == expected
+    for types in got.values():
+        assert [t.semantic_type for t in types] == sorted(t.semantic_type for t in types)

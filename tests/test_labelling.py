@@ -112,3 +112,19 @@ def test_cascade_preserves_counts(spark, lake_odd):
     assert total == hist_total
     labelled = lake.label_values(spark, lake_odd)
     assert labelled.where(F.col("semantic_type").isNull()).count() == 0
+
+
+def test_detectors_and_missing_token(spark):
+    from cellscope.functions import rules
+    df = spark.createDataFrame([("(212) 555-0100",), ("10001-1234",), ("(40.7, -73.9)",), ("a.example.org",),
+                                ("x",)], "value string")
+    got = [tuple(r) for r in df.select(rules.detect_phone(F.col("value")), rules.detect_zip(F.col("value")),
+                                       rules.detect_lat_lon(F.col("value")),
+                                       rules.detect_website(F.col("value"))).collect()]
+    assert got == [(True, False, False, False), (False, True, False, False), (False, False, True, False),
+                   (False, False, False, True), (False, False, False, False)]
+    freq = spark.createDataFrame([("c", None, 2), ("c", "RED", 1)], "column_name string, value string, n bigint")
+    filled = semantic.fill_missing_values(freq)
+    assert sorted(r.value for r in filled.collect()) == ["RED", "null"]
+    labelled = {r.value: r.stage for r in semantic.label_values(filled, _dictionary(spark), None).collect()}
+    assert labelled["null"] != "missing"
