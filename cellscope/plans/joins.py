@@ -31,10 +31,3 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
     if row_bytes:
         limit = BROADCAST_BYTE_LIMIT // row_bytes
     return F.broadcast(df) if rows <= limit else df
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT, bound: int | None = None) -> DataFrame:
-    """Join a large relation to one that is usually small, broadcasting the
-    small side only when its measured size allows it."""
-    return big.join(broadcast_if_small(small, limit, bound), on, how)
