@@ -28,7 +28,7 @@ def _cells(lake: Lake) -> DataFrame:
 
 
 def _freq(lake: Lake) -> DataFrame:
-    return profile.value_frequencies(_cells(lake))
+    return profile.value_frequencies_from_rows(lake.dataset_rows(), lake.dataset_columns())
 
 
 def _typed(lake: Lake) -> DataFrame:
@@ -58,7 +58,7 @@ def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Rows, empty and non-empty cells of every header column."""
     lake = Lake(spark, root)
-    return profile.column_completeness(_cells(lake), lake.dataset_columns())
+    return profile.column_completeness_from_rows(lake.dataset_rows(), lake.dataset_columns())
 
 
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:

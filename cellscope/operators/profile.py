@@ -364,3 +364,57 @@ def dataset_profiles(profiles: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(col)).alias("c"))
             .select(F.col("dataset_id").alias("dataset_name"),
                     F.transform("c", lambda x: x.dropFields("column_index")).alias("columns")))
+
+
+def _row_lengths(rows: DataFrame) -> DataFrame:
+    """Rows per dataset and field count: one row per dataset and length."""
+    return rows.groupBy("dataset_id", F.size("fields").alias("len")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _missing_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """NULL cells of short rows: per header column, rows too short to reach it."""
+    lengths = _row_lengths(rows)
+    return (columns.select(*KEY).join(lengths, "dataset_id")
+            .where(F.col("column_index") >= F.col("len"))
+            .groupBy(*KEY).agg(F.sum("rows").alias("n")))
+
+
+def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """``freq`` computed from rows without first joining every row to its
+    header.
+
+    Fields are exploded by position and counted per (dataset, position,
+    value) with map-side partial aggregation; header names are attached to
+    the aggregated rows, which also drops fields beyond the header and
+    datasets without one.  Cells missing from short rows are added as NULL
+    counts from the per-dataset table of row lengths.  The raw rows are never
+    shuffled, whatever the size of the header table.
+    """
+    positional = (rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
+                  .groupBy("dataset_id", "column_index", "value").agg(F.count(F.lit(1)).alias("n")))
+    named = positional.join(columns.select(*KEY), ["dataset_id", "column_index"])
+    present = named.where(F.col("value").isNotNull()).select(*KEY, "value", "n")
+    nulls = (named.where(F.col("value").isNull()).select(*KEY, "n")
+             .unionByName(_missing_cells(rows, columns))
+             .groupBy(*KEY).agg(F.sum("n").cast("bigint").alias("n"))
+             .select(*KEY, F.lit(None).cast("string").alias("value"), "n"))
+    return present.unionByName(nulls)
+
+
+def column_completeness_from_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Rows, blank cells and other cells of every header column, counted by
+    position before the header names are attached (see
+    ``value_frequencies_from_rows``)."""
+    positional = (rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
+                  .groupBy("dataset_id", "column_index")
+                  .agg(F.sum(F.when(is_blank(F.col("value")), 1).otherwise(0)).alias("blank")))
+    per_dataset = _row_lengths(rows).groupBy("dataset_id").agg(F.sum("rows").alias("n_rows"))
+    missing = _missing_cells(rows, columns).select("dataset_id", "column_index", F.col("n").alias("missing"))
+    out = (columns.select(*KEY)
+           .join(per_dataset, "dataset_id", "left")
+           .join(positional, ["dataset_id", "column_index"], "left")
+           .join(missing, ["dataset_id", "column_index"], "left"))
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
+    n_empty = (F.coalesce("blank", F.lit(0)) + F.coalesce("missing", F.lit(0))).cast("bigint")
+    return out.select(*KEY, n_rows.alias("n_rows"), n_empty.alias("n_empty"),
+                      (n_rows - n_empty).alias("n_non_empty"))
