@@ -490,6 +490,13 @@ def duplicate_datasets(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------- sketches and similarity
 
+def _value_sets_shared(lake: Lake) -> DataFrame:
+    """Distinct trimmed values per column, written once to the checkpoint
+    folder: the join-discovery plans read them several times."""
+    shared_dir(lake.spark)
+    return similarity.column_value_sets(_freq(lake)).checkpoint()
+
+
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct values per column."""
     lake = Lake(spark, root)
@@ -503,12 +510,12 @@ def approx_frequent_values(spark: SparkSession, root: str) -> DataFrame:
 
 def joinable_columns(spark: SparkSession, root: str) -> DataFrame:
     """Column pairs across datasets with value-set Jaccard >= 0.5."""
-    return similarity.joinable_columns(similarity.column_value_sets(_cells(Lake(spark, root))))
+    return similarity.joinable_columns(_value_sets_shared(Lake(spark, root)))
 
 
 def approx_joinable_columns(spark: SparkSession, root: str) -> DataFrame:
     """Column pairs whose MinHash-estimated Jaccard is >= 0.5."""
-    return similarity.approx_joinable_columns(similarity.column_value_sets(_cells(Lake(spark, root))))
+    return similarity.approx_joinable_columns(_value_sets_shared(Lake(spark, root)))
 
 
 def joinable_column_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -393,8 +393,11 @@ def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFram
     positional = (rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
                   .groupBy("dataset_id", "column_index", "value").agg(F.count(F.lit(1)).alias("n")))
     named = positional.join(columns.select(*KEY), ["dataset_id", "column_index"])
-    present = named.where(F.col("value").isNotNull()).select(*KEY, "value", "n")
-    nulls = (named.where(F.col("value").isNull()).select(*KEY, "n")
+    # both tests read the count, so they stay above the aggregate and the two
+    # branches share one scan and one shuffle
+    value_if_counted = F.when(F.col("n") > 0, F.col("value"))
+    present = named.where(value_if_counted.isNotNull()).select(*KEY, "value", "n")
+    nulls = (named.where(value_if_counted.isNull()).select(*KEY, "n")
              .unionByName(_missing_cells(rows, columns))
              .groupBy(*KEY).agg(F.sum("n").cast("bigint").alias("n"))
              .select(*KEY, F.lit(None).cast("string").alias("value"), "n"))
