@@ -500,12 +500,13 @@ def _value_sets_shared(lake: Lake) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct values per column."""
     lake = Lake(spark, root)
-    return sketches.approx_distinct_counts(_cells(lake), lake.dataset_columns())
+    return sketches.approx_distinct_counts_from_rows(lake.dataset_rows(), lake.dataset_columns())
 
 
 def approx_frequent_values(spark: SparkSession, root: str) -> DataFrame:
     """Values holding at least one percent of their column, from a sketch."""
-    return sketches.approx_frequent_values(_cells(Lake(spark, root)))
+    lake = Lake(spark, root)
+    return sketches.approx_frequent_values_from_rows(lake.dataset_rows(), lake.dataset_columns())
 
 
 def joinable_columns(spark: SparkSession, root: str) -> DataFrame:

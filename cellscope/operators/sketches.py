@@ -46,3 +46,45 @@ def approx_frequent_values(cells: DataFrame, min_share: float = 0.01, report_sha
                          "n_cells")
             .where(F.col("approx_n") >= F.col("n_cells") * report_share)
             .drop("n_cells"))
+
+
+def _positional(rows: DataFrame) -> DataFrame:
+    return rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
+
+
+def approx_distinct_counts_from_rows(rows: DataFrame, columns: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+    """``approx_distinct_counts`` sketched by field position before header
+    names are attached: rows are never joined to headers.  Cells missing
+    from short rows are NULL, which the estimate leaves out anyway."""
+    tagged = F.concat(F.lit("v"), F.col("value"))
+    est = (_positional(rows).groupBy("dataset_id", "column_index")
+           .agg(F.theta_sketch_estimate(F.theta_sketch_agg(tagged, lg_nom_entries)).alias("approx_distinct")))
+    return (columns.select(*KEY).join(est, ["dataset_id", "column_index"], "left")
+            .select(*KEY, F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")))
+
+
+def approx_frequent_values_from_rows(rows: DataFrame, columns: DataFrame, report_share: float = 0.0075,
+                                     max_items: int = 10_000, k: int = 200) -> DataFrame:
+    """``approx_frequent_values`` sketched by field position.
+
+    Non-NULL heavy hitters come from the frequent-items sketch; the NULL
+    count is exact — NULL fields plus the cells missing from short rows —
+    and every share is taken of the dataset's row count.
+    """
+    per_position = (_positional(rows).groupBy("dataset_id", "column_index")
+                    .agg(F.expr(f"approx_top_k(value, {k}, {max_items})").alias("top"),
+                         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("null_fields")))
+    lengths = rows.groupBy("dataset_id", F.size("fields").alias("len")).agg(F.count(F.lit(1)).alias("rows"))
+    per_column = (columns.select(*KEY).join(lengths, "dataset_id")
+                  .groupBy(*KEY).agg(F.sum("rows").alias("n_cells"),
+                                     F.sum(F.when(F.col("column_index") >= F.col("len"), F.col("rows"))
+                                           .otherwise(0)).alias("missing")))
+    joined = per_column.join(per_position, ["dataset_id", "column_index"], "left")
+    items = joined.select(*KEY, "n_cells", F.explode_outer("top").alias("t")).where(
+        F.col("t.item").isNotNull()).select(*KEY, "n_cells", F.col("t.item").alias("value"),
+                                            F.col("t.count").cast("bigint").alias("approx_n"))
+    nulls = joined.select(*KEY, "n_cells", F.lit(None).cast("string").alias("value"),
+                          (F.coalesce("null_fields", F.lit(0)) + F.col("missing")).cast("bigint").alias("approx_n"))
+    return (items.unionByName(nulls)
+            .where((F.col("approx_n") > 0) & (F.col("approx_n") >= F.col("n_cells") * report_share))
+            .drop("n_cells"))

@@ -149,7 +149,9 @@ def test_duplicate_datasets_brute_force(spark, request, which):
     assert got == expected
 
 
-def test_sketch_guarantees(spark, lake_small):
+@pytest.mark.parametrize("which", ["lake_small", "lake_odd"])
+def test_sketch_guarantees(spark, request, which):
+    lake_small = request.getfixturevalue(which)
     cells = _cells(spark, lake_small)
     per_col = defaultdict(Counter)
     for ds, ci, v in cells:
