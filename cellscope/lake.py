@@ -75,7 +75,7 @@ def frequent_values(spark: SparkSession, root: str) -> DataFrame:
 def profile_basic(spark: SparkSession, root: str) -> DataFrame:
     """Light profile of every column (only NULL is empty)."""
     lake = Lake(spark, root)
-    return profile.profile_basic(_cells(lake), lake.dataset_columns())
+    return profile.profile_basic(_freq(lake), lake.dataset_columns())
 
 
 def cell_types(spark: SparkSession, root: str) -> DataFrame:

@@ -64,9 +64,9 @@ def frequent_values(freq: DataFrame, k: int = 5) -> DataFrame:
             .select(*KEY, F.col("rank").cast("int"), "value", "n"))
 
 
-def profile_basic(cells: DataFrame, columns: DataFrame, k: int = 5) -> DataFrame:
-    """Light profile: non-empty and empty (NULL only), distinct and top values."""
-    freq = value_frequencies(cells)
+def profile_basic(freq: DataFrame, columns: DataFrame, k: int = 5) -> DataFrame:
+    """Light profile from ``freq``: non-empty and empty (NULL only), distinct
+    and top values."""
     per_col = (freq.groupBy("dataset_id", "column_index")
                .agg(F.sum("n").alias("n_rows"),
                     F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_empty"),

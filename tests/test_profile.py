@@ -22,7 +22,7 @@ def test_counts_and_top_values(spark):
     cells = read_dataset_cells(rows, cols)
     comp = profile.column_completeness(cells, cols).first()
     assert (comp.n_rows, comp.n_empty, comp.n_non_empty) == (12, 2, 10)
-    basic = profile.profile_basic(cells, cols).first()
+    basic = profile.profile_basic(profile.value_frequencies(cells), cols).first()
     assert (basic.n_empty, basic.n_non_empty, basic.n_distinct) == (1, 11, 10)
     assert basic.frequent_values == ["7", "zz", None, " ", "-5"]
 
