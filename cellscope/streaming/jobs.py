@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -109,7 +109,7 @@ def run_complaint_windows(spark: SparkSession, source: str, schema: T.StructType
 
 # ----------------------------------------------- open requests by borough
 
-_OPEN_STATE = "loaded_at timestamp, borough string, is_open boolean"
+_OPEN_STATE = "loaded_at timestamp, tie string, borough string, is_open boolean"
 _OPEN_DELTA = T.StructType([T.StructField("borough", T.StringType()), T.StructField("delta", T.LongType())])
 
 
@@ -117,27 +117,38 @@ def _upsert_request(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     """Keep the latest version of one request; emit count changes per borough."""
     latest = None
     for pdf in batches:
-        row = pdf.loc[pdf["loaded_at"].idxmax()]
-        if latest is None or row["loaded_at"] > latest["loaded_at"]:
+        row = pdf.sort_values(["loaded_at", "tie"]).iloc[-1]
+        if latest is None or (row["loaded_at"], row["tie"]) > (latest["loaded_at"], latest["tie"]):
             latest = row
     old = state.get if state.exists else None
-    if latest is None or (old is not None and latest["loaded_at"] <= old[0]):
+    if latest is None or (old is not None and (latest["loaded_at"], latest["tie"]) <= (old[0], old[1])):
         return
     deltas = []
-    if old is not None and old[2]:
-        deltas.append((old[1], -1))
+    if old is not None and old[3]:
+        deltas.append((old[2], -1))
     if latest["is_open"]:
         deltas.append((latest["borough"], 1))
-    state.update((latest["loaded_at"], latest["borough"], bool(latest["is_open"])))
+    state.update((latest["loaded_at"], latest["tie"], latest["borough"], bool(latest["is_open"])))
     if deltas:
         yield pd.DataFrame(deltas, columns=["borough", "delta"])
 
 
+def _tie_key(columns: list[str]) -> Column:
+    """Text that orders rows column by column, NULL first, as struct
+    comparison does: each value is marked present or missing and the values
+    are joined with a separator that sorts below every other character."""
+    return F.concat_ws("\u0000", *[F.coalesce(F.concat(F.lit("1"), F.col(c)), F.lit("0")) for c in columns])
+
+
 def open_request_deltas(requests: DataFrame) -> DataFrame:
     """Per batch, the change in open requests per cleaned borough caused by
-    the newest version of each request id (state kept per request id)."""
+    the newest version of each request id (state kept per request id).  Rows
+    tied on load time are ordered by their other columns, as in the batch
+    upsert."""
+    others = [c for c in requests.columns if c not in ("request_id", "loaded_at")]
     rows = requests.select(
         "request_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        _tie_key(others).alias("tie"),
         clean_category(F.col("borough")).alias("borough"),
         (F.col("closed_date").isNull() | (trim_ws(F.col("closed_date")) == "")).alias("is_open"))
     return rows.groupBy("request_id").applyInPandasWithState(
