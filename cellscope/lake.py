@@ -457,12 +457,16 @@ def approx_response_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ corpus
 
 def quarantine_ragged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows with a wrong field count or no header, written to their own table."""
+    """Validation job: rows with a wrong field count or no header are written
+    to a quarantine table, well-formed rows to their own table for
+    profiling; returns the quarantined rows, read back."""
     lake = Lake(spark, root)
-    bad = cells_ops.ragged_rows(lake.dataset_rows(), lake.dataset_columns())
-    path = new_work_path(spark, "quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    rows, columns = lake.dataset_rows(), lake.dataset_columns()
+    headers = cells_ops.dataset_headers(columns)
+    out = new_work_path(spark, "validated")
+    cells_ops.ragged_rows(rows, columns, headers).write.parquet(f"{out}/quarantine")
+    cells_ops.well_formed_rows(rows, columns, headers).write.parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
