@@ -182,8 +182,12 @@ def _model(lake: Lake) -> classifier.NaiveBayesModel:
 
 
 def load_value_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Value/count lines keyed by dataset and column from the file name."""
-    return _value_freq(Lake(spark, root))
+    """Value/count lines keyed by dataset and column from the file name;
+    lines whose count cannot be read are also written to a quarantine table."""
+    freq = _value_freq(Lake(spark, root))
+    _, unreadable = labelling.split_readable_counts(freq)
+    unreadable.write.parquet(new_work_path(spark, "unreadable-counts"))
+    return freq
 
 
 def load_dictionary(spark: SparkSession, root: str) -> DataFrame:
