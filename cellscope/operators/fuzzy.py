@@ -63,8 +63,8 @@ def spelling_variant_edges(freq: DataFrame) -> DataFrame:
     code and are one edit apart: ``(dataset_id, column_name, a, b)``.
 
     Substitutions: values equal except at position i share the key of the
-    value with position i removed; such a group has at most one member per
-    distinct character, so it is bounded, and it is linked as a star.
+    value with position i removed; each group is linked as a star around
+    its smallest value.
     Insertions and deletions: a value with one character removed equals
     another value, found by an equi-join on the removed-character key and
     verified with the edit distance.  No step pairs all values of a column
@@ -75,11 +75,15 @@ def spelling_variant_edges(freq: DataFrame) -> DataFrame:
             .withColumn("code", F.soundex("value")).withColumn("len", F.length("value")))
     keyed = _deletion_rows(vals.where(F.col("len") > 0), [*col_key, "value", "code", "len"])
 
-    groups = (keyed.groupBy(*col_key, "code", "len", "d")
-              .agg(F.sort_array(F.collect_set("value")).alias("members"))
-              .where(F.size("members") >= 2))
-    substitution = groups.select(*col_key, F.col("members")[0].alias("a"),
-                                 F.explode(F.slice("members", 2, 1 << 30)).alias("b"))
+    # values sharing a substitution key are pairwise one edit apart: link each
+    # to the group's smallest value (a star), never to every other member
+    group_key = [*col_key, "code", "len", "d"]
+    groups = (keyed.groupBy(*group_key)
+              .agg(F.min("value").alias("hub"), F.count(F.lit(1)).alias("members"))
+              .where(F.col("members") >= 2))
+    substitution = (keyed.join(groups, group_key)
+                    .where(F.col("value") != F.col("hub"))
+                    .select(*col_key, F.col("hub").alias("a"), F.col("value").alias("b")))
 
     whole = vals.select(*col_key, "code", F.col("len").alias("short_len"),
                         F.struct(F.xxhash64("value").alias("k1"),

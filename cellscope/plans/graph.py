@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     shared_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    # edges never change: partition them once by the join key; the checkpoint
+    # keeps that partitioning, so rounds do not shuffle the edges again
+    both = both.repartition("b").checkpoint()
     labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
               .withColumnRenamed("a", "vertex"))
     labels = labels.checkpoint()
