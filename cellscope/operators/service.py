@@ -16,16 +16,24 @@ from cellscope.functions.cell_types import epoch_seconds
 from cellscope.functions.text import clean_category, trim_ws
 
 TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
-_SHAPES = {"MM/dd/yyyy HH:mm:ss": r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"}
+# The export's own layout: its shape and its rewrite into ISO text.
+_EXPORT_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_EXPORT_TO_ISO = "$3-$1-$2 $4"
 ZIP_RE = r"^[0-9]{5}(-[0-9]{4})?$"
 
 
 def parse_time(text: Column, fmt: str = TIME_FORMAT) -> Column:
-    """Wall-clock timestamp of trimmed text in ``fmt``; NULL unless it fits wholly."""
+    """Wall-clock timestamp of trimmed text in ``fmt``; NULL unless it fits wholly.
+
+    The export layout is rewritten into ISO text and cast to
+    ``timestamp_ntz``: calendar and clock are validated and the session time
+    zone plays no part.  Other layouts go through ``try_to_timestamp``.
+    """
     t = trim_ws(text)
-    parsed = F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
-    shape = _SHAPES.get(fmt)
-    return F.when(t.rlike(shape), parsed) if shape else parsed
+    if fmt == TIME_FORMAT:
+        iso = F.regexp_replace(t, _EXPORT_SHAPE, _EXPORT_TO_ISO)
+        return F.when(t.rlike(_EXPORT_SHAPE), iso.try_cast("timestamp_ntz"))
+    return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -46,3 +46,16 @@ def test_upsert_ignores_older_rows(spark):
     assert merged == {1: "01/02/2020 00:00:00", 2: None}
     both_ways = {r.request_id: r.closed_date for r in service.merge_versions(b, a).collect()}
     assert both_ways == merged
+
+
+def test_wall_clock_hours_ignore_session_time_zone(spark):
+    # 02:30 does not exist in New York on 2019-03-10; the text is still a wall-clock time
+    df = spark.createDataFrame([("03/10/2019 01:30:00", "03/10/2019 02:30:00")],
+                               "created_date string, closed_date string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hours = service.response_hours(df).first().hours
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == 1.0
