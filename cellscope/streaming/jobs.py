@@ -89,14 +89,18 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_tr
 def complaint_windows(requests: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct requests per one-hour window of opening time and cleaned
     complaint type.  Without a watermark no row is dropped for lateness."""
-    opened = parse_time(F.col("created_date")).cast("timestamp")
+    # windows are cut on the wall-clock opening time, whatever the session zone
+    opened = parse_time(F.col("created_date"))
     rows = (requests.select("request_id", opened.alias("opened"),
                             clean_category(F.col("complaint_type")).alias("complaint_type"))
             .where(F.col("opened").isNotNull())
             .withColumn("window_start", F.window("opened", "1 hour")["start"]))
+    keys = ["request_id", "window_start", "complaint_type"]
     if watermark:
-        rows = rows.withWatermark("opened", watermark)
-    once = rows.dropDuplicates(["request_id", "window_start", "complaint_type"])
+        # event-time watermarks need a zoned timestamp; windows stay wall-clock
+        rows = rows.withColumn("event_time", F.col("opened").cast("timestamp")).withWatermark("event_time", watermark)
+        keys.append("event_time")
+    once = rows.dropDuplicates(keys)
     return (once.groupBy("window_start", "complaint_type")
             .agg(F.count(F.lit(1)).alias("n")))
 
