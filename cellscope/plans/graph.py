@@ -1,9 +1,12 @@
-"""Connected components by repeated min-label propagation.
+"""Connected components by contraction.
 
-Each round every vertex takes the smallest label among itself and its
-neighbours — a join and a partially aggregated ``groupBy``.  Lineage is cut
-with a reliable checkpoint in the session's shared folder, so a lost
-executor never forces the whole iteration history to be recomputed.
+Every vertex hooks to its smallest smaller neighbour, chains of hooks are
+shortened by pointer jumping until each leads to its end, and the edges are
+then rewritten between those ends.  At least half of the vertices that still
+have edges disappear in every two rounds, so the rounds grow with the logarithm
+of the graph's size, also for long chains, and the work ends only when no edge
+is left.  Each step is a join or a partially aggregated ``groupBy``; lineage is
+cut with reliable checkpoints in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -14,31 +17,43 @@ from pyspark.sql import functions as F
 from cellscope.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def _between_ends(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, from the greater end to the smaller; no loops."""
+    return edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _follow(hooks: DataFrame) -> DataFrame:
+    """Let every vertex point to the end of its chain of hooks."""
+    while True:
+        onward = hooks.select(F.col("vertex").alias("_at"), F.col("parent").alias("_next"))
+        hooks = hooks.join(onward, hooks["parent"] == onward["_at"], "left").select(
+            "vertex", F.coalesce("_next", "parent").alias("parent"), F.col("_next").isNotNull().alias("moved")
+        ).checkpoint()
+        if hooks.where("moved").isEmpty():
+            return hooks.select("vertex", "parent")
+        hooks = hooks.select("vertex", "parent")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)``: component = smallest vertex id reachable.
 
-    ``edges`` holds undirected edges between vertex ids of any orderable type.
+    ``edges`` holds undirected edges between vertex ids of any orderable type.  A
+    vertex whose only edge is to itself is its own component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    # edges never change: partition them once by the join key; the checkpoint
-    # keeps that partitioning, so rounds do not shuffle the edges again
-    both = both.repartition("b").checkpoint()
-    labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "vertex"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        via = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
-               .groupBy("a").agg(F.min("label").alias("nbr")))
-        updated = (labels.join(via.withColumnRenamed("a", "vertex"), "vertex", "left")
-                   .select("vertex", F.least("label", F.coalesce("nbr", "label")).alias("label"),
-                           (F.col("nbr") < F.col("label")).alias("moved")))
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("vertex", "label")
-        if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    shared_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
+    labels = given.select("a").union(given.select("b")).distinct().select(
+        F.col("a").alias("vertex"), F.col("a").alias("component"))
+    left = _between_ends(given).checkpoint()
+    while not left.isEmpty():
+        ends = _follow(left.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("parent")))
+
+        def moved(df: DataFrame, column: str, ends: DataFrame = ends) -> DataFrame:
+            to = ends.select(F.col("vertex").alias(column), F.col("parent").alias("_to"))
+            return df.join(to, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
+
+        labels = moved(labels, "component").checkpoint()
+        left = _between_ends(moved(moved(left, "a"), "b")).checkpoint()
+    return labels
