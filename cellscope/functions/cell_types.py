@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.functions.text import WHITESPACE
+
 EMPTY = "empty"
 INTEGER = "INTEGER (LONG)"
 REAL = "REAL"
@@ -24,8 +26,8 @@ TEXT = "TEXT"
 # Order used to break ties between equally common types of one column.
 TYPE_ORDER = [INTEGER, REAL, DATETIME, TEXT]
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
-REAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+REAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # English month names with their numbers; matched in any case, in full or by
 # their first three letters.
@@ -51,30 +53,30 @@ _HOUR_12 = "try_cast(regexp_extract({t}, ' ([0-9]+):', 1) AS int)"
 # shape and the rewrite of the value into ISO text.
 DATE_LAYOUTS = [
     # yyyy-MM-dd
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "{t}"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "{t}"),
     # yyyy-MM-dd, space or T, HH:mm:ss, optional fraction and zone offset (dropped)
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$",
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z",
      "concat(substr({t}, 1, 10), ' ', substr({t}, 12, 8))"),
     # M/d/yyyy
-    (rf"^{_DAY}/{_DAY}/[0-9]{{4}}$",
-     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+)$") + ", '$3-$1-$2')"),
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}}\z",
+     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+)\z") + ", '$3-$1-$2')"),
     # M/d/yyyy H:mm:ss, 24-hour clock
-    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}}$",
-     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) (.*)$") + ", '$3-$1-$2 $4')"),
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}}\z",
+     "regexp_replace({t}, " + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) (.*)\z") + ", '$3-$1-$2 $4')"),
     # M/d/yyyy h:mm:ss AM or PM; 12 AM is hour 0
-    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]$",
+    (rf"^{_DAY}/{_DAY}/[0-9]{{4}} {_DAY}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]\z",
      "CASE WHEN " + _HOUR_12 + " BETWEEN 1 AND 12 THEN replace(regexp_replace({t}, "
-     + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) [0-9]+:([0-9]+):([0-9]+) .*$")
+     + sql_string(r"^([0-9]+)/([0-9]+)/([0-9]+) [0-9]+:([0-9]+):([0-9]+) .*\z")
      + ", '$3-$1-$2 HH:$4:$5'), 'HH', cast(" + _HOUR_12
      + " % 12 + CASE WHEN upper(substr({t}, -2)) = 'PM' THEN 12 ELSE 0 END AS string)) END"),
     # yyyy/M/d
-    (rf"^[0-9]{{4}}/{_DAY}/{_DAY}$", "replace({t}, '/', '-')"),
+    (rf"^[0-9]{{4}}/{_DAY}/{_DAY}\z", "replace({t}, '/', '-')"),
     # d-MMM-yyyy
-    (rf"^{_DAY}-[A-Za-z]{{3}}-[0-9]{{4}}$",
+    (rf"^{_DAY}-[A-Za-z]{{3}}-[0-9]{{4}}\z",
      "concat(substr({t}, -4), '-', try_element_at(" + _MONTH_MAP
      + ", lower(regexp_extract({t}, '-([A-Za-z]+)-', 1))), '-', regexp_extract({t}, '^([0-9]+)', 1))"),
     # MMM d, yyyy or MMMM d, yyyy
-    (rf"^[A-Za-z]+ {_DAY}, [0-9]{{4}}$",
+    (rf"^[A-Za-z]+ {_DAY}, [0-9]{{4}}\z",
      "concat(substr({t}, -4), '-', try_element_at(" + _MONTH_MAP
      + ", lower(regexp_extract({t}, '^([A-Za-z]+)', 1))), '-', regexp_extract({t}, ' ([0-9]+),', 1))"),
 ]
@@ -82,7 +84,7 @@ DATE_LAYOUTS = [
 
 def trim_sql(v: str) -> str:
     """SQL that strips spaces, tabs, CR and LF at both ends of ``v``."""
-    return f"regexp_replace({v}, " + sql_string(r"^[ \t\r\n]+|[ \t\r\n]+$") + ", '')"
+    return f"btrim({v}, " + sql_string(WHITESPACE) + ")"
 
 
 def datetime_sql(t: str) -> str:

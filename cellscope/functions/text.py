@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 # The whitespace that makes a cell blank: space, tab, carriage return, line feed.
 # Other Unicode spaces are data.
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-_ALL_WS = r"^[ \t\r\n]*$"
+WHITESPACE = " \t\r\n"
 
 
 def trim_ws(col: Column) -> Column:
     """Strip spaces, tabs, CR and LF at both ends (``trim`` leaves tabs)."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def is_blank(col: Column) -> Column:
     """True for NULL and for strings made only of spaces, tabs, CR and LF."""
-    return col.isNull() | col.rlike(_ALL_WS)
+    return col.isNull() | (trim_ws(col) == "")
 
 
 def trim_spaces_tabs_cr(col: Column) -> Column:
     """Strip spaces, tabs and carriage returns, as manifest ids need."""
-    return F.regexp_replace(col, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.btrim(col, F.lit(" \t\r"))
 
 
 def clean_category(col: Column) -> Column:

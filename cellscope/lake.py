@@ -543,7 +543,7 @@ def joinable_column_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_value_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Spelling-variant clusters within each labelled column."""
-    return fuzzy.fuzzy_value_clusters(_readable_value_freq(Lake(spark, root)))
+    return fuzzy.fuzzy_value_clusters(_value_freq(Lake(spark, root)))
 
 
 # ------------------------------------------------------------------- jobs

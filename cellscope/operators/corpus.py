@@ -61,7 +61,8 @@ def stage_cells(cells: DataFrame, path: str, files_per_dataset: int = 16) -> Dat
     (cells.repartition("dataset_id", spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(path))
-    return (cells.sparkSession.read.parquet(path)
+    # stated types: ids of digits only would come back as numbers
+    return (cells.sparkSession.read.schema(cells.schema).parquet(path)
             .select("dataset_id", "row_no", "column_index", "column_name", "value"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.plans.graph import connected_components
 from cellscope.plans.joins import broadcast_if_small
 
 
@@ -102,17 +103,16 @@ def fuzzy_value_clusters(freq: DataFrame) -> DataFrame:
     """Clusters of spelling variants per column with their canonical value.
 
     ``canonical`` is the member with the largest summed count (ties to the
-    smallest value); only clusters of two or more values are returned.
+    smallest value); only clusters of two or more values are returned.  A value
+    whose count is unreadable (NULL) takes part with count 0.
     """
-    from cellscope.plans.graph import connected_components
-
     col_key = ["dataset_id", "column_name"]
     edges = spelling_variant_edges(freq).select(
         F.struct(*col_key, F.col("a").alias("value")).alias("src"),
         F.struct(*col_key, F.col("b").alias("value")).alias("dst"))
     comps = connected_components(edges)
     totals = (freq.where(F.col("value").isNotNull()).groupBy(*col_key, "value")
-              .agg(F.sum("n").alias("n")))
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
     members = (comps.select(F.col("vertex.dataset_id").alias("dataset_id"),
                             F.col("vertex.column_name").alias("column_name"),
                             F.col("vertex.value").alias("value"), "component")

@@ -249,9 +249,9 @@ def nonconforming_values(typed: DataFrame) -> DataFrame:
 
 
 # Storage types a schema-inferring reader would choose, in widening order.
-_INT_RE = r"^[+-]?[0-9]+$"
-_DOUBLE_RE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity)$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DOUBLE_RE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity)\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def infer_column_types(freq: DataFrame, columns: DataFrame) -> DataFrame:
@@ -267,7 +267,7 @@ def infer_column_types(freq: DataFrame, columns: DataFrame) -> DataFrame:
     # parse only number-shaped text: a failed cast costs an exception per value
     as_double = F.when(v.rlike(_DOUBLE_RE), v.try_cast("double"))
     fits_double = v.rlike(_DOUBLE_RE) & (
-        v.rlike(r"^[+-]?(NaN|Infinity)$") | (as_double.isNotNull() & (F.abs(as_double) < float("inf"))))
+        v.rlike(r"^[+-]?(NaN|Infinity)\z") | (as_double.isNotNull() & (F.abs(as_double) < float("inf"))))
     # the cast accepts exactly these shapes once the regex has checked them,
     # and validates the calendar and clock
     stamp = F.when(v.rlike(_TS_RE), v.try_cast("timestamp_ntz"))

@@ -73,7 +73,8 @@ def dominant_labels(hist: DataFrame, key: list[str], k: int = 3, gap: float = 0.
     """One to ``k`` labels per column by the gap rule.
 
     Labels are taken in descending count order (ties by label); the next one
-    is taken only while the previous share exceeds it by at most ``gap``.
+    is taken only while the previous share exceeds it by at most ``gap``.  A
+    column whose counts are all 0 has its first label only.
     The per-column list holds one entry per label present, so it is bounded
     by the label set.
     """
@@ -82,7 +83,7 @@ def dominant_labels(hist: DataFrame, key: list[str], k: int = 3, gap: float = 0.
                                                         F.col("semantic_type").alias("label"),
                                                         F.col("count").alias("count")))).alias("h"),
                    F.sum("count").cast("double").alias("total")))
-    share = [F.get("h", i)["count"] / F.col("total") for i in range(k)]
+    share = [F.try_divide(F.get("h", i)["count"], F.col("total")) for i in range(k)]
     taken = [F.lit(True)]
     for i in range(1, k):
         ok = (F.size("h") > i) & ((share[i - 1] - share[i]) <= F.lit(gap))

@@ -17,9 +17,9 @@ from cellscope.functions.text import clean_category, trim_ws
 
 TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 # The export's own layout: its shape and its rewrite into ISO text.
-_EXPORT_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_EXPORT_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 _EXPORT_TO_ISO = "$3-$1-$2 $4"
-ZIP_RE = r"^[0-9]{5}(-[0-9]{4})?$"
+ZIP_RE = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 
 def parse_time(text: Column, fmt: str = TIME_FORMAT) -> Column:

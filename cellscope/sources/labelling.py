@@ -41,14 +41,14 @@ LABEL_CODES = sorted(LABEL_NAMES.values())
 def split_column_key(key: Column):
     """Split ``<dataset_id>.<column>`` at its first dot."""
     return (F.substring_index(key, ".", 1),
-            F.regexp_extract(key, r"(?s)^[^.]*\.(.*)$", 1))
+            F.regexp_extract(key, r"(?s)^[^.]*\.(.*)\z", 1))
 
 
 def parse_count(raw: Column) -> Column:
     """A count written in decimal digits, spaces allowed around it; NULL if
     it is not a plain non-negative integer that fits in 64 bits."""
-    t = F.regexp_replace(raw, r"^ +| +$", "")
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    t = F.regexp_replace(raw, r"^ +| +\z", "")
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def load_value_counts(value_counts: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def load_value_counts(value_counts: DataFrame) -> DataFrame:
     ``n`` is NULL where the written count is unreadable; use
     ``split_readable_counts`` to set those rows aside.
     """
-    stem = F.regexp_replace("file_name", r"\.txt\.gz$", "")
+    stem = F.regexp_replace("file_name", r"\.txt\.gz\z", "")
     dataset_id, column_name = split_column_key(stem)
     return value_counts.select(
         dataset_id.alias("dataset_id"), F.lit(0).alias("column_index"),
@@ -72,17 +72,20 @@ def split_readable_counts(freq: DataFrame):
 def load_dictionary(lines: DataFrame) -> DataFrame:
     """Labelled vocabulary ``(label, term)``: one term per line after the
     header, trailing blanks removed, empty lines skipped, duplicates kept."""
-    term = F.regexp_replace("line", r"[ \t\r\n]+$", "")
+    term = F.regexp_replace("line", r"[ \t\r\n]+\z", "")
     return (lines.where((F.col("line_no") > 1) & (term != ""))
-            .select(F.regexp_replace("file_name", r"\.csv$", "").alias("label"), term.alias("term")))
+            .select(F.regexp_replace("file_name", r"\.csv\z", "").alias("label"), term.alias("term")))
 
 
-def label_code(name: Column, names: dict = LABEL_NAMES) -> Column:
-    """Label code of a descriptive name; an unknown name fails the job."""
+def label_code(name: Column, names: dict = LABEL_NAMES, required: bool = False) -> Column:
+    """Label code of a descriptive name; an unknown name fails the job.
+
+    NULL and empty names give NULL unless the label is ``required``."""
     mapping = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
     code = F.try_element_at(mapping, name)
-    return F.when(name.isNull() | (F.trim(name) == ""), F.lit(None).cast("string")).otherwise(
-        F.coalesce(code, F.raise_error(F.concat(F.lit("unknown label name: "), name)).cast("string")))
+    known = F.coalesce(code, F.raise_error(F.concat(
+        F.lit("unknown label name: "), F.coalesce(name, F.lit("NULL")))).cast("string"))
+    return known if required else F.when(name.isNotNull() & (name != ""), known)
 
 
 def load_ground_truth(gold: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def load_ground_truth(gold: DataFrame) -> DataFrame:
     dataset_id, column_name = split_column_key(F.col("column_key"))
     return ordered.select(
         dataset_id.alias("dataset_id"), column_name.alias("column_name"),
-        label_code(F.col("column_type")).alias("label1"),
+        label_code(F.col("column_type"), required=True).alias("label1"),
         label_code(F.col("type2")).alias("label2"),
         label_code(F.col("type3")).alias("label3"),
         F.col("row_order").cast("bigint"))

@@ -10,6 +10,7 @@ newest complete version.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
@@ -54,11 +55,10 @@ def _version_at_most(spark: SparkSession, out: str, below: int | None) -> DataFr
     stored = _stored_versions(spark, out)
     if stored is None:
         return None
-    candidates = stored if below is None else stored.where(F.col("version") < below)
-    newest = candidates.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return stored.where(F.col("version") == newest).drop("version")
+    # by folder, not by rows: the newest result may be empty
+    versions = {int(v) for f in stored.inputFiles() for v in re.findall(r"/version=([0-9]+)/", f)}
+    newest = max((v for v in versions if below is None or v < below), default=None)
+    return None if newest is None else spark.read.parquet(f"{out}/version={newest:012d}")
 
 
 def current_result(spark: SparkSession, out: str) -> DataFrame:
