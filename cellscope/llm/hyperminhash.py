@@ -31,8 +31,8 @@ from cellscope.plans.graph import connected_components
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 256, 8
 MANTISSA_BITS = 10
-# The estimate's standard error is at most 0.03 here; keep five of them.
-ESTIMATE_MARGIN = 0.13
+# The estimate's standard error at the threshold is at most 0.022; allow 4.5 of them.
+ESTIMATE_MARGIN = 0.10
 # Members of one band value that one task compares with each other.
 BLOCK = 2_000
 
@@ -146,6 +146,8 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
         band, x, y, own = (rows[c].to_numpy() for c in ("band", "x", "y", "own"))
         label = np.unique(rows["label"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(band), -1)
+        # a pair that shares several bands is reported by the first of them only
+        in_bands = None if best_only else np.array([bands(r) for r in registers], np.int64)
         here, best, partner = np.arange(len(band)), np.full(len(band), least), np.full(len(band), -1)
         found = []
         for apart in range(1, len(band)):
@@ -165,7 +167,10 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
                 if best_only:
                     best[q[near]], partner[q[near]] = estimate[near], p[near]
                 else:
-                    found.append((p[near], q[near]))
+                    p, q = p[near], q[near]
+                    first = (in_bands[p] == in_bands[q]).argmax(axis=1)
+                    only = in_bands[p, first] == band[p]
+                    found.append((p[only], q[only]))
         if best_only:
             found = [(partner[partner >= 0], np.flatnonzero(partner >= 0))]
         keys = rows["set_key"].combine_chunks()
