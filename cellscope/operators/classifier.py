@@ -5,15 +5,15 @@ label.  The model is the table ``(label, gram, weight, log_prior, log_norm)``
 with ``weight = ln((c + alpha) / alpha)``, which is zero for unseen pairs, so
 the table stays sparse.
 
-Prediction explodes each distinct value into grams, looks each gram up in a
-per-gram dense weight vector (one slot per label) and sums those vectors per
-value in a single partially aggregated ``groupBy`` — one sum column per
-label, all inside generated code.  The label list is the model's class
-table, which is small by construction (one row per label) and checked.
+No gram crosses a word, so prediction scores every *distinct word* once — its
+grams' weights summed per label — and then adds up the words of each value.
+Words and values travel as digests: a long value costs memory in proportion to
+its length.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,8 @@ from cellscope.functions.text import ngram_rows
 from cellscope.plans.joins import broadcast_if_small
 from cellscope.session import shared_dir
 
-MAX_LABELS = 10_000
+# A gram of at most seven characters, a label and a weight, as a hashed row.
+GRAM_ROW_BYTES = 96
 
 
 def example_ngrams(examples: DataFrame, lo: int = 3, hi: int = 7) -> DataFrame:
@@ -87,40 +88,39 @@ def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
     Every label is scored; ties (scores equal to 9 decimals) go to the
     smallest label; a value with no known gram gets the largest prior.
     """
-    classes = model.classes.select("label", "log_prior", "log_norm").orderBy("label").collect()
+    shared_dir(values.sparkSession)
+    distinct_values = (values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
+                       .select("value", F.md5("value").alias("value_key")).checkpoint())
+    words = distinct_values.select("value_key", F.explode(F.split(F.lower("value"), r"\s+")).alias("word")).where(
+        F.col("word") != "")
+
+    # per gram its weight under each label, and under no label 1: the sum of those counts known grams
+    weights = model.weights.select("gram", "label", "weight")
+    known = weights.select("gram").distinct().select("gram", F.lit(None).cast("string").alias("label"),
+                                                     F.lit(1.0).alias("weight"))
+    looked_up = broadcast_if_small(weights.unionByName(known), row_bytes=GRAM_ROW_BYTES)
+    scored_words = (ngram_rows(words.select("word").distinct().select("word", F.md5("word").alias("word_key")),
+                               "word", ["word_key"], lo, hi)
+                    .join(looked_up, "gram").groupBy("word_key", "label").agg(F.sum("weight").alias("w")))
+    sums = (words.select("value_key", F.md5("word").alias("word_key")).join(scored_words, "word_key")
+            .groupBy("value_key", "label").agg(F.sum("w").alias("w"))
+            .join(model.classes.select("label", "log_prior", "log_norm"), "label", "left")
+            .groupBy("value_key").agg(
+                F.max(F.when(F.col("label").isNull(), F.col("w"))).alias("s"),
+                F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "log_prior", "log_norm", "w")))
+                .alias("found")))
+
+    # a label that shares no gram with the value has weight 0; listing the others
+    # with 0 as well changes nothing, as their own weights are positive
+    classes = [row.asDict() | {"w": 0.0} for row in model.classes.select("label", "log_prior", "log_norm").collect()]
     if not classes:
         raise ValueError("the model has no labels")
-    if len(classes) > MAX_LABELS:
-        raise ValueError(f"too many labels for dense scoring: {len(classes)}")
-    labels = [r["label"] for r in classes]
-    n = len(labels)
-
-    index = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
-    dense = (model.weights
-             .select("gram", F.struct(F.try_element_at(index, F.col("label")).alias("i"), "weight").alias("e"))
-             .groupBy("gram").agg(F.map_from_entries(F.collect_list("e")).alias("m"))
-             .select("gram", F.array(*[F.coalesce(F.try_element_at("m", F.lit(i)), F.lit(0.0))
-                                       for i in range(n)]).alias("w")))
-    # a gram of at most seven characters and one double per label
-    dense = broadcast_if_small(dense, row_bytes=8 * n + 64)
-
-    distinct_values = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    occurrences = ngram_rows(distinct_values, "value", ["value"], lo, hi)
-    # grams outside the vocabulary add nothing, so an inner join suffices
-    joined = occurrences.join(dense, "gram")
-    known = joined.groupBy("value").agg(
-        F.count(F.lit(1)).alias("s"), *[F.sum(F.col("w")[i]).alias(f"w{i}") for i in range(n)])
-    # values with no known gram score by their priors alone
-    sums = distinct_values.join(known, "value", "left").select(
-        "value", F.coalesce("s", F.lit(0)).alias("s"),
-        *[F.coalesce(f"w{i}", F.lit(0.0)).alias(f"w{i}") for i in range(n)])
-
-    scored = F.array(*[
-        F.struct(F.round(-(F.lit(classes[i]["log_prior"]) + F.col(f"w{i}")
-                           - F.lit(classes[i]["log_norm"]) * F.col("s")), 9).alias("neg"),
-                 F.lit(labels[i]).alias("label"))
-        for i in range(n)])
-    return sums.select("value", F.array_min(scored)["label"].alias("label"))
+    entry = "array<struct<label:string,log_prior:double,log_norm:double,w:double>>"
+    everyone = F.from_json(F.lit(json.dumps(classes)), entry)
+    total = F.coalesce("s", F.lit(0.0))
+    scored = F.transform(F.concat(everyone, F.coalesce("found", F.array().cast(entry))), lambda c: F.struct(
+        F.round(-(c["log_prior"] + c["w"] - c["log_norm"] * total), 9).alias("neg"), c["label"].alias("label")))
+    return distinct_values.join(sums, "value_key", "left").select("value", F.array_min(scored)["label"].alias("label"))
 
 
 def holdout_accuracy(examples: DataFrame, folds: int = 5, alpha: float = 1.0) -> DataFrame:

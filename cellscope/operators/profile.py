@@ -10,7 +10,7 @@ filter that Spark plans as a window group limit before and after the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.cell_types import (
@@ -366,17 +366,30 @@ def dataset_profiles(profiles: DataFrame) -> DataFrame:
                     F.transform("c", lambda x: x.dropFields("column_index")).alias("columns")))
 
 
-def _row_lengths(rows: DataFrame) -> DataFrame:
-    """Rows per dataset and field count: one row per dataset and length."""
-    return rows.groupBy("dataset_id", F.size("fields").alias("len")).agg(F.count(F.lit(1)).alias("rows"))
+# Position under which each row is counted once, beside its fields.
+ROW_MARK = -1
 
 
-def _missing_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """NULL cells of short rows: per header column, rows too short to reach it."""
-    lengths = _row_lengths(rows)
-    return (columns.select(*KEY).join(lengths, "dataset_id")
-            .where(F.col("column_index") >= F.col("len"))
-            .groupBy(*KEY).agg(F.sum("rows").alias("n")))
+def positional_fields(rows: DataFrame) -> DataFrame:
+    """``(dataset_id, column_index, value)``: every field by position, and for
+    each row one mark at ``ROW_MARK`` whose value is the row's field count.
+
+    The marks let one scan and one aggregate count rows and fields together.
+    """
+    fields = F.coalesce("fields", F.array().cast("array<string>"))
+    marked = F.concat(F.array(F.size(fields).cast("string")), fields)
+    return (rows.select("dataset_id", F.posexplode(marked).alias("place", "value"))
+            .select("dataset_id", (F.col("place") + ROW_MARK).alias("column_index"), "value"))
+
+
+def split_marks(counted: DataFrame, kept: Column) -> tuple[DataFrame, DataFrame]:
+    """(rows of fields, rows of marks) of an aggregate over ``positional_fields``.
+
+    ``kept`` is always true and reads every aggregated column: so neither the
+    test nor column pruning moves below the aggregate, and both parts share it.
+    """
+    position = F.when(kept, F.col("column_index"))
+    return counted.where(position > ROW_MARK), counted.where(position == ROW_MARK)
 
 
 def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
@@ -387,18 +400,20 @@ def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFram
     value) with map-side partial aggregation; header names are attached to
     the aggregated rows, which also drops fields beyond the header and
     datasets without one.  Cells missing from short rows are added as NULL
-    counts from the per-dataset table of row lengths.  The raw rows are never
-    shuffled, whatever the size of the header table.
+    counts from the row marks, which tell how many rows have each length.  The
+    rows are read once and never shuffled, whatever the size of the header table.
     """
-    positional = (rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
-                  .groupBy("dataset_id", "column_index", "value").agg(F.count(F.lit(1)).alias("n")))
-    named = positional.join(columns.select(*KEY), ["dataset_id", "column_index"])
-    # both tests read the count, so they stay above the aggregate and the two
-    # branches share one scan and one shuffle
+    counted = (positional_fields(rows).groupBy("dataset_id", "column_index", "value")
+               .agg(F.count(F.lit(1)).alias("n")))
+    fields, marks = split_marks(counted, F.col("n") > 0)
+    named = fields.join(columns.select(*KEY), ["dataset_id", "column_index"])
+    # whatever tests a value reads the count too, so that it stays above the aggregate
     value_if_counted = F.when(F.col("n") > 0, F.col("value"))
     present = named.where(value_if_counted.isNotNull()).select(*KEY, "value", "n")
-    nulls = (named.where(value_if_counted.isNull()).select(*KEY, "n")
-             .unionByName(_missing_cells(rows, columns))
+    lengths = marks.select("dataset_id", F.when(F.col("n") > 0, F.col("value").try_cast("int")).alias("len"), "n")
+    missing = (columns.select(*KEY).join(lengths, "dataset_id")
+               .where(F.col("column_index") >= F.col("len")).select(*KEY, "n"))
+    nulls = (named.where(value_if_counted.isNull()).select(*KEY, "n").unionByName(missing)
              .groupBy(*KEY).agg(F.sum("n").cast("bigint").alias("n"))
              .select(*KEY, F.lit(None).cast("string").alias("value"), "n"))
     return present.unionByName(nulls)
@@ -407,17 +422,15 @@ def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFram
 def column_completeness_from_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Rows, blank cells and other cells of every header column, counted by
     position before the header names are attached (see
-    ``value_frequencies_from_rows``)."""
-    positional = (rows.select("dataset_id", F.posexplode("fields").alias("column_index", "value"))
-                  .groupBy("dataset_id", "column_index")
-                  .agg(F.sum(F.when(is_blank(F.col("value")), 1).otherwise(0)).alias("blank")))
-    per_dataset = _row_lengths(rows).groupBy("dataset_id").agg(F.sum("rows").alias("n_rows"))
-    missing = _missing_cells(rows, columns).select("dataset_id", "column_index", F.col("n").alias("missing"))
+    ``value_frequencies_from_rows``).  Cells that no field fills are blank."""
+    counted = (positional_fields(rows).groupBy("dataset_id", "column_index")
+               .agg(F.count(F.lit(1)).alias("seen"),
+                    F.sum(F.when(is_blank(F.col("value")), 1).otherwise(0)).alias("blank")))
+    fields, marks = split_marks(counted, F.col("seen") >= F.col("blank"))
     out = (columns.select(*KEY)
-           .join(per_dataset, "dataset_id", "left")
-           .join(positional, ["dataset_id", "column_index"], "left")
-           .join(missing, ["dataset_id", "column_index"], "left"))
-    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
-    n_empty = (F.coalesce("blank", F.lit(0)) + F.coalesce("missing", F.lit(0))).cast("bigint")
-    return out.select(*KEY, n_rows.alias("n_rows"), n_empty.alias("n_empty"),
-                      (n_rows - n_empty).alias("n_non_empty"))
+           .join(marks.select("dataset_id", F.col("seen").alias("rows")), "dataset_id", "left")
+           .join(fields, ["dataset_id", "column_index"], "left"))
+    n_rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    n_filled = (F.coalesce("seen", F.lit(0)) - F.coalesce("blank", F.lit(0))).cast("bigint")
+    return out.select(*KEY, n_rows.alias("n_rows"), (n_rows - n_filled).alias("n_empty"),
+                      n_filled.alias("n_non_empty"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.rules import label_by_keyword, label_by_pattern
 from cellscope.operators.classifier import NaiveBayesModel, predict_value_labels
 from cellscope.operators.fuzzy import nearest_terms
+from cellscope.session import shared_dir
 
 MISSING_LABEL = "other"
 
@@ -28,9 +29,11 @@ def fill_missing_values(freq: DataFrame, token: str = "null") -> DataFrame:
 def label_distinct_values(values: DataFrame, dictionary: DataFrame,
                           model: NaiveBayesModel | None) -> DataFrame:
     """``(value, semantic_type, stage)`` for each distinct non-NULL value."""
+    # written once: every stage reads the distinct values, which may cost a scan of the corpus
+    shared_dir(values.sparkSession)
     distinct = values.select("value").where(F.col("value").isNotNull()).distinct()
     ruled = distinct.select("value", label_by_pattern(F.col("value")).alias("p"),
-                            label_by_keyword(F.col("value")).alias("k"))
+                            label_by_keyword(F.col("value")).alias("k")).checkpoint()
     by_rule = ruled.where(F.col("p").isNotNull() | F.col("k").isNotNull()).select(
         "value",
         F.coalesce("p", "k").alias("semantic_type"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.cell_types import with_cell_types
 from cellscope.functions.text import is_blank
-from cellscope.operators import corpus, fuzzy, profile, semantic
+from cellscope.operators import classifier, corpus, fuzzy, profile, semantic
 from cellscope.plans.graph import connected_components
 from cellscope.sources import labelling
 from cellscope.streaming import jobs
@@ -75,3 +75,23 @@ def test_long_chain_is_one_component(spark, monkeypatch):
     monkeypatch.setattr("cellscope.plans.graph.SINGLE_TASK_EDGES", 0)
     few = connected_components(chain.where("src % 10 < 7")).groupBy("component").count()
     assert {r["count"] for r in few.collect()} == {8}
+
+
+def test_rows_without_fields_have_missing_cells(spark):
+    rows = spark.createDataFrame([("d", 1, ["x"]), ("d", 2, []), ("d", 3, None), ("d", 4, [None, " ", "extra"])],
+                                 "dataset_id string, row_no bigint, fields array<string>")
+    columns = spark.createDataFrame([("d", 0, "a"), ("d", 1, "b"), ("e", 0, "c")],
+                                    "dataset_id string, column_index int, column_name string")
+    freq = {(r.column_index, r.value, r.n) for r in profile.value_frequencies_from_rows(rows, columns).collect()}
+    assert freq == {(0, "x", 1), (0, None, 3), (1, " ", 1), (1, None, 3)}
+    full = {(r.column_name, r.n_rows, r.n_empty) for r in profile.column_completeness_from_rows(rows, columns).collect()}
+    assert full == {("a", 4, 3), ("b", 4, 4), ("c", 0, 0)}
+
+
+def test_model_labels_very_long_and_unknown_values(spark):
+    examples = spark.createDataFrame([(1, "street", "Main Street"), (2, "street", "Elm Street"), (3, "color", "red")],
+                                     "example_id bigint, label string, example string")
+    model = classifier.train_value_classifier(examples)
+    texts = {"street " * 4000: "street", "r" * 25_000 + "red": "color", "#": "street", " ": "street", "RED": "color"}
+    values = spark.createDataFrame([(t,) for t in [*texts, None]], "value string")
+    assert {r.value: r.label for r in classifier.predict_value_labels(values, model).collect()} == texts

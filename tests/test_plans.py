@@ -37,3 +37,11 @@ def test_scans_read_only_needed_columns(spark, lake_tiny):
     assert "ReadSchema: struct<complaint_type:string,borough:string>" in explained or \
         "struct<borough:string,complaint_type:string>" in explained
     assert "EqualTo(complaint_type,NOISE - HOUSEHOLD)" in explained
+
+
+@pytest.mark.parametrize("name", ["value_frequencies", "column_completeness", "approx_frequent_values"])
+def test_rows_are_scanned_once(spark, lake_tiny, name):
+    df = getattr(lake, name)(spark, lake_tiny)
+    df.collect()
+    ran = _plan(df).split("== Initial Plan ==")[0]
+    assert ran.count("dataset_rows.parquet") == 1
