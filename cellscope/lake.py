@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellscope.functions import rules
 from cellscope.operators import cells as cells_ops
 from cellscope.operators import (
-    classifier, corpus, evaluate, fuzzy, profile, semantic, service, similarity, sketches,
+    classifier, corpus, dependencies, evaluate, fuzzy, profile, semantic, service, similarity, sketches,
 )
 from cellscope.plans import graph, jobs
 from cellscope.session import new_work_path, shared_dir
@@ -368,6 +368,11 @@ def export_truth_labels(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def write_labels_json(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted labels of every labelled column, written as one JSON object and read back."""
+    return jobs.write_labels_document(_predicted_sets(Lake(spark, root)), new_work_path(spark, "label-sets"))
+
+
 def merge_semantic_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per-column semantic reports, read back with an explicit schema and
     combined into one catalog document under predicted_types."""
@@ -453,6 +458,11 @@ def open_requests_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return service.open_requests_by_borough(_current(Lake(spark, root)))
 
 
+def daily_open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Requests open at the end of each day, per borough."""
+    return service.daily_open_backlog(_current(Lake(spark, root)))
+
+
 def approx_response_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of hours per complaint type."""
     return service.approx_response_quantiles(_current(Lake(spark, root)))
@@ -496,6 +506,20 @@ def duplicate_datasets(spark: SparkSession, root: str) -> DataFrame:
     return corpus.duplicate_datasets(lake.dataset_rows(), lake.dataset_columns())
 
 
+def functional_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each column of a dataset determines each other one."""
+    lake = Lake(spark, root)
+    return dependencies.functional_dependencies(lake.dataset_rows(), lake.dataset_columns())
+
+
+def publish_masked_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets with the values of personal columns masked; ragged rows are set aside."""
+    lake = Lake(spark, root)
+    labelsets = semantic.dominant_labels(label_corpus_columns(spark, root), profile.KEY)
+    return jobs.publish_masked(lake.dataset_rows(), lake.dataset_columns(), labelsets,
+                               new_work_path(spark, "masked"))
+
+
 # ------------------------------------------------- sketches and similarity
 
 def _value_sets_shared(lake: Lake) -> DataFrame:

@@ -9,7 +9,7 @@ would gather all versions of a hot request in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.cell_types import epoch_seconds
@@ -127,6 +127,33 @@ def open_requests_by_borough(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_open")))
 
 
+def daily_open_backlog(current: DataFrame) -> DataFrame:
+    """Requests open at the end of each day, per borough.
+
+    An opening adds one on its day and a closing takes one off; a request closed on
+    its opening day or before never counts.  Requests with an unreadable time are left
+    out.  All boroughs have every day from the first to the last opening.  The running
+    sum is taken over one row per borough and day, however many requests there are.
+    """
+    opened, closed = (parse_time(F.col(c)).cast("date") for c in ("created_date", "closed_date"))
+    times = (current.select(clean_category(F.col("borough")).alias("borough"), opened.alias("opened"),
+                            closed.alias("closed"), is_open(F.col("closed_date")).alias("still_open"))
+             .where(F.col("opened").isNotNull() & (F.col("still_open") | F.col("closed").isNotNull()))
+             .groupBy("borough", "opened", "closed").agg(F.count(F.lit(1)).alias("n")))
+    first, last = times.agg(F.min("opened"), F.max("opened")).first()
+    counts = F.col("closed").isNull() | (F.col("closed") > F.col("opened"))
+    moves = times.where(counts).select("borough", F.inline(F.array(
+        F.struct(F.col("opened").alias("day"), F.col("n").alias("change")),
+        F.struct(F.col("closed").alias("day"), (-F.col("n")).alias("change")))))
+    days = times.select("borough").distinct().select(
+        "borough", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"),
+        F.lit(0).cast("bigint").alias("change"))
+    per_day = (days.unionByName(moves.where(F.col("day") <= F.lit(last).cast("date")))
+               .groupBy("borough", "day").agg(F.sum("change").alias("change")))
+    so_far = Window.partitionBy("borough").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("borough", "day", F.sum("change").over(so_far).alias("n_open"))
+
+
 def approx_response_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of hours per complaint type.
 

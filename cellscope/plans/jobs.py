@@ -8,12 +8,22 @@ the part files in name order and no task or driver ever holds all entries.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.operators import evaluate, semantic
+from cellscope.operators.cells import dataset_headers
 from cellscope.operators.classifier import NaiveBayesModel
+from cellscope.operators.corpus import manifest_ids
+from cellscope.plans.joins import broadcast_if_small
+from cellscope.sources import files
+
+# Labels of columns about persons, and what replaces their values in published datasets.
+PERSONAL_LABELS = ("person_name", "phone_number", "address")
+MASK = "***"
 
 SEMANTIC_REPORT_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
@@ -24,25 +34,52 @@ SEMANTIC_REPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_json_document(entries: DataFrame, path: str, field: str, order_by: str,
-                        partitions: int | None = None) -> None:
-    """Write ``{"<field>": [entry, ...]}`` with entries ordered by ``order_by``."""
-    spark = entries.sparkSession
-    body = entries.select(F.col(order_by).alias("k"), F.to_json(F.struct(*entries.columns)).alias("j"))
-    first = body.agg(F.min("k")).first()[0]
-    items = body.select(F.lit(1).alias("part"), "k",
+def _write_ordered_items(items: DataFrame, path: str, opening: str, closing: str,
+                         partitions: int | None = None) -> None:
+    """Write JSON items ``(k, j)`` in order of ``k`` with commas between them, one per line."""
+    spark = items.sparkSession
+    first = items.agg(F.min("k")).first()[0]
+    body = items.select(F.lit(1).alias("part"), "k",
                         F.when(F.col("k") == F.lit(first), F.col("j"))
                         .otherwise(F.concat(F.lit(","), F.col("j"))).alias("line"))
-    edges = spark.createDataFrame(
-        [(0, None, '{"%s":[' % field), (2, None, "]}")],
-        "part int, k string, line string")
-    lines = items.unionByName(edges.withColumn("k", F.col("k").cast(items.schema["k"].dataType)))
+    edges = spark.createDataFrame([(0, None, opening), (2, None, closing)], "part int, k string, line string")
+    lines = body.unionByName(edges.withColumn("k", F.col("k").cast(body.schema["k"].dataType)))
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     (lines.repartitionByRange(n, F.col("part"), F.asc_nulls_first("k"))
      .sortWithinPartitions("part", F.asc_nulls_first("k"))
      .select("line").write.mode("errorifexists").text(path))
 
 
+def write_json_document(entries: DataFrame, path: str, field: str, order_by: str,
+                        partitions: int | None = None) -> None:
+    """Write ``{"<field>": [entry, ...]}`` with entries ordered by ``order_by``."""
+    items = entries.select(F.col(order_by).alias("k"), F.to_json(F.struct(*entries.columns)).alias("j"))
+    _write_ordered_items(items, path, '{"%s":[' % field, "]}", partitions)
+
+
+def write_labels_document(labelsets: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write ``{"<dataset>.<column>": [label, ...], ...}`` and read its members back.
+
+    Each run writes a new version folder under ``path``; the newest version is the
+    document, so a rerun replaces it and an interrupted run leaves the last one whole.
+    """
+    spark = labelsets.sparkSession
+    name = F.concat("dataset_id", F.lit("."), "column_name")
+    member = F.to_json(F.create_map(name, F.col("labels")))  # an object, of which the braces go
+    items = labelsets.select(name.alias("k"), F.substring(member, F.lit(2), F.length(member) - 2).alias("j"))
+    version = f"{path.rstrip('/')}/version={time.time_ns():020d}"
+    _write_ordered_items(items, version, "{", "}", partitions)
+    return read_labels_document(spark, version)
+
+
+def read_labels_document(spark: SparkSession, version: str) -> DataFrame:
+    """``(column_name, labels)`` of a document written by ``write_labels_document``."""
+    members = spark.read.text(version).where(~F.col("value").isin("{", "}"))
+    parsed = F.from_json(F.concat(F.lit("{"), F.regexp_replace("value", "^,", ""), F.lit("}")),
+                         "map<string, array<string>>")
+    return members.select(F.explode(parsed).alias("column_name", "labels"))
+
+
 def read_json_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a document written by ``write_json_document``, with their
     position, for checking or streaming it back in order."""
@@ -121,7 +158,6 @@ def profile_pending_job(rows: DataFrame, columns: DataFrame, manifest: DataFrame
     from cellscope.operators import profile as profile_ops
     from cellscope.operators.cells import read_dataset_cells
     from cellscope.operators.corpus import pending_datasets
-    from cellscope.plans.joins import broadcast_if_small
 
     pending = broadcast_if_small(pending_datasets(manifest, reports))
     todo_rows = rows.join(pending, "dataset_id", "left_semi")
@@ -133,3 +169,58 @@ def profile_pending_job(rows: DataFrame, columns: DataFrame, manifest: DataFrame
      .write.mode("errorifexists").partitionBy("dataset").json(out))
     schema = docs.schema
     return rows.sparkSession.read.schema(schema).json(out).select(*schema.names)
+
+
+def _replace_datasets(df: DataFrame, path: str) -> DataFrame:
+    """Write a table in one folder per dataset, replacing only the datasets in ``df``; read it back."""
+    (df.withColumn("dataset", F.col("dataset_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def ingest_datasets(spark: SparkSession, folder: str, out: str, manifest: DataFrame | None = None,
+                    encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read raw dataset files into the lake folder ``out``; returns its ``dataset_rows``.
+
+    With a ``manifest``, only listed datasets are read, each once; listed ids without
+    a file are added to ``missing_datasets`` and stop nothing.  Reading a dataset
+    again replaces its rows and its header; a file that has kept nothing but its
+    header leaves the rows of the last reading in place.
+    """
+    listed = None if manifest is None else manifest_ids(manifest)
+    rows, columns = files.read_tsv_datasets(spark, folder, encoding, listed)
+    _replace_datasets(columns, f"{out}/dataset_columns.parquet")
+    if listed is not None:
+        missing = listed.join(files.dataset_files(spark, folder), "dataset_id", "left_anti")
+        (missing.withColumn("checked_at", F.current_timestamp())
+         .write.mode("append").parquet(f"{out}/missing_datasets.parquet"))
+    return _replace_datasets(rows, f"{out}/dataset_rows.parquet")
+
+
+def ingest_value_counts(spark: SparkSession, folder: str, out: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read raw value/count files into the new table ``value_counts`` of the lake folder ``out``."""
+    found = files.read_value_count_files(spark, folder, encoding)
+    found.write.mode("errorifexists").parquet(f"{out}/value_counts.parquet")
+    return spark.read.schema(found.schema).parquet(f"{out}/value_counts.parquet")
+
+
+def publish_masked(rows: DataFrame, columns: DataFrame, labelsets: DataFrame, out: str,
+                   personal: tuple[str, ...] = PERSONAL_LABELS) -> DataFrame:
+    """Write all well-formed rows with the fields of personal columns masked, and read them back.
+
+    ``labelsets`` has the labels of every column.  Rows whose field count differs from
+    the header may hold shifted fields: they are set aside under ``out`` and not published.
+    """
+    headers = dataset_headers(columns)
+    widths = headers.join(
+        labelsets.where(F.arrays_overlap("labels", F.array(*[F.lit(x) for x in personal])))
+        .groupBy("dataset_id").agg(F.collect_set("column_index").alias("masked")), "dataset_id", "left"
+    ).select("dataset_id", "width", F.coalesce("masked", F.array().cast("array<int>")).alias("masked"))
+    checked = rows.join(broadcast_if_small(widths), "dataset_id", "left")
+    whole = F.coalesce(F.size("fields") == F.col("width"), F.lit(False))
+    checked.where(~whole).select(*rows.columns).write.mode("errorifexists").parquet(f"{out}/ragged")
+    hidden = F.transform("fields", lambda x, i: F.when(
+        x.isNotNull() & F.array_contains("masked", i), F.lit(MASK)).otherwise(x))
+    published = checked.where(whole).select("dataset_id", "row_no", hidden.alias("fields"))
+    published.write.mode("errorifexists").parquet(f"{out}/published")
+    return rows.sparkSession.read.parquet(f"{out}/published")

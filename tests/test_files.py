@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellscope import lake as lake_queries
 from cellscope.operators import profile
 from cellscope.operators.cells import read_dataset_cells
+from cellscope.plans import jobs
 from cellscope.sources import files, labelling
 
 
@@ -29,13 +30,70 @@ def test_tsv_datasets_round_trip(spark, tmp_path):
     assert headers == [("abcd-0001", 0, "a.b"), ("abcd-0001", 1, "c d"), ("abcd-0001", 2, "`e`"),
                        ("abcd-0002", 0, "only"), ("abcd-0003", 0, "k"), ("abcd-0003", 1, "v")]
     got = sorted((r.dataset_id, r.row_no, tuple(r.fields)) for r in rows.collect())
-    assert got == [("abcd-0001", 1, ("1", "", "x")), ("abcd-0001", 2, ("2", "3")),
+    assert got == [("abcd-0001", 1, ("1", None, "x")), ("abcd-0001", 2, ("2", "3")),
                    ("abcd-0001", 3, ("4", "5", "6", "7")), ("abcd-0003", 1, ("q", "1"))]
     comp = {(r.dataset_id, r.column_index): (r.n_rows, r.n_empty)
             for r in profile.column_completeness(read_dataset_cells(rows, columns), columns).collect()}
     assert comp[("abcd-0001", 1)] == (3, 1) and comp[("abcd-0002", 0)] == (0, 0)
 
 
+def test_quoted_fields_and_line_breaks(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    text = ('"name"\t"note"\n"a ""b""\tc"\t"one\r\n\n two\\"\n\n\t""\n"caf\u00e9"\tbare\n"' + 'x""' * 20_000 + '"\t"\n"\n')
+    _write_gz(folder / "abcd-0001.tsv.gz", text, "latin-1")
+    _write_gz(folder / "abcd-0002.tsv.gz", "k\n1\n")
+    listed = spark.createDataFrame([(" abcd-0001\r",), ("abcd-0001",), ("gone-0001",)], "dataset_id string")
+    want = [(1, ('a "b"\tc', "one\r\n\n two\\")), (2, (None, "")), (3, ("caf\u00e9", "bare")), (4, ('x"' * 20_000, "\n"))]
+    out = str(tmp_path / "lake")
+    for _ in range(2):  # the second run replaces the first
+        rows = jobs.ingest_datasets(spark, str(folder), out, listed)
+        assert sorted((r.row_no, tuple(r.fields)) for r in rows.collect()) == want
+    missing = spark.read.parquet(f"{out}/missing_datasets.parquet").select("dataset_id").distinct().collect()
+    assert [r[0] for r in missing] == ["gone-0001"]
+    assert {(r.column_index, r.n_rows) for r in lake_queries.column_completeness(spark, out).collect()} == {(0, 4), (1, 4)}
+
+
+def test_value_that_begins_with_a_quote_keeps_its_count(spark, tmp_path):
+    _write_gz(tmp_path / "abcd-0001.A B.txt.gz", '"""ACME"\t 5\n""\t1\n\t2\n', "latin-1")
+    got = files.read_value_count_files(spark, str(tmp_path), "ISO-8859-1").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("abcd-0001.A B.txt.gz", v, n) for v, n in [('"ACME', " 5"), ("", "1"), (None, "2")]], key=str)
+
+
+def test_one_file_with_inferred_types(spark, tmp_path):
+    (tmp_path / "one.tsv").write_text("id\tname\n1\tx\n")
+    assert files.read_tsv(spark, str(tmp_path)).dtypes == [("id", "string"), ("name", "string")]
+    assert files.read_tsv(spark, str(tmp_path), infer_schema=True).dtypes == [("id", "int"), ("name", "string")]
+
+
+def test_labels_document(spark, tmp_path):
+    rows = [("d", "a.b", ["x", "y"]), ("d", "A.B", ["z"]), ("d", ' "\u00e9\\', ["x"])]
+    path = tmp_path / "labels"
+    for part in (rows, rows[:2]):
+        frame = spark.createDataFrame(part, "dataset_id string, column_name string, labels array<string>")
+        got = jobs.write_labels_document(frame, str(path), partitions=3).collect()
+        want = {f"{d}.{c}": labels for d, c, labels in part}
+        assert {r.column_name: r.labels for r in got} == want and len(got) == len(part)
+        newest = max(path.glob("version=*"))
+        assert json.loads("".join(p.read_text() for p in sorted(newest.glob("part-*")))) == want
+
+
+def test_masked_datasets(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", 1, ["Ann", " x"]), ("a", 2, [None, ""]), ("a", 3, ["", None]), ("a", 4, ["Bob"]), ("b", 1, ["Ann"]), ("c", 1, ["q"])],
+        "dataset_id string, row_no bigint, fields array<string>")
+    columns = spark.createDataFrame([("a", 0, "who"), ("a", 1, "what"), ("b", 0, "who")],
+                                    "dataset_id string, column_index int, column_name string")
+    labels = spark.createDataFrame([("a", 0, ["other", "person_name"]), ("a", 1, ["other"]), ("b", 0, ["city"])],
+                                   "dataset_id string, column_index int, labels array<string>")
+    got = jobs.publish_masked(rows, columns, labels, str(tmp_path / "out")).collect()
+    assert sorted((r.dataset_id, r.row_no, r.fields) for r in got) == [
+        ("a", 1, ["***", " x"]), ("a", 2, [None, ""]), ("a", 3, ["***", None]), ("b", 1, ["Ann"])]
+    aside = spark.read.parquet(str(tmp_path / "out/ragged")).collect()
+    assert sorted((r.dataset_id, r.row_no) for r in aside) == [("a", 4), ("c", 1)]
+
+
 def test_value_count_and_dictionary_files(spark, tmp_path):
     vc = tmp_path / "vc"
     vc.mkdir()
