@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.llm.texts import stage
+from cellscope.plans.joins import broadcast_if_small
 from cellscope.session import shared_dir
 
 WINDOW = 5
@@ -32,6 +33,8 @@ CHI2_MEDIAN = 3.357
 LEAST_SPREAD = (0.06, 0.05, 0.05, 0.08)
 # Groups with fewer documents are pooled: first by language, then over all.
 LEAST_GROUP = 50
+# Upper bound of the memory that one group's estimates take when broadcast.
+GROUP_BYTES = 512
 # Average words added to each text before taking shares, so short texts are not
 # rejected for the noise of a few words.
 PRIOR_WORDS, PRIOR_WORD_CHARS, PRIOR_CAPITALS = 50, 6.0, 0.03
@@ -124,9 +127,15 @@ def cholesky(core: DataFrame) -> DataFrame:
                        *[f"l_{i}{j}" for i in range(DIMENSIONS) for j in range(i + 1)])
 
 
-def with_distance(vectors: DataFrame, core: DataFrame) -> DataFrame:
+def with_group_values(vectors: DataFrame, values: DataFrame, groups: int, how: str = "inner") -> DataFrame:
+    """Join one row per group; a group may hold most vectors, so these stay where they
+    are unless there are too many ``groups`` to broadcast."""
+    return vectors.join(broadcast_if_small(values, bound=groups, row_bytes=GROUP_BYTES), "group", how)
+
+
+def with_distance(vectors: DataFrame, core: DataFrame, groups: int) -> DataFrame:
     """Squared Mahalanobis distance ``d2`` of every vector from its group's core."""
-    out = vectors.join(core, "group", "left")
+    out = with_group_values(vectors, core, groups, "left")
     for i in range(DIMENSIONS):
         rest = F.col(f"x_{i}") - F.col(f"m_{i}")
         for k in range(i):
@@ -136,10 +145,10 @@ def with_distance(vectors: DataFrame, core: DataFrame) -> DataFrame:
     return out.select(*vectors.columns, d2.alias("d2"))
 
 
-def core_of_nearest(measured: DataFrame, share: float) -> DataFrame:
+def core_of_nearest(measured: DataFrame, share: float, groups: int) -> DataFrame:
     """Mean and covariance of each group's ``share`` of vectors with the smallest ``d2``."""
     cut = measured.groupBy("group").agg(F.percentile_approx("d2", F.lit(share), F.lit(10_000)).alias("cut"))
-    near = measured.join(cut, "group").where(F.col("d2") <= F.col("cut"))
+    near = with_group_values(measured, cut, groups).where(F.col("d2") <= F.col("cut"))
     pairs = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]
     return cholesky(near.groupBy("group").agg(
         *[F.avg(f"x_{i}").alias(f"m_{i}") for i in range(DIMENSIONS)],
@@ -147,14 +156,14 @@ def core_of_nearest(measured: DataFrame, share: float) -> DataFrame:
           for i, j in pairs]))
 
 
-def minimum_covariance(vectors: DataFrame) -> DataFrame:
+def minimum_covariance(vectors: DataFrame, groups: int) -> DataFrame:
     """Each group's core: mean and factored covariance with the least determinant
     that the concentration steps reach, scaled so that its median distance is that
     of a normal distribution."""
     shared_dir(vectors.sparkSession)
     middle = vectors.groupBy("group").agg(
         *[F.percentile_approx(f"x_{i}", 0.5).alias(f"m_{i}") for i in range(DIMENSIONS)])
-    off = vectors.join(middle, "group").groupBy("group").agg(
+    off = with_group_values(vectors, middle, groups).groupBy("group").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(DIMENSIONS)],
         *[F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), 0.5).alias(f"s_{i}")
           for i in range(DIMENSIONS)])
@@ -164,12 +173,12 @@ def minimum_covariance(vectors: DataFrame) -> DataFrame:
           for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)])).checkpoint()
     best = None
     while True:
-        core = core_of_nearest(with_distance(vectors, core), 0.5).checkpoint()
+        core = core_of_nearest(with_distance(vectors, core, groups), 0.5, groups).checkpoint()
         total = core.agg(F.avg("log_det")).first()[0]
         if total is None or (best is not None and total > best - 0.01):
             break
         best = total
-    scale = with_distance(vectors, core).groupBy("group").agg(
+    scale = with_distance(vectors, core, groups).groupBy("group").agg(
         F.greatest(F.percentile_approx("d2", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     return core.join(scale, "group").select(
         "group", *[f"m_{i}" for i in range(DIMENSIONS)],
@@ -189,8 +198,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                                               F.col("source").cast("string").alias("source"))), "text-statistics")
     vectors = with_groups(stats).select(
         *stats.columns, "group", *[x.alias(f"x_{i}") for i, x in enumerate(statistic_vector())])
-    core = minimum_covariance(vectors.where(~F.col("base_failed") & F.col("group").isNotNull()))
-    measured = with_distance(vectors, core)
+    estimated = vectors.where(~F.col("base_failed") & F.col("group").isNotNull())
+    groups = estimated.select("group").distinct().count()
+    measured = with_distance(vectors, minimum_covariance(estimated, groups), groups)
     distant = F.coalesce(F.col("d2") > CUTOFF, F.lit(False))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
