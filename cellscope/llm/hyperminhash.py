@@ -231,8 +231,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     members = stage(band_rows(classes), "band-members")
 
     # full sets only of classes that have a candidate, each from one of its documents
-    wanted = members.select("set_key").distinct()
-    holders = texts.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    holders = classes.join(members.select("set_key").distinct(), "set_key", "left_semi").select(
+        "set_key", F.col("least_id").alias("doc_id"))
     sets = stage(map_texts(docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi"),
                            "hashes binary, set_size long", lambda: lambda ts: list(zip(
                                *[(h.tobytes(), len(h)) for h in map(shingles, ts)], strict=True)) or [[], []])
