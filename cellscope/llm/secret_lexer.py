@@ -35,7 +35,13 @@ SENSITIVE = {
 LEAST_SCORE = 0.55
 OPERATOR = re.compile(r":=|=>|(?<![=!<>+*/-])[=:](?![=:/])")
 NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,127})["'\]]?[\x20\t]*$""")
-TERM = re.compile(r"""[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*)(?![A-Za-z0-9+/=-])|([^\s"',;(){}\[\]]+))""")
+# What ends a value without quotes: also the next parameter of a URL, a tag, and a closing backtick.
+STOP = r"""(?:[\s"',;(){}\[\]]|&[A-Za-z_][\w.-]*=|</?[A-Za-z]|`(?!\w)|$)"""
+BARE = rf"(?:(?!{STOP}).)+"
+TERM = re.compile(rf"""[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*)(?={STOP})|({BARE}))""")
+# The rest of a value, by the character before it.
+REST = {'"': re.compile(r'(?:\\.|[^"\\\n])*(?=")'), "'": re.compile(r"(?:\\.|[^'\\\n])*(?=')")}
+BARE_REST = re.compile(BARE)
 PLUS = re.compile(r"[\x20\t]*[+.][\x20\t]*(?=[\"'A-Za-z_])")
 PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%|x{3,}|\*{3,}|example|changeme|placeholder|your[_-])", re.IGNORECASE)
 
@@ -84,6 +90,22 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def whole_value(text: str, start: int) -> tuple[int, int]:
+    """The span of the literal or bare word that starts at ``start``."""
+    rest = REST.get(text[start - 1])
+    found = (rest and rest.match(text, start)) or BARE_REST.match(text, start)
+    return found.span() if found else (start, start)
+
+
+def covered(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
+    """Whether the sorted ``others`` together hold all of ``span``."""
+    at, end = span
+    for a, b in others:
+        if a <= at:
+            at = max(at, b)
+    return at >= end
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start, then kind as in ``KINDS``."""
     if not text:
@@ -92,10 +114,12 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     if "=" in text or ":" in text:
-        spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        spans += [("assign", *m.span()) for m in assigned]
         fixed = sorted((a, b) for _, a, b in spans)
-        spans += [("named", a, b) for a, b in sorted(set(named_literals(text)))
-                  if not any(x < b and a < y for x, y in fixed)]
+        # the pattern stops at the first character it does not know; the value may go on
+        literals = {whole_value(text, m.start(2)) for m in assigned} | set(named_literals(text))
+        spans += [("named", *span) for span in sorted(literals) if not covered(span, fixed)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
