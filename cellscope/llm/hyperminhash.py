@@ -61,19 +61,16 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return registers
 
 
-# For each try, the bucket from which an empty one borrows.
-_LENDERS = np.random.default_rng(11).integers(0, BUCKETS, (64, BUCKETS))
+# For each bucket, the turn at which it asks each other one for a register while it is empty.
+_TURNS = np.random.default_rng(11).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint16), (BUCKETS, 1)), axis=1)
 
 
 def bands(registers: np.ndarray) -> list[int]:
     """One signed 64-bit value per band."""
     filled = registers.copy()
-    for lenders in _LENDERS:
-        empty = filled == 0
-        if not empty.any():
-            break
-        filled[empty] = registers[lenders[empty]]
-    filled[filled == 0] = registers[registers > 0][0]
+    empty, lenders = np.flatnonzero(registers == 0), np.flatnonzero(registers)
+    if len(empty):
+        filled[empty] = registers[lenders[_TURNS[np.ix_(empty, lenders)].argmin(axis=1)]]
     rows = filled.reshape(-1, BAND).astype(np.uint64)
     value = np.arange(len(rows), dtype=np.uint64)
     for column in rows.T:
