@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cellscope.llm.texts import collect_per_task, map_texts
 
 DIMENSIONS = 512
-# Texts to learn from.  Profiles settle long before this many.
-FIT_TEXTS = 40_000
+# Texts of each language to learn from.  Profiles settle long before this many.
+FIT_TEXTS = 10_000
 UNKNOWN = "und"
 # a-z, one symbol for word boundaries, and the rest for all other letters.
 SYMBOLS, BOUNDARY, OTHERS = 48, 0, 27
@@ -60,15 +60,16 @@ class Profiler:
 
 
 def fit_profiles(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
-    """One unit vector per ``lang``, from about ``fit_texts`` texts drawn by hash.
+    """One unit vector per ``lang``, each from about ``fit_texts`` texts drawn by hash.
 
-    Rows without a language teach nothing.  The driver receives one vector per
+    A language with fewer texts is learnt from all of them.  Rows without a language teach nothing.  The driver receives one vector per
     language.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("text", "lang")
-    share = min(1.0, fit_texts / max(labelled.select("lang").count(), 1))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.where(F.col("lang").isNotNull())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # the id is drawn with the text, so that copies of one text do not all come or all stay away
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.col("n")) < fit_texts).select("text", "lang")
 
     def start():
         profiler, sums = Profiler(), {}
