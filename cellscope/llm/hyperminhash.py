@@ -88,7 +88,7 @@ def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, registers)``; no key and registers without words."""
+    """``(doc_id, text_hash, n_shingles, set_key, registers)``; no key and registers without words."""
     def start():
         def values(texts):
             sizes, keys, registers = [], [], []
@@ -106,7 +106,8 @@ def text_sets(docs: DataFrame) -> DataFrame:
 
         return values
 
-    return map_texts(docs, "n_shingles long, set_key string, registers binary", start)
+    return map_texts(docs.withColumn("text_hash", F.xxhash64("text")),
+                     "n_shingles long, set_key string, registers binary", start, keep=("doc_id", "text_hash"))
 
 
 def band_rows(classes: DataFrame) -> DataFrame:
@@ -224,16 +225,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     """
     texts = stage(text_sets(docs), "shingle-sets")
     classes = texts.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"), F.first("registers").alias("registers"))
+        F.min("doc_id").alias("least_id"), F.first("registers").alias("registers"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("holder"))
     members = stage(band_rows(classes), "band-members")
 
-    # full sets only of classes that have a candidate, each from one of its documents
+    # full sets only of classes that have a candidate, each from one of its documents;
+    # an id may be missing or stand on several texts, so the text's hash is matched as well
     holders = classes.join(members.select("set_key").distinct(), "set_key", "left_semi").select(
-        "set_key", F.col("least_id").alias("doc_id"))
-    sets = stage(map_texts(docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi"),
-                           "hashes binary, set_size long", lambda: lambda ts: list(zip(
-                               *[(h.tobytes(), len(h)) for h in map(shingles, ts)], strict=True)) or [[], []])
-                 .join(holders, "doc_id").select("set_key", "hashes"), "full-sets")
+        "set_key", F.col("holder.doc_id").alias("held_id"), F.col("holder.text_hash").alias("held_hash"))
+    held = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("held_id")) & (
+        F.xxhash64("text") == F.col("held_hash"))).groupBy("set_key").agg(F.first("text").alias("text"))
+    sets = stage(map_texts(held, "hashes binary", lambda: lambda ts: [[shingles(t).tobytes() for t in ts]],
+                           keep=("set_key",)), "full-sets")
 
     first = confirmed(candidate_pairs(members.withColumn("label", F.col("set_key")), threshold, True), sets, threshold)
     links = stage(first, "links")
