@@ -31,8 +31,8 @@ from cellscope.plans.graph import connected_components
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 256, 8
 MANTISSA_BITS = 10
-# The estimate's standard error at the threshold is at most 0.022; allow 4.5 of them.
-ESTIMATE_MARGIN = 0.10
+# Standard errors by which an estimate may lie below the threshold.
+ESTIMATE_ERRORS = 4.5
 # Members of one band value that one task compares with each other.
 BLOCK = 2_000
 
@@ -65,13 +65,13 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 _TURNS = np.random.default_rng(11).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint16), (BUCKETS, 1)), axis=1)
 
 
-def bands(registers: np.ndarray) -> list[int]:
-    """One signed 64-bit value per band."""
+def bands(registers: np.ndarray, width: int = BAND) -> list[int]:
+    """One signed 64-bit value per band of ``width`` registers."""
     filled = registers.copy()
     empty, lenders = np.flatnonzero(registers == 0), np.flatnonzero(registers)
     if len(empty):
         filled[empty] = registers[lenders[_TURNS[np.ix_(empty, lenders)].argmin(axis=1)]]
-    rows = filled.reshape(-1, BAND).astype(np.uint64)
+    rows = filled[:BUCKETS // width * width].reshape(-1, width).astype(np.uint64)
     value = np.arange(len(rows), dtype=np.uint64)
     for column in rows.T:
         value = mix(value + column + np.uint64(1))
@@ -110,11 +110,11 @@ def text_sets(docs: DataFrame) -> DataFrame:
                      "n_shingles long, set_key string, registers binary", start, keep=("doc_id", "text_hash"))
 
 
-def band_rows(classes: DataFrame) -> DataFrame:
+def band_rows(classes: DataFrame, width: int) -> DataFrame:
     """``(set_key, registers, band)``, only bands that at least two classes share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [bands(np.frombuffer(r, np.uint16)) for r in batch.column("registers").to_pylist()]
+            values = [bands(np.frombuffer(r, np.uint16), width) for r in batch.column("registers").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_key"), pa.array(values, pa.list_(pa.int64()))], names=["set_key", "bands"])
 
@@ -124,7 +124,7 @@ def band_rows(classes: DataFrame) -> DataFrame:
     return keyed.join(shared, "band").join(classes.select("set_key", "registers"), "set_key")
 
 
-def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: float, best_only: bool, width: int) -> DataFrame:
     """``(a, b)``: classes of one band value, of different groups, whose estimate is near the threshold.
 
     ``members`` has ``band``, ``members``, ``set_key``, ``registers`` and ``label``.
@@ -138,14 +138,14 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
     placed = members.select("band", "set_key", "label", "registers", own.alias("own"), F.explode(others).alias("cell"))
     dealt = placed.select("band", "cell.x", "cell.y", "own", "set_key", "label", "registers").repartition(
         "band", "x", "y").sortWithinPartitions("band", "x", "y", "set_key")
-    least = threshold - ESTIMATE_MARGIN
+    least = threshold - ESTIMATE_ERRORS * (threshold * (1 - threshold) / BUCKETS) ** 0.5
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         band, x, y, own = (rows[c].to_numpy() for c in ("band", "x", "y", "own"))
         label = np.unique(rows["label"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(band), -1)
         # a pair that shares several bands is reported by the first of them only
-        in_bands = None if best_only else np.array([bands(r) for r in registers], np.int64)
+        in_bands = None if best_only else np.array([bands(r, width) for r in registers], np.int64)
         here, best, partner = np.arange(len(band)), np.full(len(band), least), np.full(len(band), -1)
         found = []
         for apart in range(1, len(band)):
@@ -215,19 +215,20 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         run, "a string, b string")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = BAND) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
     Documents are linked when the Jaccard similarity of their shingle sets is at
     least ``threshold``; ``component_id`` is the smallest id reachable and
     ``kept`` marks its holder.  A text without words is linked with nothing.  Rows
-    that repeat an id each get a row; a null id takes its group's smallest.
+    that repeat an id each get a row; a null id takes its group's smallest.  A lower
+    threshold needs bands of a smaller ``width``.
     """
     texts = stage(text_sets(docs), "shingle-sets")
     classes = texts.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
         F.min("doc_id").alias("least_id"), F.first("registers").alias("registers"),
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("holder"))
-    members = stage(band_rows(classes), "band-members")
+    members = stage(band_rows(classes, width), "band-members")
 
     # full sets only of classes that have a candidate, each from one of its documents;
     # an id may be missing or stand on several texts, so the text's hash is matched as well
@@ -238,13 +239,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     sets = stage(map_texts(held, "hashes binary", lambda: lambda ts: [[shingles(t).tobytes() for t in ts]],
                            keep=("set_key",)), "full-sets")
 
-    first = confirmed(candidate_pairs(members.withColumn("label", F.col("set_key")), threshold, True), sets, threshold)
+    first = confirmed(candidate_pairs(members.withColumn("label", F.col("set_key")), threshold, True, width),
+                      sets, threshold)
     links = stage(first, "links")
     groups = connected_components(links, "a", "b")
     labelled = members.join(groups.withColumnRenamed("vertex", "set_key"), "set_key", "left").withColumn(
         "label", F.coalesce("component", "set_key")).drop("component")
     split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    second = confirmed(candidate_pairs(labelled.join(split.select("band"), "band", "left_semi"), threshold, False),
+    second = confirmed(candidate_pairs(labelled.join(split.select("band"), "band", "left_semi"), threshold, False, width),
                        sets, threshold)
     groups = connected_components(links.unionByName(second), "a", "b")
 
