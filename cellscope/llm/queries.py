@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm import (compression_toxicity, hyperminhash, hypervectors, license_join, merge_dropout,
-                           pattern_packing, quality_rules, secret_lexer)
+                           pattern_packing, quality_classifier, quality_rules, secret_lexer, source_divergence,
+                           target_resampling)
 from cellscope.sources.lake import read_table
 
 
@@ -66,3 +67,22 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = compression_toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     scored = compression_toxicity.toxicity_scores(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are drawn so that the sample resembles the texts of ``benchmark``."""
+    return target_resampling.resample(read_table(spark, root, "documents", "doc_id", "text"),
+                                      read_table(spark, root, "benchmark", "text"))
+
+
+def classified_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score per document, learnt from ``labels``; a fifth of them teaches nothing."""
+    docs, held_out = read_table(spark, root, "documents", "doc_id", "text"), id_remainder(5) == 0
+    model = quality_classifier.fit_quality(docs, read_table(spark, root, "labels", "doc_id", "quality").where(~held_out))
+    return quality_classifier.quality_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that each overuses."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents", "lang", "source", "text"))

@@ -104,6 +104,24 @@ def collect_per_task(docs: DataFrame, fields: str,
     return docs.mapInArrow(run, schema)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[DataFrame, int]:
+    """``(text, label)`` of at most about ``most`` documents of either label 0 and 1, and how many ids were drawn.
+
+    Ids are drawn by hash from ``labels`` alone, so their number is bounded and whole
+    texts are read but not exchanged.  An id with several labels counts for each.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col(label).cast("int").alias("label")).distinct()
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    share = F.lit(0.0)
+    for value, count in counts.items():
+        share = F.when(F.col("label") == value, min(1.0, most / count)).otherwise(share)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (texts.join(F.broadcast(drawn), "doc_id").select("text", "label"),
+            sum(min(most, count) for count in counts.values()))
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a relation that several later steps read to the session's shared
     folder and read it back, so a lost executor costs a re-read, not a re-run."""
