@@ -77,15 +77,15 @@ def test_bit_planes_give_exact_sums(size):
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     good = [prose(rng, rng.randint(20, 200)).capitalize() + "." for _ in range(300)]
-    # made-up low-quality texts: shouted, repeated or full of marks
+    # made-up low-quality texts: shouted, repeated or full of marks; every fourth text of each kind is held out
     bad = [f(prose(rng, 60)) for _ in range(34) for f in (
         lambda t: t.upper().replace(" ", "!! "), lambda t: " ".join(w for w in t.split() for _ in range(9)),
         lambda t: t.replace(" ", " | "))]
     rows = [(i, t, int(i < 300)) for i, t in enumerate(good + bad)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t, _ in rows], "doc_id long, text string, label string, share int")
-    labels = spark.createDataFrame([(i, q) for i, _, q in rows if i % 3] + [(1, None), (None, 1)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows if i % 4] + [(1, None), (None, 1)], "doc_id long, quality int")
     model = quality_classifier.fit_quality(docs, labels)
-    held = quality_classifier.quality_scores(docs.where("doc_id % 3 = 0"), model).collect()
+    held = quality_classifier.quality_scores(docs.where("doc_id % 4 = 0"), model).collect()
     assert all((r.score >= 0.3) == (r.doc_id < 300) for r in held)
     odd = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     scores = [r.score for r in quality_classifier.quality_scores(odd, model).orderBy("doc_id").collect()]
