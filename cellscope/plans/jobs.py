@@ -173,9 +173,23 @@ def profile_pending_job(rows: DataFrame, columns: DataFrame, manifest: DataFrame
 
 def _replace_datasets(df: DataFrame, path: str) -> DataFrame:
     """Write a table in one folder per dataset, replacing only the datasets in ``df``; read it back."""
-    (df.withColumn("dataset", F.col("dataset_id"))
+    (df.withColumn("dataset", F.col("dataset_id")).hint("rebalance", "dataset")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _empty_datasets(stored: DataFrame, ids: DataFrame) -> None:
+    """Replace the rows of the datasets ``ids`` in a table of ``_replace_datasets`` by none.
+
+    Writing replaces only folders that get rows, so each of these few is written on its own.
+    """
+    folders = (stored.select("dataset_id", F.col("_metadata.file_path").alias("file"))
+               .join(broadcast_if_small(ids), "dataset_id", "left_semi")
+               .select(F.url_decode(F.replace(F.regexp_replace("file", "/[^/]*$", ""), F.lit("+"), F.lit("%2B"))).alias(
+                   "folder")).distinct())
+    for row in folders.toLocalIterator():
+        (stored.where("false").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(row.folder))
 
 
 def ingest_datasets(spark: SparkSession, folder: str, out: str, manifest: DataFrame | None = None,
@@ -184,8 +198,7 @@ def ingest_datasets(spark: SparkSession, folder: str, out: str, manifest: DataFr
 
     With a ``manifest``, only listed datasets are read, each once; listed ids without
     a file are added to ``missing_datasets`` and stop nothing.  Reading a dataset
-    again replaces its rows and its header; a file that has kept nothing but its
-    header leaves the rows of the last reading in place.
+    again replaces its rows and its header, also if the file has kept nothing else.
     """
     listed = None if manifest is None else manifest_ids(manifest)
     rows, columns = files.read_tsv_datasets(spark, folder, encoding, listed)
@@ -194,7 +207,9 @@ def ingest_datasets(spark: SparkSession, folder: str, out: str, manifest: DataFr
         missing = listed.join(files.dataset_files(spark, folder), "dataset_id", "left_anti")
         (missing.withColumn("checked_at", F.current_timestamp())
          .write.mode("append").parquet(f"{out}/missing_datasets.parquet"))
-    return _replace_datasets(rows, f"{out}/dataset_rows.parquet")
+    stored = _replace_datasets(rows, f"{out}/dataset_rows.parquet")
+    _empty_datasets(stored, columns.select("dataset_id").distinct().join(rows, "dataset_id", "left_anti"))
+    return spark.read.schema(rows.schema).parquet(f"{out}/dataset_rows.parquet")
 
 
 def ingest_value_counts(spark: SparkSession, folder: str, out: str, encoding: str = "ISO-8859-1") -> DataFrame:

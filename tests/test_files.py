@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellscope import lake as lake_queries
@@ -161,3 +163,68 @@ def test_label_job_writes_reports_and_catalog(spark, lake_tiny):
     assert set(got) == expected
     for types in got.values():
         assert [t.semantic_type for t in types] == sorted(t.semantic_type for t in types)
+
+
+def records_by_hand(text):
+    """The records of a text, read character by character."""
+    records, fields, value, state = [], [], "", "start"
+
+    def field():
+        return value if state != "start" else None
+
+    for c in text + "\n":
+        if state == "quoted":
+            state, value = ("closed", value) if c == '"' else ("quoted", value + c)
+        elif state == "closed" and c == '"':
+            state, value = "quoted", value + c
+        elif c in "\t\n":
+            fields.append(field())
+            if c == "\n":
+                if fields != [None]:
+                    records.append(fields)
+                fields = []
+            value, state = "", "start"
+        elif state == "start" and c == '"':
+            state = "quoted"
+        else:
+            state, value = "plain", value + c
+    return records
+
+
+def test_quotes_within_fields_are_text(spark, tmp_path):
+    path = tmp_path / "abcd-0001.tsv"
+    path.write_text('size\tpath\n6" pipe\t"C:\\dir\\"\n"ACME" Inc\t"say ""hi"""\n"a" "b"\tx"y\n\t""\n')
+    rows, _ = files.read_tsv_datasets(spark, str(path))
+    assert [r.fields for r in rows.orderBy("row_no").collect()] == [
+        ['6" pipe', "C:\\dir\\"], ["ACME Inc", 'say "hi"'], ['a "b"', 'x"y'], [None, ""]]
+    typed = files.read_tsv(spark, str(path)).collect()
+    assert [r.path for r in typed[:2]] == ["C:\\dir\\", 'say "hi"'] and typed[0].size == '6" pipe'
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_files_read_in_parts_equal_whole_ones(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    fields = ["a", "", '""', '"x\ny"', '"p ""q""\t\n\n"', '6"', '"A" b', "long " * 20, '"\n"', 'k""', '"é\n"tail"']
+    texts = ["\n".join("\t".join(rng.choices(fields, k=3)) for _ in range(300)) + "\n" for _ in range(3)]
+    for i, text in enumerate(texts):
+        (tmp_path / f"abcd-000{i}.tsv").write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        got = files.read_records(spark, str(tmp_path)).orderBy("file_name", "record_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = [(f"abcd-000{i}.tsv", n, r) for i, text in enumerate(texts) for n, r in enumerate(records_by_hand(text))]
+    assert [tuple(r) for r in got] == want
+
+
+def test_reading_again_leaves_no_old_rows(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for text, want in (("k\n1\n2\n", ["1", "2"]), ("k\n", []), ("k\n3\n", ["3"])):
+        (raw / "abcd-0001.tsv").write_text(text)
+        (raw / "abcd-0002.tsv").write_text("k\nsame\n")
+        rows = jobs.ingest_datasets(spark, str(raw), str(tmp_path / "lake"))
+        assert sorted(r.fields[0] for r in rows.collect()) == want + ["same"]
