@@ -2,6 +2,10 @@
 
     python -m cellscope <query> <lake folder> <output folder> [--format parquet|json|csv]
     python -m cellscope --list
+
+or profile a folder of raw tab-separated dataset files, up to one catalog of all columns:
+
+    python -m cellscope profile-files <raw folder> <output folder> [--encoding ISO-8859-1]
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ import inspect
 import sys
 
 from cellscope import lake
+from cellscope.plans.catalog import profile_raw_files
+from cellscope.session import build_session
 
 
 def available() -> dict:
@@ -25,8 +31,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("lake_folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--encoding", default="ISO-8859-1", help="encoding of raw files")
     parser.add_argument("--list", action="store_true", help="list the available queries")
     args = parser.parse_args(argv)
+    if args.query == "profile-files" and args.lake_folder and args.output:
+        profile_raw_files(build_session(), args.lake_folder, args.output, encoding=args.encoding)
+        return 0
     queries = available()
     if args.list or not args.query:
         for name, fn in sorted(queries.items()):
@@ -34,7 +44,6 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in queries or not args.lake_folder or not args.output:
         parser.error("give a known query, a lake folder and an output folder")
-    from cellscope.session import build_session
     spark = build_session()
     result = queries[args.query](spark, args.lake_folder)
     result.write.mode("errorifexists").format(args.format).save(args.output)

@@ -102,6 +102,12 @@ def _finite_sql(x: str) -> str:
     return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) < double('inf'))"
 
 
+def number_sql(t: str) -> str:
+    """SQL for the double of trimmed text ``t`` that is an integer or a real number, else NULL."""
+    x = f"CASE WHEN {t} RLIKE {sql_string(REAL_RE)} THEN try_cast({t} AS double) END"
+    return f"CASE WHEN {_finite_sql(f'({x})')} THEN {x} END"
+
+
 def type_sql(value: str, t: str, x: str, ts: str) -> str:
     """SQL for the cell type from the value, its trimmed text, double and time."""
     return (f"CASE WHEN {value} IS NULL OR {t} = '' THEN '{EMPTY}' "

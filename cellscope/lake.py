@@ -394,9 +394,7 @@ def _current(lake: Lake) -> DataFrame:
 
 def response_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours from opening to closing of every export row."""
-    r = service.response_hours(Lake(spark, root).table("service_requests", "request_id", "created_date",
-                                                       "closed_date", "loaded_at"))
-    return r.select("request_id", "loaded_at", "hours")
+    return service.response_hours(_requests(Lake(spark, root))).select("request_id", "loaded_at", "hours")
 
 
 def service_response_by_zip(spark: SparkSession, root: str) -> DataFrame:

@@ -49,16 +49,16 @@ def dataset_summary(manifest: DataFrame, rows: DataFrame, columns: DataFrame) ->
         F.when(cells > 0, F.col("n_blank") / cells).alias("empty_share"))
 
 
-def stage_cells(cells: DataFrame, path: str, files_per_dataset: int = 16) -> DataFrame:
+def stage_cells(cells: DataFrame, path: str) -> DataFrame:
     """Write cells as Parquet partitioned by dataset and read them back.
 
     Only the partitions of the datasets being written are replaced, so
-    restaging a dataset never duplicates its cells.  Rows are spread by
-    dataset and a hash of the row number, so a dataset holding a large share
-    of all rows is written by up to ``files_per_dataset`` tasks, not one.
+    restaging a dataset never duplicates its cells.  Cells are dealt out by
+    dataset; adaptive execution then splits large datasets between as many tasks
+    as their size asks for and lets one task write several small ones, so
+    files are of even size.
     """
-    spread = F.pmod(F.xxhash64("row_no"), F.lit(files_per_dataset))
-    (cells.repartition("dataset_id", spread)
+    (cells.hint("rebalance", "dataset_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(path))
     # stated types: ids of digits only would come back as numbers

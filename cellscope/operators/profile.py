@@ -370,16 +370,17 @@ def dataset_profiles(profiles: DataFrame) -> DataFrame:
 ROW_MARK = -1
 
 
-def positional_fields(rows: DataFrame) -> DataFrame:
-    """``(dataset_id, column_index, value)``: every field by position, and for
+def positional_fields(rows: DataFrame, *kept: Column) -> DataFrame:
+    """``(dataset_id, column_index, value)``, then ``kept``: every field by position, and for
     each row one mark at ``ROW_MARK`` whose value is the row's field count.
 
     The marks let one scan and one aggregate count rows and fields together.
     """
     fields = F.coalesce("fields", F.array().cast("array<string>"))
     marked = F.concat(F.array(F.size(fields).cast("string")), fields)
-    return (rows.select("dataset_id", F.posexplode(marked).alias("place", "value"))
-            .select("dataset_id", (F.col("place") + ROW_MARK).alias("column_index"), "value"))
+    exploded = rows.select("dataset_id", *kept, F.posexplode(marked).alias("place", "value"))
+    return exploded.select("dataset_id", (F.col("place") + ROW_MARK).alias("column_index"), "value",
+                           *exploded.columns[1:-2])
 
 
 def split_marks(counted: DataFrame, kept: Column) -> tuple[DataFrame, DataFrame]:

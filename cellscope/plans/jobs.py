@@ -34,7 +34,7 @@ SEMANTIC_REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _write_ordered_items(items: DataFrame, path: str, opening: str, closing: str,
+def write_items_document(items: DataFrame, path: str, opening: str, closing: str,
                          partitions: int | None = None) -> None:
     """Write JSON items ``(k, j)`` in order of ``k`` with commas between them, one per line."""
     spark = items.sparkSession
@@ -54,7 +54,7 @@ def write_json_document(entries: DataFrame, path: str, field: str, order_by: str
                         partitions: int | None = None) -> None:
     """Write ``{"<field>": [entry, ...]}`` with entries ordered by ``order_by``."""
     items = entries.select(F.col(order_by).alias("k"), F.to_json(F.struct(*entries.columns)).alias("j"))
-    _write_ordered_items(items, path, '{"%s":[' % field, "]}", partitions)
+    write_items_document(items, path, '{"%s":[' % field, "]}", partitions)
 
 
 def write_labels_document(labelsets: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def write_labels_document(labelsets: DataFrame, path: str, partitions: int | Non
     member = F.to_json(F.create_map(name, F.col("labels")))  # an object, of which the braces go
     items = labelsets.select(name.alias("k"), F.substring(member, F.lit(2), F.length(member) - 2).alias("j"))
     version = f"{path.rstrip('/')}/version={time.time_ns():020d}"
-    _write_ordered_items(items, version, "{", "}", partitions)
+    write_items_document(items, version, "{", "}", partitions)
     return read_labels_document(spark, version)
 
 

@@ -7,6 +7,7 @@ Readers select only the columns a job needs so the scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "dataset_rows", "dataset_columns", "dataset_list", "report_log", "value_counts",
@@ -65,4 +66,6 @@ class Lake:
         return self.table("training_examples", "example_id", "label", "example")
 
     def service_requests(self) -> DataFrame:
-        return self.table("service_requests", *SERVICE_REQUEST_COLUMNS)
+        # load times are instants; Parquet files without a time zone are read in the session's
+        return self.table("service_requests", *SERVICE_REQUEST_COLUMNS).withColumn(
+            "loaded_at", F.col("loaded_at").cast("timestamp"))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cellscope import lake
+from cellscope.operators.corpus import stage_cells
+from cellscope.plans.joins import join_on_heavy_key
 
 BATCH_QUERIES = [
     "value_frequencies", "column_completeness", "frequent_values", "profile_basic", "cell_types",
@@ -45,3 +49,28 @@ def test_rows_are_scanned_once(spark, lake_tiny, name):
     df.collect()
     ran = _plan(df).split("== Initial Plan ==")[0]
     assert ran.count("dataset_rows.parquet") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_heavy_keys_are_joined_in_place(spark, how):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    side = spark.range(0, 70_000, 2).select(F.col("id").alias("k"), F.concat(F.lit("v"), "id").alias("v"))
+    want = sorted(rows.join(side, "k", how).collect(), key=str)
+    assert sorted(join_on_heavy_key(rows, side, "k", how, byte_limit=0).collect(), key=str) == want
+    assert sorted(join_on_heavy_key(rows, side, "k", how).collect(), key=str) == want
+
+
+def test_large_datasets_are_written_by_several_tasks(spark, tmp_path):
+    cells = spark.range(300_000).select(
+        F.when(F.col("id") % 100 == 0, F.concat(F.lit("small-"), F.col("id") % 700)).otherwise("large").alias("dataset_id"),
+        F.col("id").alias("row_no"), F.lit(0).alias("column_index"), F.lit("c").alias("column_name"),
+        F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        assert stage_cells(cells, str(tmp_path / "cells")).count() == 300_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "cells").glob("dataset_id=*")}
+    small = [n for name, n in written.items() if "small" in name]
+    # only those dealt to the same partition as the large one may be cut with it
+    assert written["dataset_id=large"] > 1 and len(small) == 7 and sum(n == 1 for n in small) > 3

@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from cellscope import lake
 from cellscope.operators import service
 
 ROWS = [
@@ -59,3 +60,8 @@ def test_wall_clock_hours_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == 1.0
+
+
+def test_load_times_are_timestamps(spark, lake_tiny):
+    for query in (lake.latest_request_versions, lake.response_hours):
+        assert dict(query(spark, lake_tiny).dtypes)["loaded_at"] == "timestamp"
