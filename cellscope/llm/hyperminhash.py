@@ -8,8 +8,11 @@
 3. Classes that agree in all registers of a band are candidates.  Empty buckets
    borrow a filled one for this, so short texts are banded like long ones.
 4. Candidates whose Jaccard estimate, corrected for registers that agree by
-   chance, is far below the threshold are dropped; the rest are confirmed on
-   their full sets.
+   chance, is far below the threshold are dropped.  So are those whose sets
+   provably differ too much: a sketch also holds one parity bit for every
+   ``PARITY_BITS``-th part of the hashes, and two sets differ by at least as many
+   shingles as they have unequal bits.  In a large group of copies that are almost but
+   not quite alike, this leaves few pairs.  The rest are confirmed on their full sets.
 5. Links are confirmed in two passes.  The first keeps only each class's best
    candidate per band, which already joins most large groups; the second takes
    every remaining candidate pair between different groups.  Pairs inside a
@@ -31,6 +34,7 @@ from cellscope.plans.graph import connected_components
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 256, 8
 MANTISSA_BITS = 10
+PARITY_BITS = 2048
 # Standard errors by which an estimate may lie below the threshold.
 ESTIMATE_ERRORS = 4.5
 # Members of one band value that one task compares with each other.
@@ -61,6 +65,19 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return registers
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each value of the hashes' lowest bits, whether an odd number of them has it; packed."""
+    counts = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1)
+
+
+def split_sketches(sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The registers and the parities of many sketches, a row each."""
+    data = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), 2 * BUCKETS + PARITY_BITS // 8)
+    return np.ascontiguousarray(data[:, :2 * BUCKETS]).view(np.uint16), np.ascontiguousarray(
+        data[:, 2 * BUCKETS:]).view(np.uint64)
+
+
 # For each bucket, the turn at which it asks each other one for a register while it is empty.
 _TURNS = np.random.default_rng(11).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint16), (BUCKETS, 1)), axis=1)
 
@@ -88,46 +105,48 @@ def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, set_key, registers)``; no key and registers without words."""
+    """``(doc_id, text_hash, n_shingles, set_key, sketch)``; no key and sketch without words."""
     def start():
         def values(texts):
-            sizes, keys, registers = [], [], []
+            sizes, keys, sketches = [], [], []
             for text in texts:
                 hashes = shingles(text)
                 sizes.append(len(hashes))
                 if not len(hashes):
                     keys.append(None)
-                    registers.append(None)
+                    sketches.append(None)
                     continue
                 with_places = mix(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64))
                 keys.append(f"{int(np.bitwise_xor.reduce(with_places)):016x}{int(with_places.sum()):016x}")
-                registers.append(signature(hashes).tobytes())
-            return sizes, keys, registers
+                sketches.append(signature(hashes).tobytes() + parities(hashes).tobytes())
+            return sizes, keys, sketches
 
         return values
 
     return map_texts(docs.withColumn("text_hash", F.xxhash64("text")),
-                     "n_shingles long, set_key string, registers binary", start, keep=("doc_id", "text_hash"))
+                     "n_shingles long, set_key string, sketch binary", start, keep=("doc_id", "text_hash"))
 
 
 def band_rows(classes: DataFrame, width: int) -> DataFrame:
-    """``(set_key, registers, band)``, only bands that at least two classes share."""
+    """``(set_key, sketch, n_shingles, band)``, only bands that at least two classes share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [bands(np.frombuffer(r, np.uint16), width) for r in batch.column("registers").to_pylist()]
+            values = [bands(r, width) for r in split_sketches(batch.column("sketch").to_pylist())[0]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_key"), pa.array(values, pa.list_(pa.int64()))], names=["set_key", "bands"])
 
-    keyed = classes.select("set_key", "registers").mapInArrow(run, "set_key string, bands array<bigint>").select(
+    keyed = classes.select("set_key", "sketch").mapInArrow(run, "set_key string, bands array<bigint>").select(
         "set_key", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return keyed.join(shared, "band").join(classes.select("set_key", "registers"), "set_key")
+    return keyed.join(shared, "band").join(classes.select("set_key", "sketch", "n_shingles"), "set_key")
 
 
 def candidate_pairs(members: DataFrame, threshold: float, best_only: bool, width: int) -> DataFrame:
-    """``(a, b)``: classes of one band value, of different groups, whose estimate is near the threshold.
+    """``(a, b)``: classes of one band value, of different groups, that may reach the threshold.
 
-    ``members`` has ``band``, ``members``, ``set_key``, ``registers`` and ``label``.
+    ``members`` has ``band``, ``members``, ``set_key``, ``sketch``, ``n_shingles`` and ``label``.  With
+    ``best_only``, each class is paired only with the one before it that looks most alike.
+    A pair that shares several bands is found by the first of them.
     A band value with more than ``BLOCK`` members is split into blocks that are
     compared in pairs by different tasks.
     """
@@ -135,17 +154,17 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool, width
     own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
     others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.struct(
         F.least(own, o).alias("x"), F.greatest(own, o).alias("y")))
-    placed = members.select("band", "set_key", "label", "registers", own.alias("own"), F.explode(others).alias("cell"))
-    dealt = placed.select("band", "cell.x", "cell.y", "own", "set_key", "label", "registers").repartition(
+    placed = members.select("band", "set_key", "label", "sketch", "n_shingles", own.alias("own"), F.explode(others).alias("cell"))
+    dealt = placed.select("band", "cell.x", "cell.y", "own", "set_key", "label", "sketch", "n_shingles").repartition(
         "band", "x", "y").sortWithinPartitions("band", "x", "y", "set_key")
+    percent = round(100 * threshold)
     least = threshold - ESTIMATE_ERRORS * (threshold * (1 - threshold) / BUCKETS) ** 0.5
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         band, x, y, own = (rows[c].to_numpy() for c in ("band", "x", "y", "own"))
         label = np.unique(rows["label"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
-        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(band), -1)
-        # a pair that shares several bands is reported by the first of them only
-        in_bands = None if best_only else np.array([bands(r, width) for r in registers], np.int64)
+        registers, parity = split_sketches(rows["sketch"].to_pylist())
+        sizes = rows["n_shingles"].to_numpy()
         here, best, partner = np.arange(len(band)), np.full(len(band), least), np.full(len(band), -1)
         found = []
         for apart in range(1, len(band)):
@@ -160,20 +179,25 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool, width
             i, j = here[wanted], there[wanted]
             for part in range(0, len(i), 20_000):
                 p, q = i[part:part + 20_000], j[part:part + 20_000]
+                differing = np.bitwise_count(parity[p] ^ parity[q]).sum(axis=1, dtype=np.int64)
+                possible = differing * (100 + percent) <= (sizes[p] + sizes[q]) * (100 - percent)
+                p, q = p[possible], q[possible]
                 estimate = agreement(registers[p], registers[q])
-                near = estimate >= (best[q] if best_only else least)
+                near = estimate > best[q] if best_only else estimate >= least
+                p, q = p[near], q[near]
                 if best_only:
-                    best[q[near]], partner[q[near]] = estimate[near], p[near]
+                    best[q], partner[q] = estimate[near], p
                 else:
-                    p, q = p[near], q[near]
-                    first = (in_bands[p] == in_bands[q]).argmax(axis=1)
-                    only = in_bands[p, first] == band[p]
-                    found.append((p[only], q[only]))
+                    found.append((p, q))
         if best_only:
             found = [(partner[partner >= 0], np.flatnonzero(partner >= 0))]
-        keys = rows["set_key"].combine_chunks()
         a = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
         b = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
+        known = {i: bands(registers[i], width) for i in np.unique(np.concatenate([a, b])).tolist()}
+        first = [next(x for x, y in zip(known[i], known[j], strict=True) if x == y)
+                 for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+        only = np.array(first, np.int64) == band[a]
+        a, b, keys = a[only], b[only], rows["set_key"].combine_chunks()
         return pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,9 +248,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = BAND)
     that repeat an id each get a row; a null id takes its group's smallest.  A lower
     threshold needs bands of a smaller ``width``.
     """
+    docs = docs.select("doc_id", "text")
     texts = stage(text_sets(docs), "shingle-sets")
     classes = texts.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"), F.first("registers").alias("registers"),
+        F.min("doc_id").alias("least_id"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"),
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("holder"))
     members = stage(band_rows(classes, width), "band-members")
 

@@ -19,12 +19,14 @@ DIMENSIONS = 512
 # Texts of each language to learn from.  Profiles settle long before this many.
 FIT_TEXTS = 10_000
 UNKNOWN = "und"
+# Share of an ordinary text's score that prose has at least; texts of random letters stay below it.
+PROSE_SHARE = 0.35
 # a-z, one symbol for word boundaries, and the rest for all other letters.
 SYMBOLS, BOUNDARY, OTHERS = 48, 0, 27
 
 
 def letter_symbols() -> np.ndarray:
-    """The symbol of every character up to U+FFFF; characters above share symbols."""
+    """The symbol of every character up to U+FFFF; all letters above share one."""
     symbols = np.zeros(0x10000, np.int32)
     for code in range(0x10000):
         character = chr(code)
@@ -48,7 +50,11 @@ class Profiler:
     def vector(self, text: str | None) -> np.ndarray | None:
         """None for a null text and one without letters."""
         codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbols = self.symbols[np.where(codes < 0x10000, codes, 0x4E00)]
+        symbols = self.symbols[np.where(codes < 0x10000, codes, 0)]
+        if len(codes) and codes.max() >= 0x10000:
+            found, places = np.unique(codes, return_inverse=True)
+            rare = np.array([c >= 0x10000 and chr(c).isalpha() for c in found.tolist()])
+            symbols[rare[places]] = OTHERS
         if not symbols.any():
             return None
         symbols = np.concatenate(([BOUNDARY], symbols, [BOUNDARY]))
@@ -59,30 +65,35 @@ class Profiler:
         return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
-def fit_profiles(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
-    """One unit vector per ``lang``, each from about ``fit_texts`` texts drawn by hash.
-
-    A language with fewer texts is learnt from all of them.  Rows without a language teach nothing.  The driver receives one vector per
-    language.
-    """
-    labelled = docs.where(F.col("lang").isNotNull())
+def texts_per_language(docs: DataFrame, most: int) -> DataFrame:
+    """``(text, lang)`` of about ``most`` documents of each language, or of all where there are fewer."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     # the id is drawn with the text, so that copies of one text do not all come or all stay away
-    labelled = labelled.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("doc_id", "text"), F.col("n")) < fit_texts).select("text", "lang")
+    return labelled.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.col("n")) < most).select("text", "lang")
 
-    def start():
-        profiler, sums = Profiler(), {}
 
-        def take(batch: dict) -> None:
-            for text, lang in zip(batch["text"], batch["lang"], strict=True):
-                vector = profiler.vector(text)
-                if vector is not None:
-                    sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
+def start_profiles():
+    """Adds up the vectors of a task's texts by language."""
+    profiler, sums = Profiler(), {}
+
+    def take(batch: dict) -> None:
+        for text, lang in zip(batch["text"], batch["lang"], strict=True):
+            vector = profiler.vector(text)
+            if vector is not None:
+                sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
 
-        return take, lambda: [(lang, total.tolist()) for lang, total in sums.items()]
+    return take, lambda: [(lang, total.tolist()) for lang, total in sums.items()]
 
-    parts = collect_per_task(labelled, "lang string, total array<double>", start)
+
+def fit_profiles(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
+    """One unit vector per ``lang``, each from about ``fit_texts`` texts drawn by hash.
+
+    A language with fewer texts is learnt from all of them.  Rows without a language
+    teach nothing.  The driver receives one vector per language.
+    """
+    parts = collect_per_task(texts_per_language(docs, fit_texts), "lang string, total array<double>", start_profiles)
     sums = parts.select("lang", F.posexplode("total").alias("place", "x")).groupBy("lang", "place").agg(
         F.sum("x").alias("x")).groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "x"))).alias("total"))
     profiles = {}
@@ -117,3 +128,14 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFr
         return values
 
     return map_texts(docs, "lang_pred string, score double", start)
+
+
+def least_score(docs: DataFrame, profiles: dict[str, np.ndarray], fit_texts: int = FIT_TEXTS) -> float:
+    """The score below which a text is no prose in any of the languages.
+
+    It is a fixed share of the score that all but a hundredth of the learnt texts
+    reach, so it follows from the texts themselves.  0 without any.
+    """
+    scores = predict_language(texts_per_language(docs, fit_texts).withColumn("doc_id", F.lit(0)), profiles)
+    low = scores.where(F.col("lang_pred") != UNKNOWN).agg(F.percentile_approx("score", 0.01, 10_000)).first()[0]
+    return PROSE_SHARE * (low or 0.0)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cellscope.llm.texts import map_texts, stage
+from cellscope.llm.texts import map_texts, stage, unused_name
 
 CAPACITY = 1024
 END_OF_TEXT = 2
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# White space that the split pattern would have to step back through character by character.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 # Pieces of one length that one task numbers.
 RANKED_ROWS = 50_000
 
@@ -39,6 +42,19 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's tokens.  A long run of white space is one unit of the split pattern but
+    for its last character, which goes with the word behind it; it is encoded as such."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        last = run.end() == len(text) or any(text.startswith(name, run.end()) for name in SPECIAL)
+        end = run.end() if last else run.end() - 1
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: every text's tokens and an end token.
 
@@ -53,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
         encoding = _encoding(ranks)
 
         def pieces(text: str | None) -> list[dict]:
-            ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_OF_TEXT], "<u4")
+            ids = np.array(token_ids(encoding, text or "") + [END_OF_TEXT], "<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             return [{"piece": n, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}
                     for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
@@ -123,27 +139,28 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan + [group for groups in open_by_room.values() for group in groups]
 
 
-def with_ranks(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0.  Each length is dealt to several
+def with_ranks(pieces: DataFrame, rank: str) -> DataFrame:
+    """Number the pieces of each length from 0 in a column ``rank``.  Each length is dealt to several
     tasks, so one that most pieces share is no bottleneck."""
     parts = max(1, pieces.count() // RANKED_ROWS)
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    counts = dealt.groupBy("length", "_part").agg(F.count("*").alias("_n"))
-    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    place = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece"))
-    return dealt.withColumn("_place", place).join(before.drop("_n"), ["length", "_part"]).withColumn(
-        "_rank", F.col("_before") + F.col("_place") - 1).drop("_part", "_place", "_before")
+    part, place, before = (unused_name(pieces, name) for name in ("part", "place", "before"))
+    dealt = pieces.withColumn(part, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    counts = dealt.groupBy("length", part).agg(F.count("*").alias(place))
+    starts = counts.select("length", part, F.coalesce(F.sum(place).over(Window.partitionBy("length").orderBy(
+        part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(before))
+    number = F.row_number().over(Window.partitionBy("length", part).orderBy("doc_id", "piece"))
+    return dealt.withColumn(place, number).join(starts, ["length", part]).select(
+        *pieces.columns, (F.col(before) + F.col(place) - 1).alias(rank))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; all columns stay.
+    """``pieces`` with ``sequence_id`` and ``offset`` (which replace columns of these names); all others stay.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``).  No
     sequence holds more than ``capacity`` tokens or has gaps.  An empty table
     gives an empty result; repeated rows are packed as rows of their own.
     """
-    pieces = stage(pieces, "pieces")
+    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         histogram[row["length"]] = row["count"]
@@ -160,12 +177,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = length_starts[batch.column("length").to_numpy()] + batch.column("_rank").to_numpy()
+            place = length_starts[batch.column("length").to_numpy()] + batch.columns[-1].to_numpy()
             slot = np.searchsorted(first, place, "right") - 1
-            columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "_rank"]
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(slots[slot, 2] + place - first[slot]), pa.array(slots[slot, 3])],
-                names=[n for n in batch.schema.names if n != "_rank"] + ["sequence_id", "offset"])
+                batch.columns[:-1] + [pa.array(slots[slot, 2] + place - first[slot]), pa.array(slots[slot, 3])],
+                names=batch.schema.names[:-1] + ["sequence_id", "offset"])
 
-    schema = StructType(pieces.schema.fields + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return with_ranks(pieces).select(*pieces.columns, "_rank").mapInArrow(run, schema)
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return with_ranks(pieces, unused_name(pieces, "rank")).mapInArrow(run, schema)

@@ -31,6 +31,8 @@ CUTOFF = 28.47
 CHI2_MEDIAN = 3.357
 # Smallest spread of each statistic that counts as a difference in quality.
 LEAST_SPREAD = (0.06, 0.05, 0.05, 0.08)
+# Concentration goes on while any group's log determinant falls by more than this.
+SETTLED = 0.01
 # Groups with fewer documents are pooled: first by language, then over all.
 LEAST_GROUP = 50
 # Upper bound of the memory that one group's estimates take when broadcast.
@@ -171,13 +173,13 @@ def minimum_covariance(vectors: DataFrame, groups: int) -> DataFrame:
         "group", *[f"m_{i}" for i in range(DIMENSIONS)],
         *[(F.pow(1.4826 * F.col(f"s_{i}"), 2) + LEAST_SPREAD[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}{j}")
           for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)])).checkpoint()
-    best = None
-    while True:
-        core = core_of_nearest(with_distance(vectors, core, groups), 0.5, groups).checkpoint()
-        total = core.agg(F.avg("log_det")).first()[0]
-        if total is None or (best is not None and total > best - 0.01):
-            break
-        best = total
+    settled, first = False, True
+    while not settled:
+        nearer = core_of_nearest(with_distance(vectors, core, groups), 0.5, groups).checkpoint()
+        # the first core is no half of the group, so its determinant says nothing
+        fell = nearer.join(core.select("group", F.col("log_det").alias("before")), "group").where(
+            F.col("log_det") < F.col("before") - SETTLED)
+        settled, first, core = not first and fell.isEmpty(), False, nearer
     scale = with_distance(vectors, core, groups).groupBy("group").agg(
         F.greatest(F.percentile_approx("d2", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     return core.join(scale, "group").select(

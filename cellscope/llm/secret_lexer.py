@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +36,20 @@ SENSITIVE = {
 }
 LEAST_SCORE = 0.55
 OPERATOR = re.compile(r":=|=>|(?<![=!<>+*/-])[=:](?![=:/])")
-NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,127})["'\]]?[\x20\t]*$""")
+# A target's name, read backwards from its operator.
+TARGET = re.compile(r"""[\x20\t]*["'\]]?([A-Za-z0-9_.-]*[A-Za-z_])""")
+BLANKS = re.compile(r"[\x20\t]*")
 # What ends a value without quotes: also the next parameter of a URL, a tag, and a closing backtick.
-STOP = r"""(?:[\s"',;(){}\[\]]|&[A-Za-z_][\w.-]*=|</?[A-Za-z]|`(?!\w)|$)"""
-BARE = rf"(?:(?!{STOP}).)+"
-TERM = re.compile(rf"""[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*)(?={STOP})|({BARE}))""")
-# The rest of a value, by the character before it.
-REST = {'"': re.compile(r'(?:\\.|[^"\\\n])*(?=")'), "'": re.compile(r"(?:\\.|[^'\\\n])*(?=')")}
-BARE_REST = re.compile(BARE)
+STOP = re.compile(r"""[\s"',;(){}\[\]]|&[A-Za-z_][\w.-]*=|</?[A-Za-z]|`(?!\w)|\Z""")
+IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
+# What a quoted literal holds, by its quote.
+QUOTED = {'"': re.compile(r'(?:\\.|[^"\\\n])*+(?=")'), "'": re.compile(r"(?:\\.|[^'\\\n])*+(?=')")}
 PLUS = re.compile(r"[\x20\t]*[+.][\x20\t]*(?=[\"'A-Za-z_])")
 PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%|x{3,}|\*{3,}|example|changeme|placeholder|your[_-])", re.IGNORECASE)
+HEAD = 12
 
 
+@lru_cache(maxsize=10_000)
 def name_score(name: str) -> float:
     """Sum over the parts of ``db_apiKey``-like names, at most 1."""
     parts = [p.lower() for p in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
@@ -53,57 +57,131 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in parts + joined))
 
 
-def value_score(value: str) -> float:
-    """0 for placeholders and plain words, towards 1 for long random text."""
-    if len(value) < 6 or PLACEHOLDER.match(value) or " " in value.strip():
-        return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits / 4) * (1.0 if classes > 1 else 0.5)
+@dataclass(frozen=True)
+class Value:
+    """A literal or several joined ones: character counts, first characters, and the spans or values it is made of."""
 
+    counts: Counter
+    head: str
+    parts: tuple
 
-def named_literals(text: str) -> list[tuple[int, int]]:
+    def score(self) -> float:
+        """0 for placeholders, phrases and plain words, towards 1 for long random text."""
+        size = self.counts.total()
+        if size < 6 or PLACEHOLDER.match(self.head) or self.counts[" "]:
+            return 0.0
+        present = {c: n for c, n in self.counts.items() if n > 0}
+        bits = -sum(n / size * math.log2(n / size) for n in present.values())
+        kinds = {0 if "a" <= c <= "z" else 1 if "A" <= c <= "Z" else 2 if "0" <= c <= "9" else 3 for c in present}
+        return min(1.0, bits / 4) * (1.0 if len(kinds) > 1 else 0.5)
+
+
+class Values:
+    """Reads the values of one text from left to right, so that no place is read again for every assignment before it."""
+
+    def __init__(self, text: str):
+        self.text, self.stopped, self.counted = text, (0, -1), (0, -1, Counter())
+
+    def bare_end(self, start: int) -> int:
+        """Where a value without quotes ends."""
+        since, end = self.stopped
+        if not since <= start <= end:
+            end = STOP.search(self.text, start).start()
+            self.stopped = (start, end)
+        return end
+
+    def literal(self, start: int, end: int) -> Value:
+        since, until, counts = self.counted
+        if until == end and since <= start:  # a later part of the same run of characters
+            counts = counts.copy()
+            counts.subtract(self.text[since:start])
+        else:
+            counts = Counter(self.text[start:end].strip())
+        self.counted = (start, end, counts)
+        return Value(counts, self.text[start:start + HEAD], ((start, end),))
+
+    def whole_value(self, start: int) -> tuple[int, int]:
+        """The span of the literal or bare word that starts at ``start``."""
+        quoted = QUOTED.get(self.text[start - 1])
+        found = quoted and quoted.match(self.text, start)
+        return found.span() if found else (start, self.bare_end(start))
+
+
+def joined(values: list[Value]) -> Value:
+    if len(values) == 1:
+        return values[0]
+    return Value(sum((v.counts for v in values), Counter()), "".join(v.head for v in values)[:HEAD], tuple(values))
+
+
+def named_literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found = []
+    constants: dict[str, Value] = {}
+    values, backwards, secret = Values(text), text[::-1], []
     for operator in OPERATOR.finditer(text):
-        name = NAME.search(text, max(0, operator.start() - 132), operator.start())
-        if not name:
+        target = TARGET.match(backwards, len(text) - operator.start())
+        if not target:
             continue
-        spans, at = [], operator.end()
-        while term := TERM.match(text, at):
-            kind = term.lastindex
-            if kind == 3 and term[3] in constants:
-                spans += constants[term[3]]
-            elif kind != 3 or not spans:
-                spans.append(term.span(kind))
-            at = term.end()
-            if not (plus := PLUS.match(text, at)):
+        name = target[1][::-1]
+        sensitive, at = name_score(name), operator.end()
+        found, constant, more = [], True, True
+        while more:
+            at = BLANKS.match(text, at).end()
+            quote = QUOTED.get(text[at:at + 1])
+            if quote:
+                if not (inner := quote.match(text, at + 1)):
+                    break
+                found.append(values.literal(*inner.span()))
+                at = inner.end() + 1
+            elif not sensitive and not constants:
+                constant = False
                 break
-            at = plus.end()
-        if not spans:
+            else:
+                if (end := values.bare_end(at)) == at:
+                    break
+                word = IDENTIFIER.match(text, at)
+                if word and word.end() == end and word[0] in constants:
+                    found.append(constants[word[0]])
+                elif not found or not word or word.end() != end:
+                    constant = False
+                    if not sensitive:
+                        break
+                    found.append(values.literal(at, end))
+                at = end
+            more = PLUS.match(text, at)
+            at = more.end() if more else at
+        if not found:
             continue
-        if all(text[a - 1:a] in ('"', "'") for a, _ in spans):
-            constants[name[1]] = spans[:64]
-        if name_score(name[1]) * value_score("".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
-            found += spans
-    return found
-
-
-def whole_value(text: str, start: int) -> tuple[int, int]:
-    """The span of the literal or bare word that starts at ``start``."""
-    rest = REST.get(text[start - 1])
-    found = (rest and rest.match(text, start)) or BARE_REST.match(text, start)
-    return found.span() if found else (start, start)
-
-
-def covered(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
-    """Whether the sorted ``others`` together hold all of ``span``."""
-    at, end = span
+        value = joined(found)
+        if constant:
+            constants[name] = value
+        if sensitive and sensitive * value.score() >= LEAST_SCORE:
+            secret.append(value)
+    spans, seen = set(), set()
+    while secret:
+        value = secret.pop()
+        if isinstance(value, tuple):
+            spans.add(value)
+        elif id(value) not in seen:
+            seen.add(id(value))
+            secret.extend(value.parts)
+    return spans
+
+
+def uncovered(spans: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of the sorted ``spans`` that the sorted ``others`` together do not hold in full."""
+    merged: list[list[int]] = []
     for a, b in others:
-        if a <= at:
-            at = max(at, b)
-    return at >= end
+        if merged and a <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], b)
+        else:
+            merged.append([a, b])
+    left, at = [], 0
+    for start, end in spans:
+        while at < len(merged) and merged[at][1] < start:
+            at += 1
+        if start < end and not (at < len(merged) and merged[at][0] <= start and end <= merged[at][1]):
+            left.append((start, end))
+    return left
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -118,8 +196,9 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in assigned]
         fixed = sorted((a, b) for _, a, b in spans)
         # the pattern stops at the first character it does not know; the value may go on
-        literals = {whole_value(text, m.start(2)) for m in assigned} | set(named_literals(text))
-        spans += [("named", *span) for span in sorted(literals) if not covered(span, fixed)]
+        values = Values(text)
+        literals = {values.whole_value(m.start(2)) for m in assigned} | named_literals(text)
+        spans += [("named", *span) for span in uncovered(sorted(literals), fixed)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -58,19 +58,23 @@ def fingerprint(found: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of distinct anchors that two texts have in common, from 0 to 1.
+    """Share of anchors that two texts have in common at matching positions, from 0 to 1.
 
-    Two texts without anchors are alike; one with and one without are not.
+    An anchor matches one of the same hash that stands as far from the anchor behind
+    it, so the same words count only where the texts run side by side, wherever in
+    each text that is.  Two texts without anchors are alike; one with and one without
+    are not.
     """
-    def hashes(found: Column) -> Column:
-        return F.array_distinct(F.transform(found, lambda a: a["hash"]))
+    def placed(found: Column) -> Column:
+        return F.array_distinct(F.transform(found, lambda a, i: F.hash(
+            a["hash"], F.get(found, i + 1)["position"] - a["position"])))
 
     def share(sides: Column) -> Column:
         a, b = sides["a"], sides["b"]
         total = F.size(a) + F.size(b)
         return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
-    return let(F.struct(hashes(left).alias("a"), hashes(right).alias("b")), share)
+    return let(F.struct(placed(left).alias("a"), placed(right).alias("b")), share)
 
 
 def text_anchors(docs: DataFrame, text: str = "text") -> DataFrame:

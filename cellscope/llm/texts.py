@@ -82,7 +82,7 @@ def map_texts(docs: DataFrame, fields: str,
             yield pa.RecordBatch.from_arrays(
                 columns, names=batch.schema.names[:-1] + [f.name for f in arrow_fields])
 
-    return docs.select(*keep, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
+    return docs.select(*keep, F.col(text).cast("string").alias(unused_name(kept, "text"))).mapInArrow(run, schema)
 
 
 def collect_per_task(docs: DataFrame, fields: str,
@@ -104,6 +104,14 @@ def collect_per_task(docs: DataFrame, fields: str,
     return docs.mapInArrow(run, schema)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[DataFrame, int]:
     """``(text, label)`` of at most about ``most`` documents of either label 0 and 1, and how many ids were drawn.
 
