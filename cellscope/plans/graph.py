@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from cellscope.session import shared_dir
 
 
-# Graphs with at most this many edges are worked on in one task: their rows are a
-# few dozen bytes, and exchanging them between tasks costs more than the work.
-SINGLE_TASK_EDGES = 500_000
-
-
 def _between_ends(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, from the greater end to the smaller; no loops."""
     return edges.where(F.col("a") != F.col("b")).select(
@@ -49,8 +44,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     shared_dir(edges.sparkSession)
     given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
-    if given.count() <= SINGLE_TASK_EDGES:
-        given = given.coalesce(1)
     labels = given.select("a").union(given.select("b")).distinct().select(
         F.col("a").alias("vertex"), F.col("a").alias("component"))
     left = _between_ends(given).checkpoint()

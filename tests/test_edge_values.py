@@ -69,10 +69,9 @@ def test_newest_streaming_result_may_be_empty(spark, tmp_path):
     assert jobs.current_result(spark, str(tmp_path / "out")).count() == 0
 
 
-def test_long_chain_is_one_component(spark, monkeypatch):
+def test_long_chain_is_one_component(spark):
     chain = spark.range(500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert [r.component for r in connected_components(chain).select("component").distinct().collect()] == [0]
-    monkeypatch.setattr("cellscope.plans.graph.SINGLE_TASK_EDGES", 0)
     few = connected_components(chain.where("src % 10 < 7")).groupBy("component").count()
     assert {r["count"] for r in few.collect()} == {8}
 
