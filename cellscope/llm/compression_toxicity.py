@@ -1,10 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on words of ordinary text, one that
-also holds the words by which toxic texts differ.  A text is cut into windows of
-words and each window is compressed with both; the bytes that the toxic
-dictionary saves tell how much of the window it knows.  A logistic curve fitted
-on labelled texts turns the mean saving per window into a score.
+Two zstandard dictionaries are learnt from labelled texts: one holds what is frequent in
+ordinary text, the other also what is frequent in toxic text and hardly occurs in
+ordinary text.  A text is cut into windows of words and each window is compressed with
+both; the bytes that the toxic dictionary saves tell how much of the window it knows.
+A logistic curve fitted on labelled texts turns the mean saving per window into a score.
 
 Bytes of plain short words hardly compress, so each letter is written as three
 bytes that depend on its whole word: a window shortens only by words that a
@@ -14,23 +14,21 @@ dictionary holds in full.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.quality_rules import let
-from cellscope.llm.texts import map_texts, mix, word_hashes
+from cellscope.llm.texts import collect_per_task, labelled_sample, letter_words, map_texts, mix, stage, word_hashes
 
-# Labelled texts to learn from, at most about this many.
-FIT_TEXTS = 40_000
+# Labelled texts to learn from: at most about this many of either label.
+FIT_TEXTS = 6_000
 WINDOW_WORDS = 16
-ORDINARY_WORDS, TOXIC_WORDS = 3_000, 4_000
-# A word is toxic if its share among contexts in toxic texts is this many times
-# that in ordinary ones, and it was seen in several contexts.
-LEAST_RATIO, LEAST_CONTEXTS = 40.0, 4
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is learnt if it follows this many different words (told apart by 64 hash values).
+# It is toxic if it does so in toxic texts and follows at most a tenth as many in ordinary ones.
+LEAST_CONTEXTS, LEAST_RATIO = 4, 10
 
 
 @dataclass(frozen=True)
@@ -59,9 +57,11 @@ class Saving:
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         settings = zstandard.ZstdCompressionParameters.from_level(
-            3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False)
+            3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False,
+            window_log=(len(ordinary) + len(toxic)).bit_length() + 1 if ordinary or toxic else 10)
         self.compressors = []
-        for content in (ordinary, toxic + ordinary):
+        # both dictionaries have the same length, so ordinary words lie equally far back in either
+        for content in (ordinary + bytes(len(toxic)), ordinary + toxic):
             dictionary = zstandard.ZstdCompressionDict(content or b"\0" * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
@@ -72,29 +72,42 @@ class Saving:
         return sum(len(plain(w)) - len(toxic(w)) for w in windows) / max(len(windows), 1)
 
 
-def telling_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
-    """The commonest ordinary words, and the words by which toxic texts differ.
+def word_contexts(labelled: DataFrame) -> DataFrame:
+    """``(word, ordinary, toxic)``: how many different words each word follows in texts of either label.
 
-    Words are counted by the different words they follow, so a passage copied
-    into many toxic texts does not make its words toxic.
+    A passage that is copied into many texts counts once.  Tasks pass on 64 bits per
+    word and label, one for each hash value of the word before it.
     """
-    lowered = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
-    pairs = labelled.select("toxic", F.explode(let(words, lambda w: F.array_distinct(F.transform(
-        F.transform(w, lambda x, i: F.struct(x.alias("word"), F.get(w, i - 1).alias("before"))),
-        lambda p: F.concat_ws(" ", p["word"], F.hash(p["before"])))))).alias("p")).select(
-            "toxic", F.substring_index("p", " ", 1).alias("word"), F.substring_index("p", " ", -1).alias("after"))
-    contexts = (pairs.groupBy("word", "after", "toxic").agg(F.lit(1).alias("one"))
-                .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"),
-                                     F.count_if(F.col("toxic") == 0).alias("o")))
-    counted = contexts.where((F.col("t") >= LEAST_CONTEXTS) | (F.col("o") >= LEAST_CONTEXTS))
-    total = counted.agg(F.sum("t").alias("t"), F.sum("o").alias("o")).first()
-    ratio = ((F.col("t") + 0.1) / max(total["t"] or 0, 1)) / ((F.col("o") + 0.1) / max(total["o"] or 0, 1))
-    toxic = (counted.where((F.col("t") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO))
-             .orderBy(F.desc("t"), "word").limit(TOXIC_WORDS))
-    ordinary = counted.where("o > 0").orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS)
+    def start():
+        seen: dict[bytes, list[int]] = {}
+
+        def take(batch: dict) -> None:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                before = b""
+                for word in letter_words(text):
+                    bits = seen.get(word)
+                    if bits is None:
+                        bits = seen[word] = [0, 0]
+                    bits[label] |= 1 << (crc32(before) & 63)
+                    before = word
+
+        def signed(bits: int) -> int:
+            return bits - (1 << 64) if bits >> 63 else bits
+
+        return take, lambda: [(w.decode("utf-8", "replace"), signed(o), signed(t)) for w, (o, t) in seen.items()]
+
+    per_task = collect_per_task(labelled, "word string, ordinary long, toxic long", start)
+    return per_task.groupBy("word").agg(*[F.bit_count(F.bit_or(c)).alias(c) for c in ("ordinary", "toxic")])
+
+
+def telling_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """The words of ordinary texts, and those by which toxic texts differ; the sample bounds their number."""
+    toxic = (F.col("toxic") >= LEAST_CONTEXTS) & (F.col("toxic") >= LEAST_RATIO * F.col("ordinary"))
+    counted = word_contexts(labelled).where(toxic | (F.col("ordinary") >= LEAST_CONTEXTS)).select(
+        "word", toxic.alias("is_toxic"), F.greatest("ordinary", "toxic").alias("n")).toPandas()
     # zstandard reaches the end of a dictionary most cheaply: commonest words last
-    return tuple([row["word"] for row in found.select("word").collect()][::-1] for found in (ordinary, toxic))
+    counted = counted.sort_values(["n", "word"])
+    return tuple(counted.word[counted.is_toxic == wanted].tolist() for wanted in (False, True))
 
 
 def logistic(savings: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -106,25 +119,24 @@ def logistic(savings: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 4.0 / max(abs(high - low), 0.25), float(middle)
 
 
-def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``fit_texts`` rows drawn by hash.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_texts: int = FIT_TEXTS) -> ToxicityModel:
+    """Learn from the documents whose ``doc_id`` has a 0 or 1 in ``labels``.
 
-    With rows of one class only, every score is near 0.
+    At most about ``fit_texts`` of either label are drawn by a hash of their id.  With
+    rows of one label only, or none, every score is near 0.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, fit_texts / max(labelled.select("toxic").count(), 1))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled, _ = labelled_sample(docs, labels, label, fit_texts)
+    labelled = stage(labelled, "labelled-texts")
     content = [b"".join(spelled(" ".join(words))) for words in telling_words(labelled)]
 
     def start():
         saving = Saving(*content)
         return lambda texts: [[saving(t) for t in texts]]
 
-    rows = map_texts(labelled, "saving double", start, keep=("toxic",)).collect()
-    if not rows:
+    rows = map_texts(labelled, "saving double", start, keep=("label",)).toPandas()
+    if not len(rows):
         return ToxicityModel(*content, slope=1.0, middle=1e6)
-    slope, middle = logistic(np.array([r["saving"] for r in rows]), np.array([r["toxic"] for r in rows]))
+    slope, middle = logistic(rows.saving.to_numpy(), rows.label.to_numpy())
     return ToxicityModel(*content, slope=slope, middle=middle)
 
 

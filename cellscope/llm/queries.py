@@ -63,10 +63,9 @@ def dropout_encodings(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score per document, learnt from ``labels``; a third of them teaches nothing."""
     docs, held_out = read_table(spark, root, "documents", "doc_id", "text"), id_remainder(3) == 1
-    labels = read_table(spark, root, "labels", "doc_id", "toxic").where(~held_out)
-    model = compression_toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
-    scored = compression_toxicity.toxicity_scores(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    model = compression_toxicity.fit_toxicity(docs, read_table(spark, root, "labels", "doc_id", "toxic").where(~held_out))
+    return compression_toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
