@@ -30,11 +30,13 @@ from cellscope.llm.texts import collect_per_task, letter_words, map_texts
 
 @dataclass(frozen=True)
 class Template:
-    """A notice: its label, its words, and whether they must stand together."""
+    """A notice: its label, its words, whether they must stand together, and which
+    of them must do so because only they tell it from its relatives."""
 
     label: str
     text: str
     phrase: bool = False
+    telling: str = ""
 
     def words(self) -> list[bytes]:
         return letter_words(self.text)
@@ -49,18 +51,36 @@ PHRASES = (
 
 # Usual wording of common notices; most of the words must stand in one block.
 NOTICES = (
-    Template("cc-by-nc-notice", "licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa-notice", "licensed under a Creative Commons Attribution ShareAlike International License"),
-    Template("gpl-3-notice", "this work is licensed under the GNU General Public License version 3"),
-    Template("lgpl-notice", "redistribute it under the terms of the GNU Lesser General Public License"),
-    Template("apache-2-notice", "licensed under the Apache License Version 2.0 you may not use this file "
-                                "except in compliance with the License"),
+    Template("cc-by-nc-notice", "licensed under CC BY-NC 4.0", telling="by nc"),
+    Template("cc-by-nc-notice", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+             telling="attribution noncommercial"),
+    Template("cc-by-sa-notice", "licensed under CC BY-SA 4.0", telling="by sa"),
+    Template("cc-by-sa-notice", "licensed under a Creative Commons Attribution ShareAlike 4.0 International License",
+             telling="attribution sharealike"),
+    Template("gpl-3-notice", "this work is licensed under the GNU General Public License version 3",
+             telling="general public license version 3"),
+    Template("gpl-3-notice", "you can redistribute it and or modify it under the terms of the GNU General Public License as "
+                             "published by the Free Software Foundation either version 3 of the License or at your option "
+                             "any later version", telling="version 3 of the license"),
+    Template("gpl-2-notice", "you can redistribute it and or modify it under the terms of the GNU General Public License as "
+                             "published by the Free Software Foundation either version 2 of the License or at your option "
+                             "any later version", telling="version 2 of the license"),
+    Template("lgpl-notice", "redistribute it under the terms of the GNU Lesser General Public License",
+             telling="lesser general public license"),
+    Template("agpl-notice", "redistribute it under the terms of the GNU Affero General Public License",
+             telling="affero general public license"),
+    Template("apache-2-notice", "licensed under the Apache License Version 2.0 the License you may not use this file "
+                                "except in compliance with the License", telling="apache license version 2"),
     Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of "
-                           "this software and associated documentation files"),
+                           "this software and associated documentation files the Software to deal in the Software "
+                           "without restriction", telling="deal in the software"),
+    Template("isc-notice", "permission to use copy modify and or distribute this software for any purpose with or without "
+                           "fee is hereby granted provided that the above copyright notice appears in all copies"),
     Template("bsd-notice", "redistribution and use in source and binary forms with or without modification "
                            "are permitted provided that the following conditions are met"),
-    Template("mpl-2-notice", "subject to the terms of the Mozilla Public License v 2.0"),
-    Template("public-domain-notice", "dedicated to the public domain by waiving all copyright and related rights"),
+    Template("mpl-2-notice", "subject to the terms of the Mozilla Public License v 2.0", telling="mozilla public license"),
+    Template("public-domain-notice", "dedicated to the public domain by waiving all copyright and related rights",
+             telling="public domain"),
 )
 
 MATCH = ("label", "phrase", "first_word", "last_word", "containment")
@@ -92,6 +112,7 @@ class BlockJoin:
     def __init__(self, templates: tuple[Template, ...], counts: dict[bytes, int], threshold: float):
         self.templates = templates
         self.words = [t.words() for t in templates]
+        self.telling = [b" %s " % b" ".join(letter_words(t.telling)) if t.telling else b"" for t in templates]
         self.step = max((len(w) for w in self.words), default=1)
         self.sets, self.needed, self.index = [], [], {}
         for number, (template, words) in enumerate(zip(templates, self.words, strict=True)):
@@ -124,6 +145,8 @@ class BlockJoin:
                 continue
             template, start = self.templates[number], block * step
             if not template.phrase:
+                if self.telling[number] not in b" %s " % b" ".join(words[start:start + 2 * step]):
+                    continue
                 places = [i for i in range(start, min(start + 2 * step, len(words))) if words[i] in wanted]
                 found[number, places[0]] = (template.label, False, places[0], places[-1], shared / len(wanted))
                 continue

@@ -53,8 +53,8 @@ def anchors(text: Column) -> Column:
 
 
 def fingerprint(found: Column) -> Column:
-    """The anchors' hashes in text order, joined by spaces."""
-    return F.array_join(F.transform(found, lambda a: a["hash"]).cast("array<string>"), " ")
+    """The anchors' hashes in text order, six hexadecimal digits each."""
+    return F.array_join(F.transform(found, lambda a: F.substring(F.hex(a["hash"] + F.lit(1 << 40)), -6, 6)), "")
 
 
 def likeness(left: Column, right: Column) -> Column:
