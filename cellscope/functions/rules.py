@@ -1,8 +1,7 @@
 """Pattern and keyword rules of the labelling cascade.
 
-Patterns use ASCII classes only (``[0-9]`` rather than ``\\d``) and ``\\z`` for
-a whole-value match, since Java's ``$`` also matches before a final line
-break.  Both rule lists are data: callers may pass their own.
+``\\z`` ends a whole-value match, since Java's ``$`` also matches before a final
+line break; ``\\s`` and ``\\w`` match ASCII only.  Both rule lists are data: callers may pass their own.
 """
 
 from __future__ import annotations
@@ -13,18 +12,17 @@ from pyspark.sql import functions as F
 # Latitude within +-90 and longitude within +-180, optional sign and fraction.
 LAT = r"[+-]?(90(\.0+)?|[1-8][0-9](\.[0-9]+)?|[0-9](\.[0-9]+)?)"
 LON = r"[+-]?(180(\.0+)?|1[0-7][0-9](\.[0-9]+)?|[1-9][0-9](\.[0-9]+)?|[0-9](\.[0-9]+)?)"
-_WS = r"[ \t\n\x0B\f\r]"
 
 # (label, Java regular expression) in the order they are tried.
 PATTERN_RULES = [
     # starts with a 3-3-4 digit number, optional country code and separators
-    ("phone_number", r"^(\+[0-9]{1,2}" + _WS + r")?\(?[0-9]{3}\)?[ \t\n\x0B\f\r.-]?[0-9]{3}[ \t\n\x0B\f\r.-]?[0-9]{4}"),
+    ("phone_number", r"^(\+[0-9]{1,2}\s)?\(?[0-9]{3}\)?[\s.-]?[0-9]{3}[\s.-]?[0-9]{4}"),
     # five digits, optionally a hyphen and four more, as the whole value
     ("zip_code", r"^[0-9]{5}(-[0-9]{4})?\z"),
     # starts with "(lat, lon)" in range
-    ("lat_lon_cord", r"^\(" + LAT + "," + _WS + "*" + LON + r"\)"),
+    ("lat_lon_cord", r"^\(" + LAT + r",\s*" + LON + r"\)"),
     # a dotted host with optional scheme and path, or an embedded http(s) URL
-    ("website", r"(?i)(^(https?://)?[A-Za-z0-9_.-]+\.[A-Za-z0-9_.-][A-Za-z0-9_.~:/?#\[\]@!$&'()*+,;=-]+\z)"
+    ("website", r"(?i)(^(https?://)?[\w.-]+\.[\w.-][\w.~:/?#\[\]@!$&'()*+,;=-]+\z)"
                 r"|(https?://[!-_a-z])"),
 ]
 
