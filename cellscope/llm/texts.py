@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from cellscope.session import new_work_path
 
+TEXTS_AT_ONCE = 500
+
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # The same, with a space for every ASCII character but letters and digits.
 _LOWER_ALNUM = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in _LOWER)
@@ -59,6 +61,13 @@ def letter_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER_ALNUM).split()
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task holds few texts and results as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def map_texts(docs: DataFrame, fields: str,
               start: Callable[[], Callable[[list[str | None]], Sequence[list]]],
               text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -75,7 +84,7 @@ def map_texts(docs: DataFrame, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values_of = start()
-        for batch in batches:
+        for batch in slices(batches):
             values = values_of(batch.column(batch.num_columns - 1).to_pylist())
             columns = batch.columns[:-1] + [
                 pa.array(v, type=f.type) for v, f in zip(values, arrow_fields, strict=True)]
@@ -94,7 +103,7 @@ def collect_per_task(docs: DataFrame, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         take, summary = start()
-        for batch in batches:
+        for batch in slices(batches):
             take(batch.to_pydict())
         rows = summary()
         yield pa.RecordBatch.from_arrays(
