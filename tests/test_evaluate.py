@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cellscope import lake
 from cellscope.operators import evaluate
 from cellscope.sources.labelling import load_ground_truth
 
@@ -54,3 +55,20 @@ def test_last_truth_row_wins(spark, tmp_path):
     assert [r.row_order for r in truth.orderBy("row_order").collect()] == [1, 2, 3]
     sets = {r.column_name: r.labels for r in evaluate.truth_label_sets(truth).collect()}
     assert sets == {"c": ["city"], "x.y": ["street_name", "city"]}
+
+
+def test_cardinality_and_confusion(spark):
+    truth = _sets(spark, [("c1", ["city"]), ("c2", ["city", "borough"]), ("c3", ["color"])])
+    pred = _sets(spark, [("c1", ["city", "borough"]), ("c2", ["borough"]), ("c9", ["other"])])
+    assert {tuple(r) for r in evaluate.label_cardinality(pred, truth).collect()} == {
+        ("truth", 1, 2), ("truth", 2, 1), ("predicted", 1, 2), ("predicted", 2, 1)}
+    assert {tuple(r) for r in evaluate.label_confusion(pred, truth).collect()} == {
+        ("city", "city", 1), ("city", "borough", 1), ("color", None, 1)}
+
+
+def test_exported_truth_labels(spark, tmp_path):
+    spark.createDataFrame([("d.c", "Borough", "", None), ("d.x.y", "Street name", "City or town", None)],
+                          "column_key string, column_type string, type2 string, type3 string"
+                          ).write.parquet(str(tmp_path / "gold_types.parquet"))
+    rows = {r.column_name: r.manual_labels for r in lake.export_truth_labels(spark, str(tmp_path)).collect()}
+    assert rows == {"d.c": ["borough"], "d.x.y": ["street_name", "city"]}
