@@ -5,10 +5,10 @@ label.  The model is the table ``(label, gram, weight, log_prior, log_norm)``
 with ``weight = ln((c + alpha) / alpha)``, which is zero for unseen pairs, so
 the table stays sparse.
 
-No gram crosses a word, so prediction scores every *distinct word* once — its
-grams' weights summed per label — and then adds up the words of each value.
-Words and values travel as digests: a long value costs memory in proportion to
-its length.
+Prediction deals the values out once, by digest, and looks their grams up in the
+broadcast model where they lie, so grams and scores per label are never shuffled.
+Grams carry the digest of their value: a long value costs memory in proportion to its
+length.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from cellscope.functions.text import ngram_rows
 from cellscope.plans.joins import broadcast_if_small
 from cellscope.session import shared_dir
 
-# A gram of at most seven characters, a label and a weight, as a hashed row.
-GRAM_ROW_BYTES = 96
+# Grams that a broadcast model may hold, at about 150 bytes each with their weights.
+BROADCAST_GRAMS = 4_000_000
 
 
 def example_ngrams(examples: DataFrame, lo: int = 3, hi: int = 7) -> DataFrame:
@@ -90,21 +90,16 @@ def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
     """
     shared_dir(values.sparkSession)
     distinct_values = (values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-                       .select("value", F.md5("value").alias("value_key")).checkpoint())
-    words = distinct_values.select("value_key", F.explode(F.split(F.lower("value"), r"\s+")).alias("word")).where(
-        F.col("word") != "")
+                       .select("value", F.unhex(F.md5("value")).alias("value_key")).checkpoint())
 
     # per gram its weight under each label, and under no label 1: the sum of those counts known grams
-    weights = model.weights.select("gram", "label", "weight")
-    known = weights.select("gram").distinct().select("gram", F.lit(None).cast("string").alias("label"),
-                                                     F.lit(1.0).alias("weight"))
-    looked_up = broadcast_if_small(weights.unionByName(known), row_bytes=GRAM_ROW_BYTES)
-    scored_words = (ngram_rows(words.select("word").distinct().select("word", F.md5("word").alias("word_key")),
-                               "word", ["word_key"], lo, hi)
-                    .join(looked_up, "gram").groupBy("word_key", "label").agg(F.sum("weight").alias("w")))
-    sums = (words.select("value_key", F.md5("word").alias("word_key")).join(scored_words, "word_key")
-            .groupBy("value_key", "label").agg(F.sum("w").alias("w"))
-            .join(model.classes.select("label", "log_prior", "log_norm"), "label", "left")
+    looked_up = broadcast_if_small(model.weights.groupBy("gram").agg(
+        F.collect_list(F.struct("label", "weight")).alias("weights")), BROADCAST_GRAMS)
+    known = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("weight")))
+    sums = (ngram_rows(distinct_values.repartition("value_key"), "value", ["value_key"], lo, hi)
+            .join(looked_up, "gram").select("value_key", F.inline(F.concat("weights", known)))
+            .groupBy("value_key", "label").agg(F.sum("weight").alias("w"))
+            .join(F.broadcast(model.classes.select("label", "log_prior", "log_norm")), "label", "left")
             .groupBy("value_key").agg(
                 F.max(F.when(F.col("label").isNull(), F.col("w"))).alias("s"),
                 F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "log_prior", "log_norm", "w")))

@@ -51,6 +51,14 @@ def test_rows_are_scanned_once(spark, lake_tiny, name):
     assert ran.count("dataset_rows.parquet") == 1
 
 
+def test_prediction_shuffles_no_grams(spark, lake_tiny):
+    df = lake.predict_value_labels(spark, lake_tiny)
+    df.collect()
+    exchanges = [line for line in _plan(df).split("== Initial Plan ==")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not [line for line in exchanges if "label" in line or "word_key" in line]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_heavy_keys_are_joined_in_place(spark, how):
     rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
