@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope import lake
+from cellscope.operators import similarity
 
 WS = " \t\r\n"
 
@@ -48,6 +49,19 @@ def test_joinable_columns_exact(spark, request, which):
     assert got == expected
 
 
+@pytest.mark.parametrize("block_columns", [3, 2048])
+def test_joinable_columns_count_overlaps_in_place(spark, lake_small, block_columns):
+    sets = similarity.column_value_sets(lake.value_frequencies(spark, lake_small))
+    exact = _exact_pairs(_value_sets(_cells(spark, lake_small)))
+    for threshold in (0.3, 0.5):
+        pairs = similarity.joinable_columns(sets, threshold, block_columns=block_columns)
+        got = {((r[0], r[1]), (r[2], r[3])): round(r.jaccard, 9) for r in pairs.collect()}
+        assert got == {k: round(j, 9) for k, j in exact.items() if j >= threshold}
+        plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        # values are brought together once; no pair of columns is shuffled
+        assert plan.count("Exchange hashpartitioning(meeting") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_approx_joinable_guarantees(spark, lake_small):
     exact = _exact_pairs(_value_sets(_cells(spark, lake_small)))
     got = {((r.left_dataset_id, r.left_column_index), (r.right_dataset_id, r.right_column_index)): r.est_jaccard
