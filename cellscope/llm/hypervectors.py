@@ -9,6 +9,8 @@ its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 from cellscope.llm.texts import collect_per_task, map_texts
 
 DIMENSIONS = 512
-# Texts of each language to learn from.  Profiles settle long before this many.
-FIT_TEXTS = 10_000
 UNKNOWN = "und"
 # Share of an ordinary text's score that prose has at least; texts of random letters stay below it.
 PROSE_SHARE = 0.35
@@ -65,9 +65,11 @@ class Profiler:
         return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
-def texts_per_language(docs: DataFrame, most: int) -> DataFrame:
-    """``(text, lang)`` of about ``most`` documents of each language, or of all where there are fewer."""
+def texts_per_language(docs: DataFrame, most: int | None = None) -> DataFrame:
+    """``(text, lang)`` of all documents with a language, or of about ``most`` of each language."""
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+    if most is None:
+        return labelled.select("text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     # the id is drawn with the text, so that copies of one text do not all come or all stay away
     return labelled.join(F.broadcast(sizes), "lang").where(
@@ -87,11 +89,12 @@ def start_profiles():
     return take, lambda: [(lang, total.tolist()) for lang, total in sums.items()]
 
 
-def fit_profiles(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
-    """One unit vector per ``lang``, each from about ``fit_texts`` texts drawn by hash.
+def fit_profiles(docs: DataFrame, fit_texts: int | None = None) -> dict[str, np.ndarray]:
+    """One unit vector per ``lang``, learnt from all of its texts.
 
-    A language with fewer texts is learnt from all of them.  Rows without a language
-    teach nothing.  The driver receives one vector per language.
+    With ``fit_texts``, about as many texts of each language are drawn by hash, or all
+    where there are fewer.  Rows without a language teach nothing.  The driver receives
+    one vector per language.
     """
     parts = collect_per_task(texts_per_language(docs, fit_texts), "lang string, total array<double>", start_profiles)
     sums = parts.select("lang", F.posexplode("total").alias("place", "x")).groupBy("lang", "place").agg(
@@ -103,8 +106,8 @@ def fit_profiles(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.nd
     return profiles
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``(doc_id, lang_pred, score)``: nearest profile and its cosine, at least 0.
+def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, ``lang_pred`` and ``score``: nearest profile and its cosine, at least 0.
 
     A null text, one without letters and any text when there are no profiles is
     ``und`` with score 0.  Equal cosines go to the language first in the alphabet.
@@ -127,15 +130,15 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFr
 
         return values
 
-    return map_texts(docs, "lang_pred string, score double", start)
+    return map_texts(docs, "lang_pred string, score double", start, keep=keep)
 
 
-def least_score(docs: DataFrame, profiles: dict[str, np.ndarray], fit_texts: int = FIT_TEXTS) -> float:
+def least_score(predicted: DataFrame) -> float:
     """The score below which a text is no prose in any of the languages.
 
-    It is a fixed share of the score that all but a hundredth of the learnt texts
-    reach, so it follows from the texts themselves.  0 without any.
+    It is a fixed share of the score that all but a hundredth of the texts with a ``lang``
+    reach, so it follows from the texts themselves.  0 without any.  Scores count to
+    four decimals, which bounds what the percentile has to hold.
     """
-    scores = predict_language(texts_per_language(docs, fit_texts).withColumn("doc_id", F.lit(0)), profiles)
-    low = scores.where(F.col("lang_pred") != UNKNOWN).agg(F.percentile_approx("score", 0.01, 10_000)).first()[0]
-    return PROSE_SHARE * (low or 0.0)
+    known = predicted.where(F.col("lang").isNotNull() & (F.col("lang_pred") != UNKNOWN))
+    return PROSE_SHARE * (known.agg(F.percentile(F.round("score", 4), 0.01)).first()[0] or 0.0)

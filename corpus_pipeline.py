@@ -43,10 +43,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language of the table."""
     words = docs.withColumn("doc_id", _row_key()).withColumn("text", F.regexp_replace("text", NO_WORD, " "))
-    profiles = hypervectors.fit_profiles(docs)
-    predicted = hypervectors.predict_language(words, profiles)
+    predicted = stage(hypervectors.predict_language(
+        words, hypervectors.fit_profiles(docs), keep=("doc_id", "lang")), "languages")
     return _without(docs, predicted.where((F.col("lang_pred") == hypervectors.UNKNOWN) | (
-        F.col("score") < hypervectors.least_score(words, profiles))))
+        F.col("score") < hypervectors.least_score(predicted))))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
