@@ -11,26 +11,20 @@ newest complete version.
 from __future__ import annotations
 
 import re
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellscope.functions.text import clean_category, is_blank, trim_ws
 from cellscope.operators import semantic
 from cellscope.operators.cells import dataset_headers
 from cellscope.operators.classifier import NaiveBayesModel
-from cellscope.operators.service import parse_time
+from cellscope.operators.service import is_open, parse_time
 from cellscope.plans.joins import broadcast_if_small
 
-# Ship this module's state function by value, so Python workers need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Bytes of files that one batch reads.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def _versioned_writer(out: str):
@@ -78,10 +72,11 @@ def _run(query_builder, checkpoint: str, out: str):
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    """Files of ``folder`` as a stream.  A batch takes up to ``BATCH_BYTES`` of them, or
+    ``files_per_trigger`` files: each batch updates every partition of the state, so many
+    small ones cost far more than their rows."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 # ------------------------------------------------------ complaint windows
@@ -106,37 +101,13 @@ def complaint_windows(requests: DataFrame, watermark: str | None = None) -> Data
 
 
 def run_complaint_windows(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-                          out: str, files_per_trigger: int | None = 1):
+                          out: str, files_per_trigger: int | None = None):
     stream = complaint_windows(_source(spark, source, schema, files_per_trigger))
     return _run(stream.writeStream.outputMode("complete"), checkpoint, out)
 
 
 # ----------------------------------------------- open requests by borough
 
-_OPEN_STATE = "loaded_at timestamp, tie string, borough string, is_open boolean"
-_OPEN_DELTA = T.StructType([T.StructField("borough", T.StringType()), T.StructField("delta", T.LongType())])
-
-
-def _upsert_request(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one request; emit count changes per borough."""
-    latest = None
-    for pdf in batches:
-        row = pdf.sort_values(["loaded_at", "tie"]).iloc[-1]
-        if latest is None or (row["loaded_at"], row["tie"]) > (latest["loaded_at"], latest["tie"]):
-            latest = row
-    old = state.get if state.exists else None
-    if latest is None or (old is not None and (latest["loaded_at"], latest["tie"]) <= (old[0], old[1])):
-        return
-    deltas = []
-    if old is not None and old[3]:
-        deltas.append((old[2], -1))
-    if latest["is_open"]:
-        deltas.append((latest["borough"], 1))
-    state.update((latest["loaded_at"], latest["tie"], latest["borough"], bool(latest["is_open"])))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["borough", "delta"])
-
-
 def _tie_key(columns: list[str]) -> Column:
     """Text that orders rows column by column, NULL first, as struct
     comparison does: each value is marked present or missing and the values
@@ -144,47 +115,33 @@ def _tie_key(columns: list[str]) -> Column:
     return F.concat_ws("\u0000", *[F.coalesce(F.concat(F.lit("1"), F.col(c)), F.lit("0")) for c in columns])
 
 
-def open_request_deltas(requests: DataFrame) -> DataFrame:
-    """Per batch, the change in open requests per cleaned borough caused by
-    the newest version of each request id (state kept per request id).  Rows
-    tied on load time are ordered by their other columns, as in the batch
-    upsert."""
+def current_open_requests(requests: DataFrame) -> DataFrame:
+    """Cleaned ``borough`` of each request that is open in its newest version (state kept
+    per request id).  Rows tied on load time are ordered by their other columns, as in the
+    batch upsert."""
     others = [c for c in requests.columns if c not in ("request_id", "loaded_at")]
-    rows = requests.select(
-        "request_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        _tie_key(others).alias("tie"),
-        clean_category(F.col("borough")).alias("borough"),
-        (F.col("closed_date").isNull() | (trim_ws(F.col("closed_date")) == "")).alias("is_open"))
-    return rows.groupBy("request_id").applyInPandasWithState(
-        _upsert_request, _OPEN_DELTA, _OPEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    version = F.struct(
+        "loaded_at", _tie_key(others).alias("tie"), clean_category(F.col("borough")).alias("borough"),
+        is_open(F.col("closed_date")).alias("is_open"))
+    return (requests.groupBy("request_id").agg(F.max(version).alias("r"))
+            .where("r.is_open").select("r.borough"))
 
 
 def run_open_requests_by_borough(spark: SparkSession, source: str, schema: T.StructType,
-                                 checkpoint: str, out: str, files_per_trigger: int | None = 1):
+                                 checkpoint: str, out: str, files_per_trigger: int | None = None):
     """Keep a live count of open requests per borough."""
-    deltas = open_request_deltas(_source(spark, source, schema, files_per_trigger))
+    write = _versioned_writer(out)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_before(spark, out, batch_id)
-        change = batch.groupBy("borough").agg(F.sum("delta").alias("d"))
-        if previous is None:
-            merged = change.select("borough", F.col("d").alias("n_open"))
-        else:
-            merged = _add_counts(previous, change)
-        merged.write.mode("overwrite").parquet(f"{out}/version={batch_id:012d}")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("borough").agg(F.count(F.lit(1)).alias("n_open")), batch_id)
 
-    query = (deltas.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(apply).trigger(availableNow=True).start())
+    query = (current_open_requests(_source(spark, source, schema, files_per_trigger))
+             .writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+             .foreachBatch(count).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
-def _add_counts(previous: DataFrame, change: DataFrame) -> DataFrame:
-    both = (previous.select("borough", F.col("n_open").alias("x"), F.lit(0).cast("bigint").alias("y"))
-            .unionByName(change.select("borough", F.lit(0).cast("bigint").alias("x"), F.col("d").alias("y"))))
-    return both.groupBy("borough").agg((F.sum("x") + F.sum("y")).alias("n_open"))
-
-
 def _latest_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
     return _version_at_most(spark, out, batch_id)
 
@@ -211,7 +168,7 @@ def completeness_stream(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def run_column_completeness(spark: SparkSession, source: str, schema: T.StructType, columns: DataFrame,
-                            checkpoint: str, out: str, files_per_trigger: int | None = 1):
+                            checkpoint: str, out: str, files_per_trigger: int | None = None):
     stream = completeness_stream(_source(spark, source, schema, files_per_trigger), columns)
     return _run(stream.writeStream.outputMode("complete"), checkpoint, out)
 
@@ -220,7 +177,7 @@ def run_column_completeness(spark: SparkSession, source: str, schema: T.StructTy
 
 def run_label_value_files(spark: SparkSession, source: str, schema: T.StructType, dictionary: DataFrame,
                           model: NaiveBayesModel, checkpoint: str, out: str,
-                          files_per_trigger: int | None = 1):
+                          files_per_trigger: int | None = None):
     """Label value/count lines as they arrive and keep each column's
     histogram current.  Vocabulary and model are computed once and reused
     by every batch."""

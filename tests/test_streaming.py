@@ -85,3 +85,23 @@ def test_completeness_stream_matches_batch(spark, tmp_path, lake_tiny):
     expected = sorted(tuple(r) for r in lake.column_completeness(spark, lake_tiny)
                       .where(F.col("n_rows") > 0).collect())
     assert got == expected
+
+
+def test_open_requests_do_not_depend_on_batches(spark, tmp_path):
+    # versions of request 1 with equal load times, in an order that only the other columns decide
+    tied = [_request(1, "01/02/2020 08:10:00", None, "SOUTH", complaint, 5) for complaint in ("Heat", "Noise", None)]
+    tied[1] = _request(1, "01/02/2020 08:10:00", "01/03/2020 08:00:00", "SOUTH", "Noise", 5)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i, row in enumerate([*BATCH_1, *tied, *BATCH_2]):
+        _land(spark, [row], str(tmp_path / f"landing/{i:02d}"))
+    counts, batches = [], []
+    for limit in (None, 4):
+        checkpoint, out = str(tmp_path / f"ckpt-{limit}"), str(tmp_path / f"out-{limit}")
+        query = jobs.run_open_requests_by_borough(spark, str(tmp_path / "landing/*"), schema, checkpoint, out, limit)
+        batches.append(len([p for p in query.recentProgress if p["numInputRows"]]))
+        counts.append({r.borough: r.n_open for r in jobs.open_counts(jobs.current_result(spark, out)).collect()})
+    everything = spark.createDataFrame([*BATCH_1, *tied, *BATCH_2], SCHEMA)
+    expected = {r.borough: r.n_open for r in
+                service.open_requests_by_borough(service.latest_versions(everything)).collect()}
+    assert counts == [expected, expected]
+    assert batches == [1, 3]  # small files that have landed together are one batch
