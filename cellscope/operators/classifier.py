@@ -13,8 +13,8 @@ length.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ from cellscope.functions.text import ngram_rows
 from cellscope.plans.joins import broadcast_if_small
 from cellscope.session import shared_dir
 
-# Grams that a broadcast model may hold, at about 150 bytes each with their weights.
+# Grams that a broadcast model may hold, at about 250 bytes each with the weights of 23 labels.
 BROADCAST_GRAMS = 4_000_000
+# Values that one task scores: their sums take about 300 bytes each.
+TASK_VALUES = 100_000
 
 
 def example_ngrams(examples: DataFrame, lo: int = 3, hi: int = 7) -> DataFrame:
@@ -92,30 +94,27 @@ def predict_value_labels(values: DataFrame, model: NaiveBayesModel,
     distinct_values = (values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
                        .select("value", F.unhex(F.md5("value")).alias("value_key")).checkpoint())
 
-    # per gram its weight under each label, and under no label 1: the sum of those counts known grams
-    looked_up = broadcast_if_small(model.weights.groupBy("gram").agg(
-        F.collect_list(F.struct("label", "weight")).alias("weights")), BROADCAST_GRAMS)
-    known = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("weight")))
-    sums = (ngram_rows(distinct_values.repartition("value_key"), "value", ["value_key"], lo, hi)
-            .join(looked_up, "gram").select("value_key", F.inline(F.concat("weights", known)))
-            .groupBy("value_key", "label").agg(F.sum("weight").alias("w"))
-            .join(F.broadcast(model.classes.select("label", "log_prior", "log_norm")), "label", "left")
-            .groupBy("value_key").agg(
-                F.max(F.when(F.col("label").isNull(), F.col("w"))).alias("s"),
-                F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "log_prior", "log_norm", "w")))
-                .alias("found")))
-
-    # a label that shares no gram with the value has weight 0; listing the others
-    # with 0 as well changes nothing, as their own weights are positive
-    classes = [row.asDict() | {"w": 0.0} for row in model.classes.select("label", "log_prior", "log_norm").collect()]
+    classes = model.classes.select("label", "log_prior", "log_norm").collect()
     if not classes:
         raise ValueError("the model has no labels")
-    entry = "array<struct<label:string,log_prior:double,log_norm:double,w:double>>"
-    everyone = F.from_json(F.lit(json.dumps(classes)), entry)
-    total = F.coalesce("s", F.lit(0.0))
-    scored = F.transform(F.concat(everyone, F.coalesce("found", F.array().cast(entry))), lambda c: F.struct(
-        F.round(-(c["log_prior"] + c["w"] - c["log_norm"] * total), 9).alias("neg"), c["label"].alias("label")))
-    return distinct_values.join(sums, "value_key", "left").select("value", F.array_min(scored)["label"].alias("label"))
+
+    # one row per gram with a weight for each label, so that a value's sums are one row as well
+    weights = [f"w{i}" for i in range(len(classes))]
+    looked_up = broadcast_if_small(model.weights.groupBy("gram").agg(*[
+        F.sum(F.when(F.col("label").eqNullSafe(c["label"]), F.col("weight"))).alias(w)
+        for w, c in zip(weights, classes)]), BROADCAST_GRAMS)
+    # a task holds the sums of all its values at once
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, ceil(distinct_values.count() / TASK_VALUES))
+    dealt = distinct_values.repartition(tasks, "value_key")
+    sums = (ngram_rows(dealt, "value", ["value_key"], lo, hi).join(looked_up, "gram")
+            .groupBy("value_key").agg(F.count(F.lit(1)).alias("known"), *[F.sum(w).alias(w) for w in weights]))
+
+    # a label that shares no gram with the value has weight 0
+    known = F.coalesce("known", F.lit(0))
+    scored = F.array(*[F.struct(
+        F.round(-(F.lit(c["log_prior"]) + F.coalesce(w, F.lit(0.0)) - F.lit(c["log_norm"]) * known), 9).alias("neg"),
+        F.lit(c["label"]).cast("string").alias("label")) for w, c in zip(weights, classes)])
+    return dealt.join(sums, "value_key", "left").select("value", F.array_min(scored)["label"].alias("label"))
 
 
 def holdout_accuracy(examples: DataFrame, folds: int = 5, alpha: float = 1.0) -> DataFrame:

@@ -128,3 +128,15 @@ def test_detectors_and_missing_token(spark):
     assert sorted(r.value for r in filled.collect()) == ["RED", "null"]
     labelled = {r.value: r.stage for r in semantic.label_values(filled, _dictionary(spark), None).collect()}
     assert labelled["null"] != "missing"
+
+
+def test_scoring_tasks_hold_few_values(spark, monkeypatch):
+    # made-up examples and values for the test
+    examples = spark.createDataFrame([(1, "street", "Main Street"), (2, "color", "red"), (3, "color", "dark red")],
+                                     "example_id bigint, label string, example string")
+    model = classifier.train_value_classifier(examples)
+    values = spark.range(40).select(F.concat(F.when(F.col("id") % 2 == 0, "street ").otherwise("red "), "id").alias("value"))
+    monkeypatch.setattr(classifier, "TASK_VALUES", 2)
+    labels = classifier.predict_value_labels(values, model)
+    assert {r.value.split()[0]: r.label for r in labels.collect()} == {"street": "street", "red": "color"}
+    assert labels.select(F.spark_partition_id().alias("p")).distinct().count() > 10
