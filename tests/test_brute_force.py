@@ -210,3 +210,14 @@ def test_quantiles_within_rank_tolerance(spark, lake_small):
             target = q * len(values)
             slack = 0.01 * len(values) + 1
             assert lo - slack <= target <= hi + slack
+
+
+def test_signatures_are_not_shuffled_with_pairs(spark):
+    # made-up columns for the test: 30 copies of one value set and 30 of another
+    sets = spark.range(60).select(
+        F.format_string("d%02d", "id").alias("dataset_id"), F.lit(0).alias("column_index"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.lit(25)), lambda i: F.concat_ws("-", F.col("id") % 2, i))).alias("v"))
+    pairs = similarity.approx_joinable_columns(sets)
+    assert {r.est_jaccard for r in pairs.collect()} == {1.0} and pairs.count() == 2 * 30 * 29 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
