@@ -105,3 +105,17 @@ def test_open_requests_do_not_depend_on_batches(spark, tmp_path):
                 service.open_requests_by_borough(service.latest_versions(everything)).collect()}
     assert counts == [expected, expected]
     assert batches == [1, 3]  # small files that have landed together are one batch
+
+
+def _batches(query):
+    return len([p for p in query.recentProgress if p["numInputRows"]])
+
+
+def test_complaint_windows_take_small_files_together(spark, tmp_path):
+    for i, row in enumerate(BATCH_1):
+        _land(spark, [row], str(tmp_path / f"landing/{i}"))
+    query = jobs.run_complaint_windows(spark, str(tmp_path / "landing/*"), spark.createDataFrame([], SCHEMA).schema,
+                                       str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    assert _batches(query) == 1
+    assert {(r.complaint_type, r.n) for r in jobs.current_result(spark, str(tmp_path / "out")).collect()} == {
+        ("NOISE", 2), ("HEAT", 1)}
