@@ -119,3 +119,17 @@ def test_complaint_windows_take_small_files_together(spark, tmp_path):
     assert _batches(query) == 1
     assert {(r.complaint_type, r.n) for r in jobs.current_result(spark, str(tmp_path / "out")).collect()} == {
         ("NOISE", 2), ("HEAT", 1)}
+
+
+def test_completeness_takes_small_files_together(spark, tmp_path):
+    rows = spark.createDataFrame([("d", i, ["x", " "]) for i in range(4)],
+                                 "dataset_id string, row_no bigint, fields array<string>")
+    columns = spark.createDataFrame([("d", 0, "a"), ("d", 1, "b")],
+                                    "dataset_id string, column_index int, column_name string")
+    for i in range(4):
+        rows.where(F.col("row_no") == i).write.parquet(str(tmp_path / f"landing/{i}"))
+    query = jobs.run_column_completeness(spark, str(tmp_path / "landing/*"), rows.schema, columns,
+                                         str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    assert _batches(query) == 1
+    assert {(r.column_name, r.n_rows, r.n_empty) for r in
+            jobs.current_result(spark, str(tmp_path / "out")).collect()} == {("a", 4, 0), ("b", 4, 4)}
