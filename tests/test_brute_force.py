@@ -62,6 +62,22 @@ def test_joinable_columns_count_overlaps_in_place(spark, lake_small, block_colum
         assert plan.count("Exchange hashpartitioning(meeting") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_joinable_columns_keep_no_row_per_pair_and_value(spark, lake_small):
+    sets = similarity.column_value_sets(lake.value_frequencies(spark, lake_small))
+    exact = _exact_pairs(_value_sets(_cells(spark, lake_small)))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")  # values and meetings that go on in the next batch
+    try:
+        pairs = similarity.joinable_columns(sets, block_columns=5)
+        got = {((r[0], r[1]), (r[2], r[3])): round(r.jaccard, 9) for r in pairs.collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert got == {k: round(j, 9) for k, j in exact.items() if j >= 0.5}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "HashAggregate" not in plan
+
+
 def test_approx_joinable_guarantees(spark, lake_small):
     exact = _exact_pairs(_value_sets(_cells(spark, lake_small)))
     got = {((r.left_dataset_id, r.left_column_index), (r.right_dataset_id, r.right_column_index)): r.est_jaccard
