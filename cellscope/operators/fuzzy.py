@@ -7,11 +7,14 @@ deduplicated and broadcast once its size has been measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.plans.graph import connected_components
 from cellscope.plans.joins import broadcast_if_small
+from cellscope.session import shared_dir
+
+COLUMN = ["dataset_id", "column_name"]
 
 
 def union_dictionaries(*dictionaries: DataFrame) -> DataFrame:
@@ -50,53 +53,39 @@ def nearest_terms(values: DataFrame, dictionary: DataFrame, max_distance: int =
                        F.col("b.distance").cast("int").alias("distance"))
 
 
-def _deletion_rows(vals: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per value and position i: a 128-bit key (two independent
-    64-bit hashes) of the value without its i-th character."""
-    pos = vals.select(*keep, F.explode(F.sequence(F.lit(1), F.col("len"))).alias("pos"))
-    rest = F.expr("concat(substring(value, 1, pos - 1), substring(value, pos + 1))")
-    return pos.select(*keep, F.struct("pos", F.xxhash64(rest).alias("k1"),
-                                      F.xxhash64(F.lit("deletion"), rest).alias("k2")).alias("d"))
+def column_values(freq: DataFrame) -> DataFrame:
+    """``(id, dataset_id, column_name, value, n)``: each distinct value of a named column with
+    its summed count and a number, written once."""
+    shared_dir(freq.sparkSession)
+    return (freq.dropna(subset=[*COLUMN, "value"]).groupBy(*COLUMN, "value")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+            .select(F.monotonically_increasing_id().alias("id"), *COLUMN, "value", "n").checkpoint())
 
 
-def spelling_variant_edges(freq: DataFrame) -> DataFrame:
-    """Edges between distinct values of one column that have the same Soundex
-    code and are one edit apart: ``(dataset_id, column_name, a, b)``.
+def spelling_variant_edges(values: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` between the numbers of ``column_values`` that link all values of
+    one column that have the same Soundex code and are one edit apart.
 
-    Substitutions: values equal except at position i share the key of the
-    value with position i removed; each group is linked as a star around
-    its smallest value.
-    Insertions and deletions: a value with one character removed equals
-    another value, found by an equi-join on the removed-character key and
-    verified with the edit distance.  No step pairs all values of a column
-    or of a Soundex code.
+    Values meet under what is left of them without one character, as a 128-bit
+    hash.  Those that lack the same position differ in that character only: each is
+    linked to the one before it.  A whole value found there is one character shorter
+    than the others, and each is linked to it.  No step pairs all values of a column
+    or of a Soundex code, and only hashes and numbers are exchanged.
     """
-    col_key = ["dataset_id", "column_name"]
-    vals = (freq.where(F.col("value").isNotNull()).select(*col_key, "value").distinct()
-            .withColumn("code", F.soundex("value")).withColumn("len", F.length("value")))
-    keyed = _deletion_rows(vals.where(F.col("len") > 0), [*col_key, "value", "code", "len"])
-
-    # values sharing a substitution key are pairwise one edit apart: link each
-    # to the group's smallest value (a star), never to every other member
-    group_key = [*col_key, "code", "len", "d"]
-    groups = (keyed.groupBy(*group_key)
-              .agg(F.min("value").alias("hub"), F.count(F.lit(1)).alias("members"))
-              .where(F.col("members") >= 2))
-    substitution = (keyed.join(groups, group_key)
-                    .where(F.col("value") != F.col("hub"))
-                    .select(*col_key, F.col("hub").alias("a"), F.col("value").alias("b")))
-
-    whole = vals.select(*col_key, "code", F.col("len").alias("short_len"),
-                        F.struct(F.xxhash64("value").alias("k1"),
-                                 F.xxhash64(F.lit("deletion"), "value").alias("k2")).alias("h"),
-                        F.col("value").alias("b"))
-    removed = keyed.select(*col_key, "code", (F.col("len") - 1).alias("short_len"),
-                           F.struct(F.col("d.k1").alias("k1"), F.col("d.k2").alias("k2")).alias("h"),
-                           F.col("value").alias("a"))
-    indel = (removed.join(whole, [*col_key, "code", "short_len", "h"])
-             .where(F.levenshtein("a", "b", 1) == 1)
-             .select(*col_key, "a", "b").distinct())
-    return substitution.unionByName(indel)
+    code = [*COLUMN, F.soundex("value")]
+    # position 0 removes nothing
+    places = values.select("id", "value", F.xxhash64(*code).alias("c1"), F.xxhash64(F.lit("second"), *code).alias("c2"),
+                           F.explode(F.sequence(F.lit(0), F.length("value"))).alias("pos"))
+    rest = F.when(F.col("pos") == 0, F.col("value")).otherwise(
+        F.expr("concat(substring(value, 1, pos - 1), substring(value, pos + 1))"))
+    keyed = places.select("id", "pos", F.xxhash64("c1", rest).alias("k1"), F.xxhash64("c2", rest).alias("k2"))
+    met = Window.partitionBy("k1", "k2").orderBy("pos", "id")
+    before, first = F.lag(F.struct("pos", "id")).over(met), F.first(F.struct("pos", "id")).over(met)
+    links = keyed.select("id", "pos", before.alias("before"), first.alias("first")).where(F.col("before").isNotNull())
+    return links.select("id", F.explode(F.array(
+        F.when(F.col("before.pos") == F.col("pos"), F.col("before.id")),
+        F.when(F.col("first.pos") == 0, F.col("first.id")))).alias("b")).where(
+            F.col("b") != F.col("id")).select(F.col("id").alias("a"), "b")
 
 
 def fuzzy_value_clusters(freq: DataFrame) -> DataFrame:
@@ -106,20 +95,11 @@ def fuzzy_value_clusters(freq: DataFrame) -> DataFrame:
     smallest value); only clusters of two or more values are returned.  A value
     whose count is unreadable (NULL) takes part with count 0.
     """
-    col_key = ["dataset_id", "column_name"]
-    edges = spelling_variant_edges(freq).select(
-        F.struct(*col_key, F.col("a").alias("value")).alias("src"),
-        F.struct(*col_key, F.col("b").alias("value")).alias("dst"))
-    comps = connected_components(edges)
-    totals = (freq.where(F.col("value").isNotNull()).groupBy(*col_key, "value")
-              .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
-    members = (comps.select(F.col("vertex.dataset_id").alias("dataset_id"),
-                            F.col("vertex.column_name").alias("column_name"),
-                            F.col("vertex.value").alias("value"), "component")
-               .join(totals, [*col_key, "value"], "left"))
+    values = column_values(freq)
+    comps = connected_components(spelling_variant_edges(values), "a", "b")
+    members = values.join(comps.withColumnRenamed("vertex", "id"), "id").drop("id").checkpoint()
     summary = members.groupBy("component").agg(
-        F.min(F.struct((-F.coalesce("n", F.lit(0))).alias("neg"), "value")).alias("best"),
+        F.min(F.struct((-F.col("n")).alias("neg"), "value")).alias("best"),
         F.count(F.lit(1)).alias("cluster_size"), F.sum("n").cast("bigint").alias("cluster_n"))
     return (members.join(summary, "component")
-            .where(F.col("cluster_size") >= 2)
-            .select(*col_key, "value", F.col("best.value").alias("canonical"), "cluster_size", "cluster_n"))
+            .select(*COLUMN, "value", F.col("best.value").alias("canonical"), "cluster_size", "cluster_n"))

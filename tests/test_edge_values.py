@@ -56,6 +56,20 @@ def test_value_without_readable_count_stays_in_its_cluster(spark):
         ("smith", "smith", 2, 4), ("smyth", "smith", 2, 4)}
 
 
+def test_spelling_variants_meet_in_one_exchange_of_hashes(spark):
+    names = [("d", "c", v, 1) for v in ("smith", "smyth", "smithh", "smth", "jones")]
+    others = [("d", "other", "smith", 1), (None, "c", "smith", 1), (None, "c", "smyth", 1)]
+    values = fuzzy.column_values(spark.createDataFrame(
+        names + others, "dataset_id string, column_name string, value string, n bigint"))
+    edges = fuzzy.spelling_variant_edges(values)
+    value = {r.id: (r.column_name, r.value) for r in values.collect()}
+    linked = {frozenset((value[r.a], value[r.b])) for r in edges.collect()}
+    near = [("smith", "smyth"), ("smith", "smithh"), ("smith", "smth"), ("smyth", "smth")]
+    assert linked == {frozenset((("c", a), ("c", b))) for a, b in near}
+    plan = edges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_staged_ids_keep_leading_zeros(spark, tmp_path):
     cells = spark.createDataFrame([("0012", 1, 0, "c", "x")], "dataset_id string, row_no bigint, "
                                   "column_index int, column_name string, value string")
