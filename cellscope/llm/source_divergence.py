@@ -12,7 +12,7 @@ a bit with a surviving one are merely counted once more.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -45,33 +45,46 @@ def prefix_counts(docs: DataFrame, length: int, surviving: np.ndarray | None) ->
     before = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, places, uses = Counter(), Counter(), Counter()
+        # prefixes by language, terms by language and source, and whether a term is read
+        held, places, uses = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+        marked = defaultdict(dict)
 
         def rows() -> pa.RecordBatch:
-            keys = [*places, *held]
-            columns = [[k[i] for k in keys] for i in range(3)]
-            counts = [*places.values(), *held.values()]
+            langs, sources, terms, counts, n = [], [], [], [], []
+            for (lang, source), found in [*places.items(), *(((lang, None), found) for lang, found in held.items())]:
+                langs += [lang] * len(found)
+                sources += [source] * len(found)
+                terms += found
+                counts += found.values()
+                n += [0] * len(found) if source is None else map(uses[lang, source].__getitem__, found)
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.binary()),
-                 pa.array(counts, pa.int64()), pa.array([uses[k] for k in keys], pa.int64())],
+                [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(terms, pa.binary()),
+                 pa.array(counts, pa.int64()), pa.array(n, pa.int64())],
                 names=["lang", "source", "term", "docs", "n"])
 
         for batch in batches:
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                terms = Counter(text.encode("utf-8", "surrogatepass").translate(_TERM_BYTES).split())
+            langs, sources, texts = batch.columns
+            for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts.cast(pa.binary()).to_pylist(),
+                                          strict=True):
+                terms = text.translate(_TERM_BYTES).split()
                 if surviving is not None:
+                    terms = [t for t in terms if len(t) > before]
+                    known = marked[lang]
+                    new = list(set(terms).difference(known))
                     seed = crc32(lang.encode("utf-8", "surrogatepass") + b"\0")
-                    keys = [t for t in terms if len(t) > before]
-                    bits = np.fromiter((crc32(t[:before], seed) for t in keys), np.int64, len(keys)) % MAP_BITS
-                    marked = surviving[bits >> 3] >> (bits & 7) & 1
-                    terms = {keys[i]: terms[keys[i]] for i in np.flatnonzero(marked).tolist()}
-                held.update({(lang, None, t[:length]) for t in terms if len(t) > length})
-                whole = {(lang, source, t): n for t, n in terms.items() if len(t) <= length}
-                places.update(whole.keys())
-                uses.update(whole)
-            if len(held) + len(places) > HELD_PREFIXES:
+                    bits = np.fromiter((crc32(t[:before], seed) for t in new), np.int64, len(new)) % MAP_BITS
+                    known.update(zip(new, (surviving[bits >> 3] >> (bits & 7) & 1).tolist(), strict=True))
+                    terms = [t for t in terms if known[t]]
+                distinct = set(terms)
+                held[lang].update({t[:length] for t in distinct if len(t) > length})
+                places[lang, source].update([t for t in distinct if len(t) <= length])
+                uses[lang, source].update([t for t in terms if len(t) <= length])
+            if sum(map(len, held.values())) + sum(map(len, places.values())) > HELD_PREFIXES:
                 yield rows()
-                held, places, uses = Counter(), Counter(), Counter()
+                for counted in (held, places, uses):
+                    counted.clear()
+            if sum(map(len, marked.values())) > HELD_PREFIXES:
+                marked.clear()
         yield rows()
 
     counted = docs.select("lang", "source", "text").mapInArrow(

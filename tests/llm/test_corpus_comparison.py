@@ -164,3 +164,22 @@ def test_shares_of_very_large_counts_are_exact(spark):
     row = spark.range(1).select(source_divergence.scaled_share(
         F.lit(10 ** 15), F.lit(3 * 10 ** 15), F.lit(10 ** 6)).alias("p")).first()
     assert row.p == 1 + 10 ** 9 * (10 ** 15 + 2) // (3 * 10 ** 15 + 2 * 10 ** 6)
+
+
+def test_term_counts_passed_on_in_parts_add_up(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [("en", "a", "Longword longword tea tea"), ("en", "b", "longwork tea"), ("de", "a", "longword tee"), ("en", "a", "tea")],
+        "lang string, source string, text string").coalesce(1)
+    monkeypatch.setattr(source_divergence, "HELD_PREFIXES", 1)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "1")
+    try:
+        every = np.full(source_divergence.MAP_BITS // 8, 255, np.uint8)
+        short, long = ({(r.lang, r.source, bytes(r.term).decode(), r.docs, r.n) for r in source_divergence.prefix_counts(
+            docs, length, surviving).collect()} for length, surviving in ((6, None), (12, every)))
+    finally:
+        spark.conf.set(batch, before)
+    assert short == {("en", None, "longwo", 2, 0), ("de", None, "longwo", 1, 0), ("en", "a", "tea", 2, 3),
+                     ("en", "b", "tea", 1, 1), ("de", "a", "tee", 1, 1)}
+    assert long == {("en", "a", "longword", 1, 2), ("en", "b", "longwork", 1, 1), ("de", "a", "longword", 1, 1)}
