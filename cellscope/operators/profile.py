@@ -18,6 +18,7 @@ from cellscope.functions.cell_types import (
     with_cell_types,
 )
 from cellscope.functions.text import is_blank
+from cellscope.plans.joins import join_on_heavy_key
 
 KEY = ["dataset_id", "column_index", "column_name"]
 
@@ -397,27 +398,20 @@ def value_frequencies_from_rows(rows: DataFrame, columns: DataFrame) -> DataFram
     """``freq`` computed from rows without first joining every row to its
     header.
 
-    Fields are exploded by position and counted per (dataset, position,
-    value) with map-side partial aggregation; header names are attached to
-    the aggregated rows, which also drops fields beyond the header and
-    datasets without one.  Cells missing from short rows are added as NULL
-    counts from the row marks, which tell how many rows have each length.  The
-    rows are read once and never shuffled, whatever the size of the header table.
+    A row only learns how wide its header is: the fields it lacks become NULLs,
+    and rows of datasets without a header are dropped.  Fields are exploded by
+    position and counted per (dataset, position, value) with map-side partial
+    aggregation; header names are attached to the aggregated rows, which also
+    drops fields beyond the header.  So the rows are read once, and their
+    counts are shuffled and read once.
     """
-    counted = (positional_fields(rows).groupBy("dataset_id", "column_index", "value")
-               .agg(F.count(F.lit(1)).alias("n")))
-    fields, marks = split_marks(counted, F.col("n") > 0)
-    named = fields.join(columns.select(*KEY), ["dataset_id", "column_index"])
-    # whatever tests a value reads the count too, so that it stays above the aggregate
-    value_if_counted = F.when(F.col("n") > 0, F.col("value"))
-    present = named.where(value_if_counted.isNotNull()).select(*KEY, "value", "n")
-    lengths = marks.select("dataset_id", F.when(F.col("n") > 0, F.col("value").try_cast("int")).alias("len"), "n")
-    missing = (columns.select(*KEY).join(lengths, "dataset_id")
-               .where(F.col("column_index") >= F.col("len")).select(*KEY, "n"))
-    nulls = (named.where(value_if_counted.isNull()).select(*KEY, "n").unionByName(missing)
-             .groupBy(*KEY).agg(F.sum("n").cast("bigint").alias("n"))
-             .select(*KEY, F.lit(None).cast("string").alias("value"), "n"))
-    return present.unionByName(nulls)
+    widths = columns.groupBy("dataset_id").agg((F.max("column_index") + 1).alias("width"))
+    fields = F.coalesce("fields", F.array().cast("array<string>"))
+    lacking = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size(fields))
+    counted = (join_on_heavy_key(rows.select("dataset_id", "fields"), widths, "dataset_id")
+               .select("dataset_id", F.posexplode(F.concat(fields, lacking)).alias("column_index", "value"))
+               .groupBy("dataset_id", "column_index", "value").agg(F.count(F.lit(1)).alias("n")))
+    return counted.join(columns.select(*KEY), ["dataset_id", "column_index"]).select(*KEY, "value", "n")
 
 
 def column_completeness_from_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:

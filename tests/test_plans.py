@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellscope import lake
 from cellscope.operators.corpus import stage_cells
+from cellscope.operators.profile import value_frequencies_from_rows
 from cellscope.plans.joins import join_on_heavy_key
 
 BATCH_QUERIES = [
@@ -51,6 +52,19 @@ def test_rows_are_scanned_once(spark, lake_tiny, name):
     assert ran.count("dataset_rows.parquet") == 1
 
 
+def test_value_counts_are_shuffled_and_read_once(spark):
+    rows = spark.createDataFrame([("d", 1, ["x", None]), ("d", 1, ["x"]), ("d", 2, ["x", "y", "beyond"]), ("none", 1, ["x"])],
+                                 "dataset_id string, row_no bigint, fields array<string>")
+    columns = spark.createDataFrame([("d", 0, "a"), ("d", 1, "b"), ("e", 0, "c")],
+                                    "dataset_id string, column_index int, column_name string")
+    freq = value_frequencies_from_rows(rows, F.broadcast(columns))
+    assert sorted(map(str, freq.collect())) == sorted(map(str, spark.createDataFrame(
+        [("d", 0, "a", "x", 3), ("d", 1, "b", "y", 1), ("d", 1, "b", None, 2)], freq.schema).collect()))
+    ran = _plan(freq).split("== Initial Plan ==")[0]
+    shuffled = [line for line in ran.splitlines() if "Exchange hashpartitioning" in line and "value#" in line]
+    assert len(shuffled) == 1 and "ReusedExchange" not in ran
+
+
 def test_prediction_shuffles_no_grams(spark, lake_tiny):
     df = lake.predict_value_labels(spark, lake_tiny)
     df.collect()
