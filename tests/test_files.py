@@ -228,3 +228,15 @@ def test_reading_again_leaves_no_old_rows(spark, tmp_path):
         (raw / "abcd-0002.tsv").write_text("k\nsame\n")
         rows = jobs.ingest_datasets(spark, str(raw), str(tmp_path / "lake"))
         assert sorted(r.fields[0] for r in rows.collect()) == want + ["same"]
+
+
+def test_lines_are_read_and_shuffled_once(spark, tmp_path):
+    (tmp_path / "a+b é%20.tsv").write_text('x\ty\n1\t"two\nlines"\n\n3\t\n')
+    (tmp_path / "other.tsv").write_text("z\n")
+    listed = spark.createDataFrame([("a+b é%20",)], "dataset_id string")
+    records = files.read_records(spark, str(tmp_path), listed=listed)
+    assert sorted(map(tuple, records.collect())) == [
+        ("a+b é%20.tsv", 0, ["x", "y"]), ("a+b é%20.tsv", 1, ["1", "two\nlines"]), ("a+b é%20.tsv", 2, ["3", None])]
+    ran = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffled = [line for line in ran.splitlines() if "- Exchange hashpartitioning(file_path" in line and "part#" in line]
+    assert ran.count("FileScan text") == 1 and len(shuffled) == 1
