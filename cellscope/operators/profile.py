@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.cell_types import (
-    DATETIME, EMPTY, INTEGER, REAL, TEXT, epoch_seconds, format_datetime, type_rank,
+    DATETIME, EMPTY, INTEGER, REAL, TEXT, TYPE_ORDER, epoch_seconds, format_datetime, type_rank,
     with_cell_types,
 )
 from cellscope.functions.text import is_blank
@@ -241,10 +241,25 @@ def column_type_summary(typed: DataFrame, columns: DataFrame) -> DataFrame:
                       F.coalesce("n_types", F.lit(0)).cast("int").alias("n_types"))
 
 
+# Slots that pairs of a column and a type are hashed to: as many rows are broadcast at most, however many columns there are.
+TYPE_SLOTS = 1 << 20
+
+
 def nonconforming_values(typed: DataFrame) -> DataFrame:
-    """Values whose type is neither empty nor their column's dominant type."""
-    dom = dominant_types(typed).select(*KEY, "dominant_type")
-    return (typed.where(F.when(F.col("n") > 0, F.col("cell_type")) != EMPTY).join(dom, KEY)
+    """Values whose type is neither empty nor their column's dominant type.
+
+    Most values conform and are left out before the values are shuffled to their
+    column's type: the types that would be nonconforming are marked in a table of
+    fixed size, and values without a mark are dropped.  The join then drops those
+    that share a mark by chance.
+    """
+    mixed = dominant_types(typed).where(F.col("n_types") > 1).select(*KEY, "dominant_type")
+    others = F.array_except(F.array(*[F.lit(t) for t in TYPE_ORDER]), F.array("dominant_type"))
+    slot = F.pmod(F.xxhash64("dataset_id", "column_index", "cell_type"), F.lit(TYPE_SLOTS)).alias("slot")
+    marks = mixed.select("dataset_id", "column_index", F.explode(others).alias("cell_type")).select(slot).distinct()
+    marked = (typed.where(F.when(F.col("n") > 0, F.col("cell_type")) != EMPTY)
+              .select(*KEY, "value", "n", "cell_type", slot).join(F.broadcast(marks), "slot", "left_semi"))
+    return (marked.join(mixed, KEY)
             .where(F.col("cell_type") != F.col("dominant_type"))
             .select(*KEY, "value", "n", "cell_type", "dominant_type"))
 
